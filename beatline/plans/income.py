@@ -214,6 +214,17 @@ def decode_victim_descent(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("dr_no", "vict_descent", decode_descent("vict_descent").alias("descent"))
 
 
+DECODE_VICTIM_DESCENT_SQL = f"""
+SELECT dr_no, vict_descent, CASE vict_descent WHEN 'A' THEN 'Other Asian' WHEN 'B' THEN 'Black' WHEN 'C' THEN 'Chinese'
+  WHEN 'D' THEN 'Cambodian' WHEN 'F' THEN 'Filipino' WHEN 'G' THEN 'Guamanian' WHEN 'H' THEN 'Hispanic/Latin/Mexican'
+  WHEN 'I' THEN 'American Indian/Alaskan Native' WHEN 'J' THEN 'Japanese' WHEN 'K' THEN 'Korean' WHEN 'L' THEN 'Laotian'
+  WHEN 'O' THEN 'Other' WHEN 'P' THEN 'Pacific Islander' WHEN 'S' THEN 'Samoan' WHEN 'U' THEN 'Hawaiian'
+  WHEN 'V' THEN 'Vietnamese' WHEN 'W' THEN 'White' WHEN 'X' THEN 'Unknown' WHEN 'Z' THEN 'Asian Indian'
+  ELSE vict_descent END AS descent
+FROM {INCIDENTS_ALL}
+"""
+
+
 def geocode_incidents(spark: SparkSession, base: str) -> DataFrame:
     """Every (incident row, geocode row) pair at exactly equal coordinates."""
     rows = inputs.incidents(spark, base).select("dr_no", "lat", "lon")

@@ -1,6 +1,7 @@
 """Readers and writers: fixed-schema loads, raw CSV lines, table writes."""
 
 from beatline.sources.csv_lines import parse_csv_lines, read_text_lines
+from beatline.sources.writers import read_written, write_partitions, write_table
 from beatline.sources.tables import (
     INCIDENT_EXTRACTS,
     bind_by_position,
@@ -32,5 +33,8 @@ __all__ = [
     "read_stations",
     "read_table",
     "read_text_lines",
+    "read_written",
     "rename_stations",
+    "write_partitions",
+    "write_table",
 ]

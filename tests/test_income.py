@@ -12,6 +12,7 @@ CASES = [
     (income.incidents_per_zip_with_income, income.INCIDENTS_PER_ZIP_WITH_INCOME_SQL),
     (income.descent_by_income_quintile, income.DESCENT_BY_INCOME_QUINTILE_SQL),
     (income.geocode_incidents, income.GEOCODE_INCIDENTS_SQL),
+    (income.decode_victim_descent, income.DECODE_VICTIM_DESCENT_SQL),
     (income.ungeocoded_coordinates, income.UNGEOCODED_COORDINATES_SQL),
     (income.geocode_conflicts, income.GEOCODE_CONFLICTS_SQL),
     (income.nearest_geocode_fill, income.NEAREST_GEOCODE_FILL_SQL),
