@@ -1,7 +1,7 @@
 import pytest
 
 from beatline.plans import calendar
-from conftest import assert_same_rows, table_dir
+from sql_compare import assert_same_rows, table_dir
 
 CASES = [
     (calendar.top_months_per_year, calendar.TOP_MONTHS_PER_YEAR_SQL),

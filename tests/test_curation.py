@@ -4,7 +4,7 @@ import tempfile
 import pytest
 
 from beatline.plans import curation
-from conftest import assert_same_rows, table_dir
+from sql_compare import assert_same_rows, table_dir
 
 CASES = [
     (curation.load_incidents, curation.LOAD_INCIDENTS_SQL),

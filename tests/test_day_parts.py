@@ -6,7 +6,7 @@ import pytest
 from beatline.plans import day_parts
 from beatline.sources.csv_lines import drop_header_lines, parse_csv_lines, split_csv_fields
 from beatline.schemas import RAW_INCIDENT_SCHEMA
-from conftest import assert_same_rows, table_dir
+from sql_compare import assert_same_rows, table_dir
 
 CASES = [
     (day_parts.incidents_by_part_of_day, day_parts.INCIDENTS_BY_PART_OF_DAY_SQL),

@@ -1,7 +1,7 @@
 import pytest
 
 from beatline.plans import income
-from conftest import assert_same_rows, table_dir
+from sql_compare import assert_same_rows, table_dir
 
 CASES = [
     (income.top_income_zips, income.TOP_INCOME_ZIPS_SQL),

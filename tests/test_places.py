@@ -1,7 +1,7 @@
 import pytest
 
 from beatline.plans import places
-from conftest import assert_same_rows, table_dir
+from sql_compare import assert_same_rows, table_dir
 
 CASES = [
     (places.hotspot_regions, places.HOTSPOT_REGIONS_SQL),

@@ -3,7 +3,7 @@ import math
 import pytest
 
 from beatline.plans import profiles
-from conftest import assert_same_rows, duck_rows, table_dir
+from sql_compare import assert_same_rows, duck_rows, table_dir
 
 CASES = [
     (profiles.victim_age_bands_by_crime, profiles.VICTIM_AGE_BANDS_BY_CRIME_SQL),

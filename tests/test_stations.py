@@ -3,7 +3,7 @@ import math
 import pytest
 
 from beatline.plans import inputs, stations
-from conftest import assert_same_rows, duck_rows, table_dir
+from sql_compare import assert_same_rows, duck_rows, table_dir
 
 CASES = [
     (stations.assigned_distance_by_year, stations.ASSIGNED_DISTANCE_BY_YEAR_SQL),

@@ -6,7 +6,7 @@ import pytest
 
 from beatline.plans import calendar, curation, day_parts
 from beatline.streaming import ingest_incidents, jobs, run_snapshot_query
-from conftest import assert_same_rows, table_dir
+from sql_compare import assert_same_rows, table_dir
 
 CASES = [
     (jobs.incremental_incident_ingest, curation.LOAD_INCIDENTS_SQL),
