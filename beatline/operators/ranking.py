@@ -33,3 +33,14 @@ def top_k(df: DataFrame, order_by: list[Column], k: int, rank_col: str = "rank")
 def number_rows(df: DataFrame, order_by: list[Column], rank_col: str = "rank") -> DataFrame:
     """Number the rows of a small, bounded table in ``order_by`` order."""
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_by)))
+
+
+def sort_small_result(df: DataFrame, *order_by) -> DataFrame:
+    """Order a final result whose size is bounded by its grouping keys.
+
+    For results of a few hundred rows (per year, per month, per division) a
+    global ``orderBy`` costs a sampling job and a range shuffle; coalescing to
+    one partition and sorting in place gives the same order without either.
+    Use it only where the row count cannot grow with the input.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order_by)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.functions import is_firearm, is_located, is_valid_hhmm
-from beatline.operators import top_n_per_group
+from beatline.operators import sort_small_result, top_n_per_group
 from beatline.plans import inputs
 from beatline.plans.sql_parts import INCIDENTS_ALL, duck_date, duck_firearm, duck_located, duck_valid_hhmm
 
@@ -42,7 +42,7 @@ def rank_months(incidents: DataFrame, n: int = 3) -> DataFrame:
     ranked = top_n_per_group(
         counted, ["year"], [F.col("incident_count").desc(), F.col("month").asc()], n, "month_rank"
     )
-    return ranked.orderBy(F.col("year").asc(), F.col("incident_count").desc(), F.col("month").asc())
+    return sort_small_result(ranked, F.col("year").asc(), F.col("incident_count").desc(), F.col("month").asc())
 
 
 def top_months_per_year(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
@@ -62,7 +62,7 @@ ORDER BY year NULLS FIRST, incident_count DESC, month
 
 def monthly_counts(incidents: DataFrame) -> DataFrame:
     """Row count per occurrence (year, month); NULL dates form one row."""
-    return incidents.groupBy(_year(), _month()).agg(_count()).orderBy("year", "month")
+    return sort_small_result(incidents.groupBy(_year(), _month()).agg(_count()), "year", "month")
 
 
 def monthly_incident_counts(spark: SparkSession, base: str) -> DataFrame:

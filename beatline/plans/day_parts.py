@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions import part_of_day
+from beatline.operators import sort_small_result
 from beatline.plans import inputs
 from beatline.plans.sql_parts import INCIDENTS_ALL, duck_part_of_day
 from beatline.schemas import RAW_INCIDENT_SCHEMA
@@ -33,7 +34,7 @@ def count_parts_of_day(rows: DataFrame, premise: str | None = STREET, keys: tupl
 def incidents_by_part_of_day(spark: SparkSession, base: str, premise: str = STREET) -> DataFrame:
     """Street incidents per part of day, most frequent first."""
     counted = count_parts_of_day(inputs.incidents(spark, base), premise)
-    return counted.orderBy(F.col("incident_count").desc(), "part_of_day")
+    return sort_small_result(counted, F.col("incident_count").desc(), "part_of_day")
 
 
 INCIDENTS_BY_PART_OF_DAY_SQL = f"""
@@ -82,7 +83,7 @@ def incidents_by_part_of_day_text(spark: SparkSession, base: str, premise: str =
     """The street part-of-day counts computed from the raw CSV lines."""
     records = report_records(read_report_lines(spark, base))
     counted = count_parts_of_day(records, premise)
-    return counted.orderBy(F.col("incident_count").desc(), "part_of_day")
+    return sort_small_result(counted, F.col("incident_count").desc(), "part_of_day")
 
 
 # DuckDB statement splitting CSV lines with a regular expression.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.functions import decode_descent, is_located
-from beatline.operators import nearest_sites, top_k
+from beatline.operators import nearest_sites, sort_small_result, top_k
 from beatline.plans import inputs
 from beatline.plans.sql_parts import (
     INCIDENTS_ALL,
@@ -90,7 +90,7 @@ def descent_in_zips(incidents: DataFrame, geocodes: DataFrame, zips: DataFrame,
     counted = counts_at_coordinates(incidents_of_year_with_descent(incidents, year), ["vict_descent"])
     pairs = counted.join(chosen_geo, ["lat", "lon"])
     out = pairs.groupBy("vict_descent").agg(F.sum("_n").alias("incident_count"))
-    return out.orderBy(F.col("incident_count").desc(), "vict_descent")
+    return sort_small_result(out, F.col("incident_count").desc(), "vict_descent")
 
 
 def descent_in_top_income_zips(spark: SparkSession, base: str, k: int = 3) -> DataFrame:

@@ -11,11 +11,11 @@ splits if one record is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.functions import haversine_km, is_firearm, is_located
-from beatline.operators import nearest_sites, sites_within
+from beatline.operators import nearest_sites, sites_within, sort_small_result
 from beatline.operators.nearest import DEFAULT_MAX_BROADCAST_SITES
 from beatline.plans import inputs
 from beatline.plans.sql_parts import INCIDENTS_ALL, duck_date, duck_firearm, duck_haversine, duck_located
@@ -72,7 +72,9 @@ def assigned_distance(incidents: DataFrame, stations: DataFrame, by: str = "year
     keyed = rows.groupBy(F.year("date_occ").alias("year"), "area", "lat", "lon").agg(F.count(F.lit(1)).alias("_n"))
     pairs = assigned_pairs(keyed, stations)
     out = _summarise(pairs, by, weight="_n")
-    return out.orderBy("year") if by == "year" else out.orderBy(F.col("incident_count").desc(), "division")
+    if by == "year":
+        return sort_small_result(out, "year")
+    return sort_small_result(out, F.col("incident_count").desc(), "division")
 
 
 def assigned_distance_by_year(spark: SparkSession, base: str) -> DataFrame:
@@ -107,10 +109,12 @@ def nearest_per_record(rows: DataFrame, stations: DataFrame, **search) -> DataFr
 
     The minimum is taken per ``dr_no`` over all of its rows; ties all stay.
     Rows keep their other columns (a ``_n`` weight column passes through).
+    Callers collapse repeated rows to ``(keys, _n)`` first, so the window holds
+    one row per distinct version of a record, however often it was exported.
     """
     near = nearest_sites(rows, station_sites(stations), site_cols=_SITE_COLS, **search)
-    best = near.groupBy("dr_no").agg(F.min("distance_km").alias("_best"))
-    return near.join(best, "dr_no").where(F.col("distance_km") == F.col("_best")).drop("_best")
+    best = F.min("distance_km").over(Window.partitionBy("dr_no"))
+    return near.withColumn("_best", best).where(F.col("distance_km") == F.col("_best")).drop("_best")
 
 
 def nearest_distance(incidents: DataFrame, stations: DataFrame, by: str = "year", **search) -> DataFrame:
@@ -118,7 +122,9 @@ def nearest_distance(incidents: DataFrame, stations: DataFrame, by: str = "year"
     keyed = rows.groupBy("dr_no", F.year("date_occ").alias("year"), "lat", "lon").agg(F.count(F.lit(1)).alias("_n"))
     kept = nearest_per_record(keyed, stations, **search)
     out = _summarise(kept, by, weight="_n")
-    return out.orderBy("year") if by == "year" else out.orderBy(F.col("incident_count").desc(), "division")
+    if by == "year":
+        return sort_small_result(out, "year")
+    return sort_small_result(out, F.col("incident_count").desc(), "division")
 
 
 def nearest_distance_by_year(spark: SparkSession, base: str) -> DataFrame:
@@ -147,9 +153,11 @@ SELECT division, round(avg(d), 3) AS avg_distance_km, count(*) AS incident_count
 
 def nearest_station_per_incident(spark: SparkSession, base: str) -> DataFrame:
     """Every firearm row with its nearest station(s), ties and repeats kept."""
-    rows = firearm_rows(inputs.incidents(spark, base)).select("dr_no", "lat", "lon")
-    kept = nearest_per_record(rows, inputs.stations(spark, base))
-    return kept.select("dr_no", "station_id", "division", "distance_km")
+    rows = firearm_rows(inputs.incidents(spark, base))
+    keyed = rows.groupBy("dr_no", "lat", "lon").agg(F.count(F.lit(1)).alias("_n"))
+    kept = nearest_per_record(keyed, inputs.stations(spark, base))
+    repeated = kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    return repeated.select("dr_no", "station_id", "division", "distance_km")
 
 
 NEAREST_STATION_PER_INCIDENT_SQL = f"""
@@ -328,8 +336,9 @@ def distance_quantiles(incidents: DataFrame, stations: DataFrame, accuracy: int
     ``percentile_approx`` keeps a bounded sketch per group (rank error about
     1/accuracy of the group size), merged across tasks.
     """
-    rows = firearm_rows(incidents).select("dr_no", "lat", "lon")
-    kept = nearest_per_record(rows, stations, **search)
+    keyed = firearm_rows(incidents).groupBy("dr_no", "lat", "lon").agg(F.count(F.lit(1)).alias("_n"))
+    kept = nearest_per_record(keyed, stations, **search)
+    kept = kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
     q = F.percentile_approx("distance_km", [0.5, 0.9], accuracy)
     return kept.groupBy("division").agg(F.count(F.lit(1)).alias("n_pairs"), q.alias("_q")).select(
         "division", "n_pairs", F.col("_q")[0].alias("p50_km"), F.col("_q")[1].alias("p90_km")
