@@ -36,6 +36,10 @@ def cosine_law_km(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM) -> Co
 
 
 def is_located(lat="lat", lon="lon") -> Column:
-    """Both coordinates known: non-NULL and non-zero (0 marks an unknown place)."""
+    """Both coordinates known: non-NULL and non-zero (0 marks an unknown place).
+
+    Written as plain comparisons joined by AND (never NULL, since FALSE AND
+    NULL is FALSE) so that Parquet scans receive them as pushed filters.
+    """
     la, lo = _col(lat), _col(lon)
-    return F.coalesce((la != 0) & (lo != 0), F.lit(False))
+    return la.isNotNull() & lo.isNotNull() & (la != 0) & (lo != 0)

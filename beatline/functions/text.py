@@ -27,8 +27,13 @@ def clean_zip(c: Column | str) -> Column:
 
 
 def is_firearm(c: Column | str) -> Column:
-    """Weapon codes of firearms start with the character ``1`` (text prefix)."""
-    return F.coalesce(_col(c).startswith("1"), F.lit(False))
+    """Weapon codes of firearms start with the character ``1`` (text prefix).
+
+    Never NULL, and pushed to Parquet scans as ``IsNotNull`` and
+    ``StringStartsWith``.
+    """
+    c = _col(c)
+    return c.isNotNull() & c.startswith("1")
 
 
 def distinct_tokens(c: Column | str) -> Column:

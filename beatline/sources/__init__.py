@@ -1,6 +1,6 @@
 """Readers and writers: fixed-schema loads, raw CSV lines, table writes."""
 
-from beatline.sources.csv_lines import parse_csv_lines, read_text_lines
+from beatline.sources.csv_lines import drop_header_lines, parse_csv_lines, read_text_lines, split_csv_fields
 from beatline.sources.writers import read_written, write_partitions, write_table
 from beatline.sources.tables import (
     INCIDENT_EXTRACTS,
@@ -23,6 +23,7 @@ __all__ = [
     "bind_by_position",
     "clean_geocodes",
     "clean_incidents",
+    "drop_header_lines",
     "clean_income",
     "parse_csv_lines",
     "read_csv_table",
@@ -35,6 +36,7 @@ __all__ = [
     "read_text_lines",
     "read_written",
     "rename_stations",
+    "split_csv_fields",
     "write_partitions",
     "write_table",
 ]
