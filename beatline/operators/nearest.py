@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from beatline.functions.geo import EARTH_RADIUS_KM, haversine_km
 from beatline.session import ensure_checkpoint_dir
 
-# Largest site table the broadcast strategy folds into one array row.
-DEFAULT_MAX_BROADCAST_SITES = 10_000
+# Largest site table the broadcast strategy folds into one array row. Each point
+# computes a distance to every broadcast site, so this bounds work per point as
+# well as the broadcast size; larger site tables take the grid search.
+DEFAULT_MAX_BROADCAST_SITES = 1_000
 
 
 def _struct_of(cols: list[str], prefix: str = "") -> Column:
@@ -166,6 +168,21 @@ def _nearest_grid(points, sites, point_lat, point_lon, site_lat, site_lon, site_
     return joined.select(*points.columns, *site_cols, distance_col)
 
 
+def _lon_cell_width(band_col: Column, band_deg: float, radius_km: float) -> Column:
+    """Longitude width (degrees) of the cells of a latitude band.
+
+    Wide enough that two points no more than ``radius_km`` apart, both within
+    the band or its two neighbours, differ in longitude by at most one width:
+    from the haversine formula, ``dlambda <= 2 asin(sin(r / 2R) / cos(phi))``
+    with ``phi`` the largest absolute latitude of those three bands.
+    """
+    edge = F.least(
+        F.greatest(F.abs((band_col - 1) * band_deg), F.abs((band_col + 2) * band_deg)), F.lit(90.0)
+    )
+    arg = F.lit(math.sin(radius_km / (2 * EARTH_RADIUS_KM))) / F.cos(F.radians(edge))
+    return F.when((arg >= 1) | (arg <= 0), F.lit(360.0)).otherwise(F.degrees(2 * F.asin(arg)))
+
+
 def sites_within(
     points: DataFrame,
     sites: DataFrame,
@@ -179,21 +196,23 @@ def sites_within(
 ) -> DataFrame:
     """Every (point, site) pair no more than ``radius_km`` apart.
 
-    Both sides are keyed by latitude bands one radius wide; a point meets only
-    the sites of its own and the two neighbouring bands, then the exact
-    distance decides. Band width in latitude bounds the join fan-out without
-    any cap on pairs.
+    Sites are keyed by a latitude band one radius high and a longitude cell
+    whose width depends on the band (see ``_lon_cell_width``). A point probes
+    the 3 x 3 neighbouring (band, cell) keys, so it meets only sites that can be
+    within the radius, and the exact distance decides. No pair is capped.
+    Pairs across the 180th meridian are not searched.
     """
     site_cols = list(site_cols or [c for c in sites.columns if c not in (site_lat, site_lon)])
     band = radius_km / EARTH_RADIUS_KM * 180.0 / math.pi
-    s = sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull()).withColumn(
-        "_band", F.floor(F.col(site_lat) / band)
-    )
-    p = points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull()).withColumn(
-        "_pband", F.floor(F.col(point_lat) / band)
-    )
-    p = p.withColumn("_band", F.explode(F.array(F.col("_pband") - 1, F.col("_pband"), F.col("_pband") + 1)))
-    pairs = p.join(s.select("_band", site_lat, site_lon, *site_cols), "_band").withColumn(
+    s = sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull())
+    s = s.withColumn("_band", F.floor(F.col(site_lat) / band))
+    s = s.withColumn("_cell", F.floor(F.col(site_lon) / _lon_cell_width(F.col("_band"), band, radius_km)))
+    p = points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull())
+    steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    p = p.withColumn("_band", F.explode(F.transform(steps, lambda d: F.floor(F.col(point_lat) / band) + d)))
+    home = F.floor(F.col(point_lon) / _lon_cell_width(F.col("_band"), band, radius_km))
+    p = p.withColumn("_cell", F.explode(F.transform(steps, lambda d: home + d)))
+    pairs = p.join(s.select("_band", "_cell", site_lat, site_lon, *site_cols), ["_band", "_cell"]).withColumn(
         distance_col, haversine_km(point_lat, point_lon, site_lat, site_lon)
     )
     return pairs.where(F.col(distance_col) <= radius_km).select(*points.columns, *site_cols, distance_col)

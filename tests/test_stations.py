@@ -63,3 +63,23 @@ def test_haversine_and_cosine_law_agree(spark):
     assert rows[2].h == 0.0 and not math.isnan(rows[2].k) and rows[2].k < 1e-3
     assert abs(rows[3].h - rows[3].k) < 1e-6
     assert rows[4].h is None and rows[4].k is None
+
+
+def test_radius_search_equals_brute_force(spark):
+    """Made-up points and sites spread over latitudes from the equator to 80 degrees."""
+    import random
+
+    from beatline.functions import haversine_km
+    from beatline.operators import sites_within
+    from pyspark.sql import functions as F
+
+    rng = random.Random(3)
+    pts = [(i, rng.uniform(-1, 80), rng.uniform(-10, 10)) for i in range(400)]
+    sts = [(j, rng.uniform(-1, 80), rng.uniform(-10, 10)) for j in range(60)]
+    sts += [(100 + i, lat + 0.001, lon - 0.002) for i, lat, lon in pts[:40]]
+    p = spark.createDataFrame(pts, "pid int, lat double, lon double")
+    s = spark.createDataFrame(sts, "sid int, site_lat double, site_lon double")
+    for radius in (1.0, 50.0, 400.0):
+        got = {(r.pid, r.sid) for r in sites_within(p, s, radius).collect()}
+        brute = p.crossJoin(s).where(haversine_km("lat", "lon", "site_lat", "site_lon") <= radius)
+        assert got == {(r.pid, r.sid) for r in brute.collect()}, radius
