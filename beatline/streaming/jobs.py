@@ -17,6 +17,7 @@ from beatline.plans.day_parts import STREET
 from beatline.plans.sql_parts import INCIDENTS_ALL, duck_date
 from beatline.session import shared_path
 from beatline.streaming.ingest import incident_stream, ingest_incidents
+from beatline.streaming.lateness import run_lateness_stream
 from beatline.streaming.running import run_snapshot_query
 
 
@@ -60,27 +61,11 @@ def monthly_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     return run_snapshot_query(spark, month_counts(incident_stream(spark, base)), table, checkpoint)
 
 
-def lateness_counts(stream: DataFrame, late_days: int = 30) -> DataFrame:
-    """Per occurrence date: rows reported within ``late_days`` and later ones.
-
-    A day's on-time count is final once ``late_days`` have passed in report
-    time, since any row reported after that is late by definition; late rows
-    keep arriving as corrections to the late count.
-    """
-    occ, rptd = parse_report_date("date_occ"), parse_report_date("date_rptd")
-    dated = stream.select(occ.alias("occ_date"), rptd.alias("rptd")).where(
-        F.col("occ_date").isNotNull() & F.col("rptd").isNotNull()
-    )
-    late = F.datediff("rptd", "occ_date") > late_days
-    return dated.groupBy("occ_date").agg(
-        F.sum(F.when(late, 0).otherwise(1)).cast("bigint").alias("on_time_count"),
-        F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_count"),
-    )
-
-
 def daily_counts_with_lateness(spark: SparkSession, base: str) -> DataFrame:
+    """Daily on-time and late counts; on-time counts close 30 days after the
+    day in report time, late rows arrive as corrections (see ``lateness``)."""
     table, checkpoint = _place(spark, base, "daily_lateness")
-    return run_snapshot_query(spark, lateness_counts(incident_stream(spark, base)), table, checkpoint)
+    return run_lateness_stream(spark, incident_stream(spark, base), table, checkpoint, 30)
 
 
 # --- alerts -----------------------------------------------------------------------------------

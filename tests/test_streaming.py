@@ -62,3 +62,27 @@ def test_empty_stream_gives_empty_snapshot(spark):
         spark, jobs.month_counts(jobs.incident_stream(spark, arrivals)), os.path.join(work, "s"), os.path.join(work, "c")
     )
     assert out.count() == 0 and out.columns == ["year", "month", "incident_count"]
+
+
+def test_lateness_stream_replay_and_corrections(spark):
+    """Arrivals in two steps and a replayed batch give the batch answer; late
+    rows appear in the correction log and closed days trail report time."""
+    from beatline.streaming import lateness
+
+    src = table_dir("odd")
+    arrivals, work = _arriving_folder(), tempfile.mkdtemp(prefix="late-")
+    root, ckpt = os.path.join(work, "t"), os.path.join(work, "ck")
+    shutil.copy(os.path.join(src, "incidents_2010s.parquet"), arrivals)
+    lateness.run_lateness_stream(spark, jobs.incident_stream(spark, arrivals), root, ckpt)
+    shutil.copy(os.path.join(src, "incidents_2020s.parquet"), arrivals)
+    final = lateness.run_lateness_stream(spark, jobs.incident_stream(spark, arrivals), root, ckpt)
+    assert_same_rows(final, jobs.DAILY_COUNTS_WITH_LATENESS_SQL, src)
+    total_late = final.agg({"late_count": "sum"}).first()[0]
+    # Replaying the last batch rebuilds the same version from the one before it.
+    batch = spark.read.parquet(os.path.join(arrivals, "incidents_2020s.parquet"))
+    lateness.apply_batch(spark, batch, 1, root)
+    assert_same_rows(lateness.current_daily(spark, root), jobs.DAILY_COUNTS_WITH_LATENESS_SQL, src)
+    corrections = spark.read.parquet(os.path.join(root, "corrections")).agg({"late_delta": "sum"}).first()[0]
+    assert corrections == total_late
+    pointer = spark.read.parquet(os.path.join(root, "pointer")).first()
+    assert pointer.batch_id == 1 and pointer.closed_through is not None
