@@ -32,14 +32,19 @@ CITY = "Los Angeles"
 # --- income ranking ---------------------------------------------------------------------
 
 
-def rank_incomes(income: DataFrame, k: int = 3, highest: bool = True, community: str = CITY) -> DataFrame:
+def rank_incomes(
+    income: DataFrame, k: int = 3, highest: bool = True, community: str = CITY, drop_unknown: bool = False
+) -> DataFrame:
     """The ``k`` ZIP rows with the highest (or lowest) cleaned income.
 
     Candidates are rows whose community contains ``community`` (case-sensitive).
-    Highest puts unknown incomes last; lowest puts them first. Ties go to the
-    smaller ZIP text, then community. A ZIP listed twice can take two places.
+    Highest puts unknown incomes last; lowest puts them first, unless
+    ``drop_unknown`` leaves them out. Ties go to the smaller ZIP text, then
+    community. A ZIP listed twice can take two places.
     """
     cand = income.where(F.col("community").contains(community))
+    if drop_unknown:
+        cand = cand.where(F.col("median_income").isNotNull())
     inc = F.col("median_income").desc_nulls_last() if highest else F.col("median_income").asc_nulls_first()
     order = [inc, F.col("zip_code").asc(), F.col("community").asc()]
     return top_k(cand, order, k, "income_rank").select("zip_code", "community", "median_income", "income_rank")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatline.functions import haversine_km, is_firearm, is_located
+from beatline.functions import cosine_law_km, haversine_km, is_firearm, is_located
 from beatline.operators import nearest_sites, sites_within, sort_small_result
 from beatline.operators.nearest import DEFAULT_MAX_BROADCAST_SITES
 from beatline.plans import inputs
@@ -39,18 +39,25 @@ def station_sites(stations: DataFrame) -> DataFrame:
     )
 
 
-def _distance_to_station() -> F.Column:
-    return haversine_km("lat", "lon", "site_lat", "site_lon")
+# Great-circle formulas the station summaries can use.
+DISTANCE_METHODS = {"haversine": haversine_km, "cosine": cosine_law_km}
+
+
+def _distance_to_station(method: str = "haversine") -> F.Column:
+    return DISTANCE_METHODS[method]("lat", "lon", "site_lat", "site_lon")
 
 
 # --- assigned station -----------------------------------------------------------------
 
 
-def assigned_pairs(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each row with every station whose precinct equals its area, and the distance."""
+def assigned_pairs(rows: DataFrame, stations: DataFrame, method: str = "haversine") -> DataFrame:
+    """Each row with every station whose precinct equals its area, and the distance.
+
+    ``method`` is ``haversine`` (default) or ``cosine`` (clamped law of cosines).
+    """
     sites = station_sites(stations)
     joined = rows.join(F.broadcast(sites), rows["area"] == sites["precinct"])
-    return joined.withColumn("distance_km", _distance_to_station())
+    return joined.withColumn("distance_km", _distance_to_station(method))
 
 
 def _summarise(pairs: DataFrame, key, weight: str | None = None) -> DataFrame:
@@ -67,10 +74,10 @@ def _summarise(pairs: DataFrame, key, weight: str | None = None) -> DataFrame:
     return pairs.groupBy(key).agg(*agg)
 
 
-def assigned_distance(incidents: DataFrame, stations: DataFrame, by: str = "year") -> DataFrame:
+def assigned_distance(incidents: DataFrame, stations: DataFrame, by: str = "year", method: str = "haversine") -> DataFrame:
     rows = firearm_rows(incidents)
     keyed = rows.groupBy(F.year("date_occ").alias("year"), "area", "lat", "lon").agg(F.count(F.lit(1)).alias("_n"))
-    pairs = assigned_pairs(keyed, stations)
+    pairs = assigned_pairs(keyed, stations, method)
     out = _summarise(pairs, by, weight="_n")
     if by == "year":
         return sort_small_result(out, "year")

@@ -54,3 +54,12 @@ def test_bottom_income_puts_unknown_first(spark):
     got = income.rank_incomes(clean_income(df), 3, highest=False).collect()
     assert [(r.zip_code, r.median_income, r.income_rank) for r in got] == [
         ("90002", None, 1), ("90004", None, 2), ("90001", 50000, 3)]
+
+
+def test_bottom_income_can_drop_unknown(spark):
+    rows = [("90001", "Los Angeles (A)", "$50,000"), ("90002", "East Los Angeles", None), ("90004", "Los Angeles", "$7")]
+    df = spark.createDataFrame(rows, "zip_code string, community string, median_income string")
+    from beatline.sources.tables import clean_income
+
+    got = income.rank_incomes(clean_income(df), 3, highest=False, drop_unknown=True).collect()
+    assert [(r.zip_code, r.income_rank) for r in got] == [("90004", 1), ("90001", 2)]

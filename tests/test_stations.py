@@ -83,3 +83,12 @@ def test_radius_search_equals_brute_force(spark):
         got = {(r.pid, r.sid) for r in sites_within(p, s, radius).collect()}
         brute = p.crossJoin(s).where(haversine_km("lat", "lon", "site_lat", "site_lon") <= radius)
         assert got == {(r.pid, r.sid) for r in brute.collect()}, radius
+
+
+def test_cosine_method_close_to_haversine(spark):
+    base = table_dir("sf0.001")
+    inc, st = inputs.incidents(spark, base), inputs.stations(spark, base)
+    h = {r.year: r.avg_distance_km for r in stations.assigned_distance(inc, st, "year").collect()}
+    c = {r.year: r.avg_distance_km for r in stations.assigned_distance(inc, st, "year", method="cosine").collect()}
+    assert h.keys() == c.keys()
+    assert all(abs(h[y] - c[y]) <= 0.0015 for y in h)
