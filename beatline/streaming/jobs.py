@@ -16,6 +16,7 @@ from beatline.functions import parse_report_date, part_of_day
 from beatline.plans.day_parts import STREET
 from beatline.plans.sql_parts import INCIDENTS_ALL, duck_date
 from beatline.session import shared_path
+from beatline.streaming.bursts import run_burst_stream
 from beatline.streaming.ingest import incident_stream, ingest_incidents
 from beatline.streaming.lateness import run_lateness_stream
 from beatline.streaming.running import run_snapshot_query
@@ -68,6 +69,16 @@ def daily_counts_with_lateness(spark: SparkSession, base: str) -> DataFrame:
     return run_lateness_stream(spark, incident_stream(spark, base), table, checkpoint, 30)
 
 
+# --- bursts ------------------------------------------------------------------------------------
+
+
+def location_bursts_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Bursts of three or more incidents at one coordinate, each within an hour
+    of the previous one, kept current as rows stream in (see ``bursts``)."""
+    table, checkpoint = _place(spark, base, "location_bursts")
+    return run_burst_stream(spark, incident_stream(spark, base), table, checkpoint)
+
+
 # --- alerts -----------------------------------------------------------------------------------
 
 

@@ -86,3 +86,34 @@ def test_lateness_stream_replay_and_corrections(spark):
     assert corrections == total_late
     pointer = spark.read.parquet(os.path.join(root, "pointer")).first()
     assert pointer.batch_id == 1 and pointer.closed_through is not None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_burst_stream_matches_batch_sql(spark, folder):
+    from beatline.plans import places
+
+    base = table_dir(folder)
+    assert_same_rows(jobs.location_bursts_stream(spark, base), places.LOCATION_BURSTS_SQL, base)
+
+
+def test_burst_stream_merges_late_events_across_batches(spark):
+    """The newer extract arrives first; older events then join earlier bursts."""
+    from beatline.plans import places
+
+    src = table_dir("odd")
+    arrivals, work = _arriving_folder(), tempfile.mkdtemp(prefix="bursts-")
+    root, ckpt = os.path.join(work, "t"), os.path.join(work, "ck")
+    from beatline.streaming.bursts import run_burst_stream
+
+    shutil.copy(os.path.join(src, "incidents_2020s.parquet"), arrivals)
+    run_burst_stream(spark, jobs.incident_stream(spark, arrivals), root, ckpt)
+    shutil.copy(os.path.join(src, "incidents_2010s.parquet"), arrivals)
+    final = run_burst_stream(spark, jobs.incident_stream(spark, arrivals), root, ckpt)
+    assert_same_rows(final, places.LOCATION_BURSTS_SQL, src)
+
+
+def test_merge_intervals_bridges_and_keeps_gaps():
+    from beatline.streaming.bursts import merge_intervals
+
+    s, e, c = merge_intervals([0, 7200, 3600, 20000, 20000], [0, 7200, 3600, 20000, 20000], [1, 1, 1, 1, 2], 3600)
+    assert list(s) == [0, 20000] and list(e) == [7200, 20000] and list(c) == [3, 3]
