@@ -75,9 +75,23 @@ BOTTOM_INCOME_ZIPS_SQL = _income_candidates_sql(_BOTTOM_ORDER)
 # --- descent in chosen ZIPs -------------------------------------------------------------
 
 
+def occurred_in_year(incidents: DataFrame, year: int) -> F.Column:
+    """Rows of one occurrence year.
+
+    On a table partitioned by ``year`` (see ``write_partitioned_incidents``)
+    the partition column is used, so only that year's folders are read;
+    otherwise a date range, which Parquet statistics can skip by when the
+    date is stored rather than parsed.
+    """
+    if "year" in incidents.columns:
+        return F.col("year") == year
+    start, end = F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))
+    return (F.col("date_occ") >= start) & (F.col("date_occ") < end)
+
+
 def incidents_of_year_with_descent(incidents: DataFrame, year: int = 2015) -> DataFrame:
     """Rows of one occurrence year whose victim descent is neither NULL nor empty."""
-    return incidents.where((F.year("date_occ") == year) & (F.col("vict_descent") != ""))
+    return incidents.where(occurred_in_year(incidents, year) & (F.col("vict_descent") != ""))
 
 
 def counts_at_coordinates(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -354,3 +354,49 @@ def distance_quantiles(incidents: DataFrame, stations: DataFrame, accuracy: int
 
 def approx_distance_quantiles_by_division(spark: SparkSession, base: str) -> DataFrame:
     return distance_quantiles(inputs.incidents(spark, base), inputs.stations(spark, base))
+
+
+# --- coverage gaps ----------------------------------------------------------------------------
+
+
+def coverage_gaps(incidents: DataFrame, stations: DataFrame, max_km: float = 3.0, **search) -> DataFrame:
+    """0.01-degree cells with located incidents whose centre lies more than
+    ``max_km`` from every station: where incidents happen far from any office.
+
+    Rows are counted per cell first; only cells (bounded by geography) meet the
+    nearest-station search. Ties go to the smaller station id.
+    """
+    from beatline.plans.calendar import grid_cell
+
+    cells = incidents.where(is_located()).groupBy(
+        grid_cell("lat").alias("cell_lat"), grid_cell("lon").alias("cell_lon")
+    ).agg(F.count(F.lit(1)).alias("incident_count"))
+    centred = cells.withColumns(
+        {"lat": (F.col("cell_lat") + 0.5) / 100, "lon": (F.col("cell_lon") + 0.5) / 100}
+    )
+    near = nearest_sites(centred, station_sites(stations), site_cols=["station_id", "division"], **search)
+    best = near.groupBy("cell_lat", "cell_lon", "incident_count").agg(
+        F.min_by(F.struct("station_id", "division"), "station_id").alias("_s"),
+        F.min("distance_km").alias("distance_km"),
+    )
+    return best.where(F.col("distance_km") > max_km).select(
+        "cell_lat", "cell_lon", "incident_count",
+        F.col("_s.station_id").alias("nearest_station_id"), F.col("_s.division").alias("division"), "distance_km",
+    )
+
+
+def station_coverage_gaps(spark: SparkSession, base: str, max_km: float = 3.0) -> DataFrame:
+    return coverage_gaps(inputs.incidents(spark, base), inputs.stations(spark, base), max_km)
+
+
+STATION_COVERAGE_GAPS_SQL = f"""
+WITH c AS (SELECT CAST(floor(round(lat * 10000) / 100) AS INT) AS cell_lat, CAST(floor(round(lon * 10000) / 100) AS INT) AS cell_lon,
+                  count(*) AS incident_count FROM {INCIDENTS_ALL} WHERE {duck_located()} GROUP BY 1, 2),
+d AS (SELECT c.*, s.fid, s.division, {duck_haversine('(c.cell_lat + 0.5) / 100', '(c.cell_lon + 0.5) / 100', 's.y', 's.x')} AS dist
+      FROM c, police_stations s WHERE s.x IS NOT NULL AND s.y IS NOT NULL),
+m AS (SELECT cell_lat, cell_lon, min(dist) AS md FROM d GROUP BY 1, 2)
+SELECT d.cell_lat, d.cell_lon, d.incident_count, min(d.fid) AS nearest_station_id,
+       arg_min(d.division, d.fid) AS division, min(d.dist) AS distance_km
+FROM d JOIN m ON d.cell_lat = m.cell_lat AND d.cell_lon = m.cell_lon AND d.dist = m.md
+GROUP BY 1, 2, 3 HAVING min(d.dist) > 3.0
+"""

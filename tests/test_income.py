@@ -63,3 +63,21 @@ def test_bottom_income_can_drop_unknown(spark):
 
     got = income.rank_incomes(clean_income(df), 3, highest=False, drop_unknown=True).collect()
     assert [(r.zip_code, r.income_rank) for r in got] == [("90004", 1), ("90001", 2)]
+
+
+def test_year_filter_uses_partition_column_when_present(spark, capsys):
+    import os
+    import tempfile
+
+    from beatline.plans import curation, inputs
+
+    base = table_dir("sf0.001")
+    path = os.path.join(tempfile.mkdtemp(prefix="byyear-"), "t")
+    table = curation.write_partitioned(spark, inputs.incidents(spark, base), path)
+    rows = income.incidents_of_year_with_descent(table, 2015)
+    capsys.readouterr()
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    direct = income.incidents_of_year_with_descent(inputs.incidents(spark, base), 2015)
+    assert rows.count() == direct.count()

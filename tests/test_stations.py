@@ -16,6 +16,7 @@ CASES = [
     (stations.station_mismatch_share_by_area, stations.STATION_MISMATCH_SHARE_BY_AREA_SQL),
     (stations.station_catchment_counts, stations.STATION_CATCHMENT_COUNTS_SQL),
     (stations.incidents_near_stations, stations.INCIDENTS_NEAR_STATIONS_SQL),
+    (stations.station_coverage_gaps, stations.STATION_COVERAGE_GAPS_SQL),
 ]
 
 
