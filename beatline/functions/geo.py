@@ -23,6 +23,19 @@ def haversine_km(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM) -> Col
     return F.lit(2 * radius) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str, radius: float = EARTH_RADIUS_KM) -> str:
+    """The haversine distance as Spark SQL text over column names or literals.
+
+    Same formula and operation order as :func:`haversine_km`, so both give
+    bit-identical doubles; used to build one expression over many sites.
+    """
+    a = (
+        f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+        f"* pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))"
+    )
+    return f"({float(2 * radius)!r}D * atan2(sqrt({a}), sqrt(1.0D - {a})))"
+
+
 def cosine_law_km(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM) -> Column:
     """Spherical law of cosines, with the ``acos`` argument clamped to [-1, 1].
 

@@ -3,9 +3,9 @@
 Two strategies give the same rows:
 
 * **Broadcast** (site table no larger than ``max_broadcast_sites`` rows, which
-  is checked with a count): the sites are folded into one array row, broadcast
-  to every task, and each point computes its distances in place. Points are
-  never shuffled.
+  is checked with a count): each point's smallest distance is one generated
+  ``least(...)`` over the site coordinates, and a broadcast join keeps the
+  sites at exactly that distance. Points are never shuffled.
 * **Grid** (any size): sites and points are keyed by cells of ``cell_deg``
   degrees. Each round joins the unresolved points with the sites in the square
   of cells around them; a point is resolved once its best distance is below a
@@ -21,13 +21,14 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatline.functions.geo import EARTH_RADIUS_KM, haversine_km
+from beatline.functions.geo import EARTH_RADIUS_KM, haversine_km, haversine_sql
 from beatline.session import ensure_checkpoint_dir
 
-# Largest site table the broadcast strategy folds into one array row. Each point
-# computes a distance to every broadcast site, so this bounds work per point as
-# well as the broadcast size; larger site tables take the grid search.
-DEFAULT_MAX_BROADCAST_SITES = 1_000
+# Largest site table the broadcast strategy takes. Each point computes a
+# distance to every site and the site coordinates become literals of one
+# expression, so this bounds work per point and plan size as well as the
+# broadcast; larger site tables take the grid search.
+DEFAULT_MAX_BROADCAST_SITES = 256
 
 
 def _struct_of(cols: list[str], prefix: str = "") -> Column:
@@ -56,36 +57,47 @@ def nearest_sites(
     usable = sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull()).select(
         site_lat, site_lon, *site_cols
     )
-    n_sites = usable.count()
-    if n_sites <= max_broadcast_sites:
-        return _nearest_broadcast(points, usable, point_lat, point_lon, site_lat, site_lon, site_cols, distance_col)
+    # One bounded fetch of the coordinates is the size check and, when it
+    # passes, the literals of the broadcast strategy.
+    head = usable.select(site_lat, site_lon).limit(max_broadcast_sites + 1).collect()
+    if len(head) <= max_broadcast_sites:
+        coords = sorted({(float(r[0]), float(r[1])) for r in head})
+        return _nearest_broadcast(points, usable, coords, point_lat, point_lon, site_lat, site_lon, site_cols, distance_col)
     return _nearest_grid(points, usable, point_lat, point_lon, site_lat, site_lon, site_cols, distance_col, cell_deg)
 
 
-def _site_array(sites: DataFrame, site_lat: str, site_lon: str, site_cols: list[str]) -> DataFrame:
-    return sites.agg(F.collect_list(_struct_of([site_lat, site_lon, *site_cols])).alias("_sites"))
+def _nearest_broadcast(points, sites, coords, point_lat, point_lon, site_lat, site_lon, site_cols, distance_col):
+    """Nearest sites for a small site table, without shuffling the points.
 
-
-def _nearest_broadcast(points, sites, point_lat, point_lon, site_lat, site_lon, site_cols, distance_col):
+    The distinct site coordinates ``coords`` (from at most
+    ``max_broadcast_sites`` rows, checked by the caller) become literals of one ``least(...)`` expression, so each point's
+    smallest distance is plain generated code. The tied sites then come from a
+    broadcast nested-loop join whose condition is "distance equals that
+    minimum"; both sides evaluate the same expression on the same doubles, so
+    equality is exact.
+    """
     located = points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull())
+    if not coords:
+        return _empty_result(points, sites, site_cols, distance_col)
     plat, plon = F.col(point_lat), F.col(point_lon)
-    with_sites = located.crossJoin(F.broadcast(_site_array(sites, site_lat, site_lon, site_cols)))
-    scored = with_sites.withColumn(
-        "_scored",
-        F.transform(
-            "_sites",
-            lambda s: F.struct(
-                s.alias("_s"),
-                haversine_km(plat, plon, s[site_lat], s[site_lon]).alias("_d"),
-            ),
-        ),
-    ).drop("_sites")
-    scored = scored.withColumn("_min", F.array_min(F.transform("_scored", lambda e: e["_d"])))
-    ties = scored.withColumn("_tie", F.explode(F.filter("_scored", lambda e: e["_d"] == F.col("_min"))))
-    return ties.select(
+    dists = [haversine_sql(f"`{point_lat}`", f"`{point_lon}`", f"{y!r}D", f"{x!r}D") for y, x in coords]
+    best = F.expr(dists[0] if len(dists) == 1 else "least(" + ", ".join(dists) + ")")
+    with_min = located.withColumn("_min", best)
+    renamed = sites.select(*[F.col(c).alias(f"_s_{c}") for c in [site_lat, site_lon, *site_cols]])
+    # Null-safe equality: both sides are non-NULL here, and unlike "==" it does not
+    # make the optimizer re-evaluate the minimum as an extra not-NULL filter.
+    cond = haversine_km(plat, plon, F.col(f"_s_{site_lat}"), F.col(f"_s_{site_lon}")).eqNullSafe(F.col("_min"))
+    pairs = with_min.join(F.broadcast(renamed), cond, "inner")
+    return pairs.select(
+        *points.columns, *[F.col(f"_s_{c}").alias(c) for c in site_cols], F.col("_min").alias(distance_col)
+    )
+
+
+def _empty_result(points, sites, site_cols, distance_col):
+    return points.limit(0).select(
         *points.columns,
-        *[F.col("_tie._s")[c].alias(c) for c in site_cols],
-        F.col("_tie._d").alias(distance_col),
+        *[F.lit(None).cast(sites.schema[c].dataType).alias(c) for c in site_cols],
+        F.lit(None).cast("double").alias(distance_col),
     )
 
 
@@ -114,10 +126,7 @@ def _nearest_grid(points, sites, point_lat, point_lon, site_lat, site_lon, site_
     )
     box = keyed_sites.agg(F.min("_cy"), F.max("_cy"), F.min("_cx"), F.max("_cx")).first()
     if box is None or box[0] is None:
-        return points.limit(0).select(
-            *points.columns, *[F.lit(None).cast(sites.schema[c].dataType).alias(c) for c in site_cols],
-            F.lit(None).cast("double").alias(distance_col),
-        )
+        return _empty_result(points, sites, site_cols, distance_col)
     cy_min, cy_max, cx_min, cx_max = box
 
     # Distinct located points carry the search; rows of `points` join back at the end.

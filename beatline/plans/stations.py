@@ -111,23 +111,24 @@ SELECT division, round(avg(d), 3) AS avg_distance_km, count(*) AS incident_count
 # --- nearest station ------------------------------------------------------------------
 
 
-def nearest_per_record(rows: DataFrame, stations: DataFrame, **search) -> DataFrame:
-    """Every (row, station) pair at the smallest distance among the record's pairs.
-
-    The minimum is taken per ``dr_no`` over all of its rows; ties all stay.
-    Rows keep their other columns (a ``_n`` weight column passes through).
-    Callers collapse repeated rows to ``(keys, _n)`` first, so the window holds
-    one row per distinct version of a record, however often it was exported.
+def nearest_per_record(rows: DataFrame, stations: DataFrame, keep: list[str] | tuple = (), **search) -> DataFrame:
+    """Every (record, station) pair at the smallest distance among the record's pairs.
+
+    ``rows`` hold ``dr_no``, ``lat``, ``lon`` and the ``keep`` columns. Distances
+    are computed per row where the rows are read (a narrow step next to the
+    scan); rows are then collapsed to ``(dr_no, keep, station, distance, _n)``
+    with a partial aggregate, so copies of a record become one row with a
+    count before the per-record window takes the minimum. Ties all stay.
     """
     near = nearest_sites(rows, station_sites(stations), site_cols=_SITE_COLS, **search)
+    collapsed = near.groupBy("dr_no", *keep, *_SITE_COLS, "distance_km").agg(F.count(F.lit(1)).alias("_n"))
     best = F.min("distance_km").over(Window.partitionBy("dr_no"))
-    return near.withColumn("_best", best).where(F.col("distance_km") == F.col("_best")).drop("_best")
+    return collapsed.withColumn("_best", best).where(F.col("distance_km") == F.col("_best")).drop("_best")
 
 
 def nearest_distance(incidents: DataFrame, stations: DataFrame, by: str = "year", **search) -> DataFrame:
-    rows = firearm_rows(incidents)
-    keyed = rows.groupBy("dr_no", F.year("date_occ").alias("year"), "lat", "lon").agg(F.count(F.lit(1)).alias("_n"))
-    kept = nearest_per_record(keyed, stations, **search)
+    rows = firearm_rows(incidents).select("dr_no", F.year("date_occ").alias("year"), "lat", "lon")
+    kept = nearest_per_record(rows, stations, ["year"], **search)
     out = _summarise(kept, by, weight="_n")
     if by == "year":
         return sort_small_result(out, "year")
@@ -160,9 +161,8 @@ SELECT division, round(avg(d), 3) AS avg_distance_km, count(*) AS incident_count
 
 def nearest_station_per_incident(spark: SparkSession, base: str) -> DataFrame:
     """Every firearm row with its nearest station(s), ties and repeats kept."""
-    rows = firearm_rows(inputs.incidents(spark, base))
-    keyed = rows.groupBy("dr_no", "lat", "lon").agg(F.count(F.lit(1)).alias("_n"))
-    kept = nearest_per_record(keyed, inputs.stations(spark, base))
+    rows = firearm_rows(inputs.incidents(spark, base)).select("dr_no", "lat", "lon")
+    kept = nearest_per_record(rows, inputs.stations(spark, base))
     repeated = kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
     return repeated.select("dr_no", "station_id", "division", "distance_km")
 
@@ -343,8 +343,8 @@ def distance_quantiles(incidents: DataFrame, stations: DataFrame, accuracy: int
     ``percentile_approx`` keeps a bounded sketch per group (rank error about
     1/accuracy of the group size), merged across tasks.
     """
-    keyed = firearm_rows(incidents).groupBy("dr_no", "lat", "lon").agg(F.count(F.lit(1)).alias("_n"))
-    kept = nearest_per_record(keyed, stations, **search)
+    rows = firearm_rows(incidents).select("dr_no", "lat", "lon")
+    kept = nearest_per_record(rows, stations, **search)
     kept = kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
     q = F.percentile_approx("distance_km", [0.5, 0.9], accuracy)
     return kept.groupBy("division").agg(F.count(F.lit(1)).alias("n_pairs"), q.alias("_q")).select(
