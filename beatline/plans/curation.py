@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,10 +173,14 @@ def current_versions(older: DataFrame, newer: DataFrame) -> DataFrame:
 
 
 def split_conflicts(current: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records with one version, rows of records with several versions)."""
-    counts = current.groupBy("dr_no").agg(F.count(F.lit(1)).alias("_versions"))
-    single = current.join(counts.where(F.col("_versions") == 1).select("dr_no"), "dr_no", "left_semi")
-    multiple = current.join(counts.where(F.col("_versions") > 1).select("dr_no"), "dr_no", "left_semi")
+    """(records with one version, rows of records with several versions).
+
+    ``current`` holds distinct rows, so a record's rows in the window are its
+    versions, few however many copies the extracts held.
+    """
+    marked = current.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("dr_no")))
+    single = marked.where(F.col("_versions") == 1).drop("_versions")
+    multiple = marked.where(F.col("_versions") > 1).drop("_versions")
     return single, multiple
 
 
