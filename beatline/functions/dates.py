@@ -10,8 +10,9 @@ REPORT_DATE_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 def parse_report_date(c: Column | str) -> Column:
     """Parse a report/occurrence date; any other text gives NULL, never an error.
 
-    ``try_to_timestamp`` uses Spark's strict resolver, so impossible dates
+    ``try_to_date`` uses Spark's strict resolver, so impossible dates
     (``02/30/2021``), ISO text, unpadded fields and trailing blanks are NULL
-    whatever the ANSI setting. The time of day is dropped.
+    whatever the ANSI setting. The time of day is validated and dropped; no
+    time zone is involved, so the session zone cannot move a date.
     """
-    return F.to_date(F.try_to_timestamp(c, F.lit(REPORT_DATE_FORMAT)))
+    return F.try_to_date(F.col(c) if isinstance(c, str) else c, REPORT_DATE_FORMAT)
