@@ -30,16 +30,27 @@ def read_text_lines(spark: SparkSession, paths) -> DataFrame:
 
 
 def drop_header_lines(
-    lines: DataFrame, file_col: str = "file_name", pos_col: str = "line_no", line_col: str = "line"
+    lines: DataFrame,
+    file_col: str = "file_name",
+    pos_col: str = "line_no",
+    line_col: str = "line",
+    first_line_no: int | None = 1,
 ) -> DataFrame:
     """Drop every copy of each file's first line, and empty lines.
 
-    The header of a file is its line with the smallest position. Headers are one
-    row per file, so the join that removes them is a broadcast of a small table.
+    With ``first_line_no`` the header of a file is its line at that number, a
+    filter that Parquet statistics answer without reading the other lines;
+    with ``None`` (positions that do not start at a known number, as from
+    ``read_text_lines``) it is the line with the smallest position. Headers
+    are one row per file; adaptive execution broadcasts them when their
+    measured size allows, as it does for a few files.
     """
-    headers = lines.groupBy(file_col).agg(F.min_by(line_col, pos_col).alias("_header"))
+    if first_line_no is None:
+        headers = lines.groupBy(file_col).agg(F.min_by(line_col, pos_col).alias("_header"))
+    else:
+        headers = lines.where(F.col(pos_col) == first_line_no).select(file_col, F.col(line_col).alias("_header"))
     return (
-        lines.join(F.broadcast(headers), file_col, "left")
+        lines.join(headers, file_col, "left")
         .where((F.col(line_col) != "") & ~F.col(line_col).eqNullSafe(F.col("_header")))
         .drop("_header")
     )

@@ -60,7 +60,7 @@ def test_text_lines_from_files(spark):
         f.write(header + "\n")
         f.write("2,,,2400,4\n")
     lines = read_text_lines(spark, folder)
-    parsed = parse_csv_lines(drop_header_lines(lines), RAW_INCIDENT_SCHEMA).orderBy("line_no").collect()
+    parsed = parse_csv_lines(drop_header_lines(lines, first_line_no=None), RAW_INCIDENT_SCHEMA).orderBy("line_no").collect()
     assert [(r.dr_no, r.area, r.area_name, r.time_occ) for r in parsed] == [
         ("1", 3, "North, East", "0930"),
         ("2", 4, None, "2400"),
