@@ -200,7 +200,7 @@ def income_quintiles(income: DataFrame, community: str = CITY, buckets: int = 5)
 def descent_by_quintile(incidents: DataFrame, geocodes: DataFrame, income: DataFrame, year: int = 2015) -> DataFrame:
     quint = income_quintiles(income)
     counted = counts_at_coordinates(incidents_of_year_with_descent(incidents, year), ["vict_descent"])
-    pairs = counted.join(geocodes, ["lat", "lon"]).join(F.broadcast(quint), "zip_code")
+    pairs = counted.join(geocodes, ["lat", "lon"]).join(quint, "zip_code")
     out = pairs.groupBy("quintile", "vict_descent").agg(F.sum("_n").alias("incident_count"))
     return out.withColumn(
         "share", F.col("incident_count") / F.sum("incident_count").over(Window.partitionBy("quintile"))

@@ -100,7 +100,7 @@ def _assigned_sql(key: str, order: str) -> str:
     return f"""
 WITH fire AS ({_FIREARM}),
 pairs AS (
-  SELECT /*+ BROADCAST(s) */ f.year, s.division, {_haversine('f.lat', 'f.lon', 's.y', 's.x')} AS d
+  SELECT f.year, s.division, {_haversine('f.lat', 'f.lon', 's.y', 's.x')} AS d
   FROM fire f JOIN {{stations}} s ON f.area = s.prec)
 SELECT {key}, round(avg(d), 3) AS avg_distance_km, count(*) AS incident_count
 FROM pairs GROUP BY {key} ORDER BY {order}
@@ -115,7 +115,7 @@ def _nearest_sql(key: str, order: str) -> str:
     return f"""
 WITH fire AS ({_FIREARM}),
 pairs AS (
-  SELECT /*+ BROADCAST(s) */ f.dr_no, f.year, s.division, {_haversine('f.lat', 'f.lon', 's.y', 's.x')} AS d
+  SELECT f.dr_no, f.year, s.division, {_haversine('f.lat', 'f.lon', 's.y', 's.x')} AS d
   FROM fire f CROSS JOIN (SELECT * FROM {{stations}} WHERE x IS NOT NULL AND y IS NOT NULL) s),
 ranked AS (SELECT *, rank() OVER (PARTITION BY dr_no ORDER BY d) AS r FROM pairs)
 SELECT {key}, round(avg(d), 3) AS avg_distance_km, count(*) AS incident_count

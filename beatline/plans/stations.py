@@ -56,7 +56,9 @@ def assigned_pairs(rows: DataFrame, stations: DataFrame, method: str = "haversin
     ``method`` is ``haversine`` (default) or ``cosine`` (clamped law of cosines).
     """
     sites = station_sites(stations)
-    joined = rows.join(F.broadcast(sites), rows["area"] == sites["precinct"])
+    # An equi-join: the planner broadcasts the station table by its measured
+    # size, or shuffles both sides on the precinct if it were large.
+    joined = rows.join(sites, rows["area"] == sites["precinct"])
     return joined.withColumn("distance_km", _distance_to_station(method))
 
 
