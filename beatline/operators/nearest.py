@@ -6,12 +6,13 @@ Two strategies give the same rows:
   is checked with a count): each point's smallest distance is one generated
   ``least(...)`` over the site coordinates, and a broadcast join keeps the
   sites at exactly that distance. Points are never shuffled.
-* **Grid** (any size): sites and points are keyed by cells of ``cell_deg``
-  degrees. Each round joins the unresolved points with the sites in the square
-  of cells around them; a point is resolved once its best distance is below a
-  proven lower bound for every site outside the square, or once the square
-  covers every site. The square doubles each round, and each round's leftover
-  points are checkpointed to keep lineage short.
+* **Grid** (any size): sites and points are keyed by cells, starting at
+  ``cell_deg`` degrees. Each round joins the unresolved points with the sites
+  in the 3 x 3 cells around them; a point is resolved once its best distance
+  is below a proven lower bound for every site outside that square, or once
+  the square covers every site. The cell size doubles each round, so dense
+  areas resolve on fine cells and sparse ones on coarse cells; each round's
+  leftover points are checkpointed to keep lineage short.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def nearest_sites(
     site_cols: list[str] | None = None,
     distance_col: str = "distance_km",
     max_broadcast_sites: int = DEFAULT_MAX_BROADCAST_SITES,
-    cell_deg: float = 0.05,
+    cell_deg: float = 0.005,
 ) -> DataFrame:
     """Attach to each point every site at its smallest distance.
 
@@ -119,53 +120,64 @@ def _outside_bound_km(plat: Column, plon: Column, lat_lo, lat_hi, lon_lo, lon_hi
 
 
 def _nearest_grid(points, sites, point_lat, point_lon, site_lat, site_lon, site_cols, distance_col, cell_deg):
-    ensure_checkpoint_dir(points.sparkSession)
-    g = float(cell_deg)
-    keyed_sites = sites.withColumns(
-        {"_cy": F.floor(F.col(site_lat) / g), "_cx": F.floor(F.col(site_lon) / g)}
-    )
-    box = keyed_sites.agg(F.min("_cy"), F.max("_cy"), F.min("_cx"), F.max("_cx")).first()
+    """Multi-resolution exact search.
+
+    Round k keys sites by cells of ``cell_deg * 2**k`` degrees and joins each
+    unresolved point with the sites of the 3 x 3 cells around it. Dense areas
+    resolve on fine cells, sparse ones on coarser cells, so the candidates per
+    point stay few at every level. A point is resolved when its best distance
+    is below the proven bound for sites outside its square, or when the square
+    holds every site's cell.
+    """
+    spark = points.sparkSession
+    ensure_checkpoint_dir(spark)
+    box = sites.agg(F.min(site_lat), F.max(site_lat), F.min(site_lon), F.max(site_lon)).first()
     if box is None or box[0] is None:
         return _empty_result(points, sites, site_cols, distance_col)
-    cy_min, cy_max, cx_min, cx_max = box
+    lat_min, lat_max, lon_min, lon_max = (float(v) for v in box)
+    sites = sites.checkpoint(eager=True)
 
     # Distinct located points carry the search; rows of `points` join back at the end.
-    pts = (
+    pending = (
         points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull())
         .select(F.col(point_lat).alias("_plat"), F.col(point_lon).alias("_plon"))
         .distinct()
-        .withColumns({"_cy": F.floor(F.col("_plat") / g), "_cx": F.floor(F.col("_plon") / g)})
+        .checkpoint(eager=True)
     )
     resolved_parts = []
-    radius = 1
-    pending = pts.checkpoint(eager=True)
+    g = float(cell_deg)
+    offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
     while not pending.isEmpty():
-        offsets = F.sequence(F.lit(-radius), F.lit(radius))
-        cells = pending.withColumn("_dy", F.explode(offsets)).withColumn("_dx", F.explode(offsets))
-        cells = cells.withColumns({"_ky": F.col("_cy") + F.col("_dy"), "_kx": F.col("_cx") + F.col("_dx")})
-        cand = cells.join(
-            keyed_sites.withColumnsRenamed({"_cy": "_ky", "_cx": "_kx"}), ["_ky", "_kx"], "inner"
-        ).withColumn("_d", haversine_km("_plat", "_plon", site_lat, site_lon))
+        keyed_sites = sites.withColumns({"_ky": F.floor(F.col(site_lat) / g), "_kx": F.floor(F.col(site_lon) / g)})
+        cells = pending.withColumns({"_cy": F.floor(F.col("_plat") / g), "_cx": F.floor(F.col("_plon") / g)})
+        around = cells.withColumn("_dy", F.explode(offsets)).withColumn("_dx", F.explode(offsets)).withColumns(
+            {"_ky": F.col("_cy") + F.col("_dy"), "_kx": F.col("_cx") + F.col("_dx")}
+        )
+        cand = around.join(keyed_sites, ["_ky", "_kx"]).withColumn(
+            "_d", haversine_km("_plat", "_plon", site_lat, site_lon)
+        )
         best = cand.groupBy("_plat", "_plon").agg(F.min("_d").alias("_min"))
         covers_all = (
-            (F.col("_cy") - radius <= cy_min) & (F.col("_cy") + radius >= cy_max)
-            & (F.col("_cx") - radius <= cx_min) & (F.col("_cx") + radius >= cx_max)
+            (F.col("_cy") - 1 <= math.floor(lat_min / g)) & (F.col("_cy") + 1 >= math.floor(lat_max / g))
+            & (F.col("_cx") - 1 <= math.floor(lon_min / g)) & (F.col("_cx") + 1 >= math.floor(lon_max / g))
         )
         bound = _outside_bound_km(
             F.col("_plat"), F.col("_plon"),
-            (F.col("_cy") - radius) * g, (F.col("_cy") + radius + 1) * g,
-            (F.col("_cx") - radius) * g, (F.col("_cx") + radius + 1) * g,
+            (F.col("_cy") - 1) * g, (F.col("_cy") + 2) * g,
+            (F.col("_cx") - 1) * g, (F.col("_cx") + 2) * g,
+        )
+        judged = (
+            cells.join(best, ["_plat", "_plon"], "left")
+            .withColumn("_done", covers_all | F.coalesce(F.col("_min") < bound * (1 - 1e-12), F.lit(False)))
+            .checkpoint(eager=True)
         )
-        judged = pending.join(best, ["_plat", "_plon"], "left").withColumn(
-            "_done", covers_all | F.coalesce(F.col("_min") < bound * (1 - 1e-12), F.lit(False))
-        ).checkpoint(eager=True)
         done = judged.where("_done AND _min IS NOT NULL").select("_plat", "_plon", "_min")
         ties = cand.join(done, ["_plat", "_plon"]).where(F.col("_d") == F.col("_min"))
         resolved_parts.append(
             ties.select("_plat", "_plon", *site_cols, F.col("_d").alias(distance_col)).checkpoint(eager=True)
         )
-        pending = judged.where(~F.col("_done")).select("_plat", "_plon", "_cy", "_cx")
-        radius *= 2
+        pending = judged.where(~F.col("_done")).select("_plat", "_plon")
+        g *= 2
     resolved = resolved_parts[0]
     for part in resolved_parts[1:]:
         resolved = resolved.unionByName(part)

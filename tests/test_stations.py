@@ -93,3 +93,28 @@ def test_cosine_method_close_to_haversine(spark):
     c = {r.year: r.avg_distance_km for r in stations.assigned_distance(inc, st, "year", method="cosine").collect()}
     assert h.keys() == c.keys()
     assert all(abs(h[y] - c[y]) <= 0.0015 for y in h)
+
+
+def test_grid_nearest_equals_brute_force_mixed_density(spark):
+    """Made-up sites: a dense cluster, sparse far sites and duplicated places (ties)."""
+    import random
+
+    from beatline.functions import haversine_km
+    from beatline.operators import nearest_sites
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rng = random.Random(11)
+    sites = [(i, 34.0 + rng.uniform(-0.01, 0.01), -118.2 + rng.uniform(-0.01, 0.01)) for i in range(300)]
+    sites += [(1000 + i, rng.uniform(-60, 60), rng.uniform(-170, 170)) for i in range(40)]
+    sites += [(2000 + i, lat, lon) for i, lat, lon in sites[:5]]
+    pts = [(j, 34.0 + rng.uniform(-0.05, 0.05), -118.2 + rng.uniform(-0.05, 0.05)) for j in range(150)]
+    pts += [(500 + j, rng.uniform(-70, 70), rng.uniform(-175, 175)) for j in range(30)]
+    pts += [(900, sites[0][1], sites[0][2])]
+    p = spark.createDataFrame(pts, "pid int, lat double, lon double")
+    s = spark.createDataFrame(sites, "sid int, site_lat double, site_lon double")
+    grid = {(r.pid, r.sid) for r in nearest_sites(p, s, max_broadcast_sites=0).collect()}
+    pairs = p.crossJoin(s).withColumn("d", haversine_km("lat", "lon", "site_lat", "site_lon"))
+    best = pairs.withColumn("m", F.min("d").over(Window.partitionBy("pid"))).where("d = m")
+    assert grid == {(r.pid, r.sid) for r in best.collect()}
+    assert {sid for pid, sid in grid if pid == 900} == {0, 2000}
