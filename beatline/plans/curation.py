@@ -172,18 +172,26 @@ def current_versions(older: DataFrame, newer: DataFrame) -> DataFrame:
     return newer.select(*INCIDENT_NAMES).unionAll(from_older).distinct()
 
 
-def split_conflicts(current: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records with one version, rows of records with several versions).
+def mark_versions(current: DataFrame) -> DataFrame:
+    """Each distinct row with its record's number of versions.
 
     ``current`` holds distinct rows, so a record's rows in the window are its
     versions, few however many copies the extracts held.
     """
-    marked = current.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("dr_no")))
+    return current.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("dr_no")))
+
+
+def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     single = marked.where(F.col("_versions") == 1).drop("_versions")
     multiple = marked.where(F.col("_versions") > 1).drop("_versions")
     return single, multiple
 
 
+def split_conflicts(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records with one version, rows of records with several versions)."""
+    return split_marked(mark_versions(current))
+
+
 def merged_records(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     older = read_incident_extracts(spark, base, names=INCIDENT_EXTRACTS[:1])
     newer = read_incident_extracts(spark, base, names=INCIDENT_EXTRACTS[1:])
@@ -195,9 +203,14 @@ def merge_incident_extracts(
     spark: SparkSession, base: str, output: str | None = None, conflicts_output: str | None = None
 ) -> DataFrame:
     """Write the curated table (one current row per record) and the conflicts."""
-    single, conflicts = merged_records(spark, base)
+    older = read_incident_extracts(spark, base, names=INCIDENT_EXTRACTS[:1])
+    newer = read_incident_extracts(spark, base, names=INCIDENT_EXTRACTS[1:])
+    # Both tables come from one marked frame; keep it for the second write.
+    marked = mark_versions(current_versions(older, newer)).persist()
+    single, conflicts = (clean_incidents(part) for part in split_marked(marked))
     write_table(conflicts, _out(spark, conflicts_output, "incident_conflicts", base))
     path = write_table(single, _out(spark, output, "incidents_curated", base))
+    marked.unpersist()
     return read_written(spark, path, CLEAN_INCIDENT_SCHEMA)
 
 
@@ -257,11 +270,13 @@ def validate_incidents(
 ) -> DataFrame:
     """Write passing rows to the clean table and failing rows, with the first
     rule they break, to the quarantine table; return the quarantine table."""
-    checked = check_rows(read_incident_extracts(spark, base, source_column="source"))
+    # One checked frame feeds both tables; keep it for the second write.
+    checked = check_rows(read_incident_extracts(spark, base, source_column="source")).persist()
     passing = clean_incidents(checked.where(F.col("reason").isNull()).select(*INCIDENT_NAMES))
     failing = checked.where(F.col("reason").isNotNull()).select("dr_no", "source", "reason")
     write_table(passing, _out(spark, clean_output, "incidents_validated", base))
     path = write_table(failing, _out(spark, quarantine_output, "incidents_quarantine", base))
+    checked.unpersist()
     return read_written(spark, path)
 
 
