@@ -166,17 +166,17 @@ def _nearest_grid(points, sites, point_lat, point_lon, site_lat, site_lon, site_
             (F.col("_cy") - 1) * g, (F.col("_cy") + 2) * g,
             (F.col("_cx") - 1) * g, (F.col("_cx") + 2) * g,
         )
-        judged = (
+        assessed = (
             cells.join(best, ["_plat", "_plon"], "left")
             .withColumn("_done", covers_all | F.coalesce(F.col("_min") < bound * (1 - 1e-12), F.lit(False)))
             .checkpoint(eager=True)
         )
-        done = judged.where("_done AND _min IS NOT NULL").select("_plat", "_plon", "_min")
+        done = assessed.where("_done AND _min IS NOT NULL").select("_plat", "_plon", "_min")
         ties = cand.join(done, ["_plat", "_plon"]).where(F.col("_d") == F.col("_min"))
         resolved_parts.append(
             ties.select("_plat", "_plon", *site_cols, F.col("_d").alias(distance_col)).checkpoint(eager=True)
         )
-        pending = judged.where(~F.col("_done")).select("_plat", "_plon")
+        pending = assessed.where(~F.col("_done")).select("_plat", "_plon")
         g *= 2
     resolved = resolved_parts[0]
     for part in resolved_parts[1:]:

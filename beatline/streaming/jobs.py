@@ -95,7 +95,7 @@ def alerts_from_counts(counts: DataFrame, min_count: int = 10, factor: float = 2
     """Days whose count is at least ``min_count`` and above ``factor`` times the
     mean of the ``days`` days before it (days without rows count as 0).
 
-    Only days at least ``days`` after the area's first day are judged. The
+    Only days at least ``days`` after the area's first day are considered. The
     trailing mean is a range window over day numbers, so missing days need no
     filling: their zeros only enter through the fixed divisor.
     """
@@ -108,8 +108,8 @@ def alerts_from_counts(counts: DataFrame, min_count: int = 10, factor: float = 2
             "_first": first,
         }
     )
-    judged = scored.where(F.datediff("day", "_first") >= days)
-    return judged.where(
+    assessed = scored.where(F.datediff("day", "_first") >= days)
+    return assessed.where(
         (F.col("day_count") >= min_count) & (F.col("day_count") > factor * F.col("trailing_mean"))
     ).select("area", "day", F.col("day_count").cast("bigint").alias("day_count"), "trailing_mean")
 
