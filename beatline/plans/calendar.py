@@ -187,7 +187,7 @@ def weekday_hours(incidents: DataFrame) -> DataFrame:
     usable = incidents.where(F.col("date_occ").isNotNull() & is_valid_hhmm("time_occ"))
     return usable.groupBy(
         (F.weekday("date_occ") + 1).alias("weekday"),
-        F.floor(F.col("time_occ").cast("int") / 100).cast("int").alias("hour"),
+        F.floor(F.col("time_occ").try_cast("int") / 100).cast("int").alias("hour"),
     ).agg(_count())
 
 
