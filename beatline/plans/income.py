@@ -233,14 +233,33 @@ def decode_victim_descent(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("dr_no", "vict_descent", decode_descent("vict_descent").alias("descent"))
 
 
-DECODE_VICTIM_DESCENT_SQL = f"""
-SELECT dr_no, vict_descent, CASE vict_descent WHEN 'A' THEN 'Other Asian' WHEN 'B' THEN 'Black' WHEN 'C' THEN 'Chinese'
+# Descent names as a DuckDB CASE over the code, unknown codes passing through.
+_DESCENT_LABEL = """CASE vict_descent WHEN 'A' THEN 'Other Asian' WHEN 'B' THEN 'Black' WHEN 'C' THEN 'Chinese'
   WHEN 'D' THEN 'Cambodian' WHEN 'F' THEN 'Filipino' WHEN 'G' THEN 'Guamanian' WHEN 'H' THEN 'Hispanic/Latin/Mexican'
   WHEN 'I' THEN 'American Indian/Alaskan Native' WHEN 'J' THEN 'Japanese' WHEN 'K' THEN 'Korean' WHEN 'L' THEN 'Laotian'
   WHEN 'O' THEN 'Other' WHEN 'P' THEN 'Pacific Islander' WHEN 'S' THEN 'Samoan' WHEN 'U' THEN 'Hawaiian'
   WHEN 'V' THEN 'Vietnamese' WHEN 'W' THEN 'White' WHEN 'X' THEN 'Unknown' WHEN 'Z' THEN 'Asian Indian'
-  ELSE vict_descent END AS descent
-FROM {INCIDENTS_ALL}
+  ELSE vict_descent END"""
+
+DECODE_VICTIM_DESCENT_SQL = f"SELECT dr_no, vict_descent, {_DESCENT_LABEL} AS descent FROM {INCIDENTS_ALL}"
+
+
+def descent_by_area(incidents: DataFrame) -> DataFrame:
+    """Rows per area and victim descent, with the descent's name.
+
+    Counting by code first keeps the label lookup to one row per group.
+    """
+    counted = incidents.groupBy("area", "vict_descent").agg(F.count(F.lit(1)).alias("incident_count"))
+    return counted.select("area", "vict_descent", decode_descent("vict_descent").alias("descent"), "incident_count")
+
+
+def victim_descent_by_area(spark: SparkSession, base: str) -> DataFrame:
+    return descent_by_area(inputs.incidents(spark, base))
+
+
+VICTIM_DESCENT_BY_AREA_SQL = f"""
+SELECT area, vict_descent, {_DESCENT_LABEL} AS descent, count(*) AS incident_count
+FROM {INCIDENTS_ALL} GROUP BY 1, 2, 3
 """
 
 

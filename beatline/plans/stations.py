@@ -402,3 +402,50 @@ SELECT d.cell_lat, d.cell_lon, d.incident_count, min(d.fid) AS nearest_station_i
 FROM d JOIN m ON d.cell_lat = m.cell_lat AND d.cell_lon = m.cell_lon AND d.dist = m.md
 GROUP BY 1, 2, 3 HAVING min(d.dist) > 3.0
 """
+
+
+# --- distance bands ------------------------------------------------------------------------
+
+# Upper bounds (km) of the distance bands to the nearest station; the last band is open.
+DISTANCE_BANDS_KM = [1.0, 2.0, 5.0]
+
+
+def distance_band(c: str = "distance_km") -> F.Column:
+    """'0-1 km', '1-2 km', '2-5 km' (upper bounds inclusive) or '5+ km'."""
+    d = F.col(c)
+    expr = None
+    lower = 0.0
+    for upper in DISTANCE_BANDS_KM:
+        label = f"{lower:g}-{upper:g} km"
+        expr = F.when(d <= upper, label) if expr is None else expr.when(d <= upper, label)
+        lower = upper
+    return expr.otherwise(f"{lower:g}+ km")
+
+
+def distance_bands(incidents: DataFrame, stations: DataFrame, **search) -> DataFrame:
+    """Located rows per occurrence year and band of distance to the nearest station.
+
+    Rows are counted per (year, lat, lon) first; the nearest distance of a place
+    does not depend on ties, so each place contributes its count once.
+    """
+    keyed = incidents.where(is_located()).groupBy(F.year("date_occ").alias("year"), "lat", "lon").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    near = nearest_sites(keyed, station_sites(stations), site_cols=["station_id"], **search)
+    per_place = near.groupBy("year", "lat", "lon", "_n").agg(F.min("distance_km").alias("distance_km"))
+    return per_place.groupBy("year", distance_band().alias("distance_band")).agg(F.sum("_n").alias("incident_count"))
+
+
+def nearest_station_distance_bands(spark: SparkSession, base: str) -> DataFrame:
+    return distance_bands(inputs.incidents(spark, base), inputs.stations(spark, base))
+
+
+NEAREST_STATION_DISTANCE_BANDS_SQL = f"""
+WITH loc AS (SELECT CAST(year({duck_date('date_occ')}) AS INT) AS year, lat, lon FROM {INCIDENTS_ALL} WHERE {duck_located()}),
+d AS (SELECT loc.year, loc.lat, loc.lon,
+             (SELECT min({duck_haversine('loc.lat', 'loc.lon', 's.y', 's.x')}) FROM police_stations s
+              WHERE s.x IS NOT NULL AND s.y IS NOT NULL) AS dist FROM loc)
+SELECT year, CASE WHEN dist <= 1 THEN '0-1 km' WHEN dist <= 2 THEN '1-2 km' WHEN dist <= 5 THEN '2-5 km' ELSE '5+ km' END
+       AS distance_band, count(*) AS incident_count
+FROM d GROUP BY 1, 2
+"""

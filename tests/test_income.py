@@ -13,6 +13,7 @@ CASES = [
     (income.descent_by_income_quintile, income.DESCENT_BY_INCOME_QUINTILE_SQL),
     (income.geocode_incidents, income.GEOCODE_INCIDENTS_SQL),
     (income.decode_victim_descent, income.DECODE_VICTIM_DESCENT_SQL),
+    (income.victim_descent_by_area, income.VICTIM_DESCENT_BY_AREA_SQL),
     (income.ungeocoded_coordinates, income.UNGEOCODED_COORDINATES_SQL),
     (income.geocode_conflicts, income.GEOCODE_CONFLICTS_SQL),
     (income.nearest_geocode_fill, income.NEAREST_GEOCODE_FILL_SQL),

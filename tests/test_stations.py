@@ -17,6 +17,7 @@ CASES = [
     (stations.station_catchment_counts, stations.STATION_CATCHMENT_COUNTS_SQL),
     (stations.incidents_near_stations, stations.INCIDENTS_NEAR_STATIONS_SQL),
     (stations.station_coverage_gaps, stations.STATION_COVERAGE_GAPS_SQL),
+    (stations.nearest_station_distance_bands, stations.NEAREST_STATION_DISTANCE_BANDS_SQL),
 ]
 
 
