@@ -3,9 +3,9 @@
 Two strategies give the same rows:
 
 * **Broadcast** (site table no larger than ``max_broadcast_sites`` rows, which
-  is checked with a count): each point's smallest distance is one generated
-  ``least(...)`` over the site coordinates, and a broadcast join keeps the
-  sites at exactly that distance. Points are never shuffled.
+  is checked with a bounded fetch): each point computes one generated distance
+  per site place, their ``least(...)`` and the places at that minimum; a
+  broadcast hash join attaches the sites there. Points are never shuffled.
 * **Grid** (any size): sites and points are keyed by cells, starting at
   ``cell_deg`` degrees. Each round joins the unresolved points with the sites
   in the 3 x 3 cells around them; a point is resolved once its best distance
@@ -29,7 +29,7 @@ from beatline.session import ensure_checkpoint_dir
 # distance to every site and the site coordinates become literals of one
 # expression, so this bounds work per point and plan size as well as the
 # broadcast; larger site tables take the grid search.
-DEFAULT_MAX_BROADCAST_SITES = 256
+DEFAULT_MAX_BROADCAST_SITES = 128
 
 
 def _struct_of(cols: list[str], prefix: str = "") -> Column:
@@ -71,24 +71,34 @@ def _nearest_broadcast(points, sites, coords, point_lat, point_lon, site_lat, si
     """Nearest sites for a small site table, without shuffling the points.
 
     The distinct site coordinates ``coords`` (from at most
-    ``max_broadcast_sites`` rows, checked by the caller) become literals of one ``least(...)`` expression, so each point's
-    smallest distance is plain generated code. The tied sites then come from a
-    broadcast nested-loop join whose condition is "distance equals that
-    minimum"; both sides evaluate the same expression on the same doubles, so
-    equality is exact.
+    ``max_broadcast_sites`` rows, checked by the caller) become literals: each
+    point gets one generated distance column per site place, their
+    ``least(...)``, and the indexes of the places at that minimum (ties
+    included). A broadcast hash join on the index then attaches the sites
+    standing at those places. Every distance is computed once, in generated
+    code.
     """
     located = points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull())
     if not coords:
         return _empty_result(points, sites, site_cols, distance_col)
-    plat, plon = F.col(point_lat), F.col(point_lon)
-    dists = [haversine_sql(f"`{point_lat}`", f"`{point_lon}`", f"{y!r}D", f"{x!r}D") for y, x in coords]
-    best = F.expr(dists[0] if len(dists) == 1 else "least(" + ", ".join(dists) + ")")
-    with_min = located.withColumn("_min", best)
-    renamed = sites.select(*[F.col(c).alias(f"_s_{c}") for c in [site_lat, site_lon, *site_cols]])
-    # Null-safe equality: both sides are non-NULL here, and unlike "==" it does not
-    # make the optimizer re-evaluate the minimum as an extra not-NULL filter.
-    cond = haversine_km(plat, plon, F.col(f"_s_{site_lat}"), F.col(f"_s_{site_lon}")).eqNullSafe(F.col("_min"))
-    pairs = with_min.join(F.broadcast(renamed), cond, "inner")
+    # Built as SQL text: a handful of calls however many sites there are.
+    names = [f"_d{i}" for i in range(len(coords))]
+    dists = [
+        f"{haversine_sql(f'`{point_lat}`', f'`{point_lon}`', f'{y!r}D', f'{x!r}D')} AS {n}"
+        for n, (y, x) in zip(names, coords)
+    ]
+    best = names[0] if len(names) == 1 else f"least({', '.join(names)})"
+    tied = "array_compact(array(" + ", ".join(f"CASE WHEN {n} = _min THEN {i} END" for i, n in enumerate(names)) + "))"
+    kept = [f"`{c}`" for c in points.columns]
+    scored = located.selectExpr(*kept, *dists).selectExpr(*kept, *names, f"{best} AS _min")
+    ties = scored.selectExpr(*kept, "_min", f"explode({tied}) AS _k")
+    place_index = F.expr(
+        "CASE "
+        + " ".join(f"WHEN `{site_lat}` = {y!r}D AND `{site_lon}` = {x!r}D THEN {i}" for i, (y, x) in enumerate(coords))
+        + " END"
+    )
+    indexed = sites.select(place_index.alias("_k"), *[F.col(c).alias(f"_s_{c}") for c in site_cols])
+    pairs = ties.join(F.broadcast(indexed), "_k")
     return pairs.select(
         *points.columns, *[F.col(f"_s_{c}").alias(c) for c in site_cols], F.col("_min").alias(distance_col)
     )
