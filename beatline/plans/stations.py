@@ -128,6 +128,19 @@ def nearest_per_record(rows: DataFrame, stations: DataFrame, keep: list[str] | t
     return collapsed.withColumn("_best", best).where(F.col("distance_km") == F.col("_best")).drop("_best")
 
 
+def nearest_rows_per_record(rows: DataFrame, stations: DataFrame, **search) -> DataFrame:
+    """Like :func:`nearest_per_record`, one output row per input row and tie.
+
+    The per-record minimum is a partial aggregate (copies of a hot record
+    collapse map-side) joined back to the rows; adaptive execution splits the
+    join if one record holds a large share of the rows. Copies stay the real
+    rows they are; nothing is re-expanded from counts.
+    """
+    near = nearest_sites(rows, station_sites(stations), site_cols=_SITE_COLS, **search)
+    best = near.groupBy("dr_no").agg(F.min("distance_km").alias("_best"))
+    return near.join(best, "dr_no").where(F.col("distance_km") == F.col("_best")).drop("_best")
+
+
 def nearest_distance(incidents: DataFrame, stations: DataFrame, by: str = "year", **search) -> DataFrame:
     rows = firearm_rows(incidents).select("dr_no", F.year("date_occ").alias("year"), "lat", "lon")
     kept = nearest_per_record(rows, stations, ["year"], **search)
@@ -164,9 +177,8 @@ SELECT division, round(avg(d), 3) AS avg_distance_km, count(*) AS incident_count
 def nearest_station_per_incident(spark: SparkSession, base: str) -> DataFrame:
     """Every firearm row with its nearest station(s), ties and repeats kept."""
     rows = firearm_rows(inputs.incidents(spark, base)).select("dr_no", "lat", "lon")
-    kept = nearest_per_record(rows, inputs.stations(spark, base))
-    repeated = kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-    return repeated.select("dr_no", "station_id", "division", "distance_km")
+    kept = nearest_rows_per_record(rows, inputs.stations(spark, base))
+    return kept.select("dr_no", "station_id", "division", "distance_km")
 
 
 NEAREST_STATION_PER_INCIDENT_SQL = f"""
@@ -346,8 +358,7 @@ def distance_quantiles(incidents: DataFrame, stations: DataFrame, accuracy: int
     1/accuracy of the group size), merged across tasks.
     """
     rows = firearm_rows(incidents).select("dr_no", "lat", "lon")
-    kept = nearest_per_record(rows, stations, **search)
-    kept = kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    kept = nearest_rows_per_record(rows, stations, **search)
     q = F.percentile_approx("distance_km", [0.5, 0.9], accuracy)
     return kept.groupBy("division").agg(F.count(F.lit(1)).alias("n_pairs"), q.alias("_q")).select(
         "division", "n_pairs", F.col("_q")[0].alias("p50_km"), F.col("_q")[1].alias("p90_km")
