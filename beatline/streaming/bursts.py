@@ -62,16 +62,18 @@ def merge_intervals(starts, ends, counts, gap: int):
 
 def _updater(gap: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        times = np.concatenate([b["_sec"].to_numpy(np.int64) for b in batches])
-        uniq, n = np.unique(times, return_counts=True)
         if state.exists:
             old_s, old_e, old_c = state.get
-            s = np.concatenate([np.asarray(old_s, np.int64), uniq])
-            e = np.concatenate([np.asarray(old_e, np.int64), uniq])
-            c = np.concatenate([np.asarray(old_c, np.int64), n])
+            s, e, c = (np.asarray(v, np.int64) for v in (old_s, old_e, old_c))
         else:
-            s, e, c = uniq, uniq, n
-        s, e, c = merge_intervals(s, e, c, gap)
+            s = e = c = np.empty(0, np.int64)
+        # Fold the key's rows in chunk by chunk: memory holds the bursts and one
+        # chunk, however many rows one busy place receives in a micro-batch.
+        for chunk in batches:
+            uniq, n = np.unique(chunk["_sec"].to_numpy(np.int64), return_counts=True)
+            s, e, c = merge_intervals(
+                np.concatenate([s, uniq]), np.concatenate([e, uniq]), np.concatenate([c, n.astype(np.int64)]), gap
+            )
         state.update((s.tolist(), e.tolist(), c.tolist()))
         yield pd.DataFrame(
             {"lat": key[0], "lon": key[1], "start_sec": s, "end_sec": e, "incident_count": c}
