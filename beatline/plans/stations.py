@@ -1,12 +1,17 @@
 """Distances from incidents to police stations: assigned and nearest.
 
-The station table is small and bounded, so it is broadcast (its row count is
-checked inside ``nearest_sites``; past the limit an exact grid search takes
-over). Incidents are never shuffled to find their nearest station. Aggregates
-first collapse repeated rows to ``(keys, count)``, so a busy address or a
-record exported many times is one row in the distance work; the per-record
-minimum then runs as a partial aggregate plus a join that adaptive execution
-splits if one record is hot.
+The station table is small, so the nearest search keeps it on every task (its
+size is checked inside ``nearest_sites``; past the limit an exact grid search
+takes over) and computes distances next to the scan: incidents are never
+shuffled to find their nearest station. Two ways then take the minimum over
+a record's rows:
+
+* summaries (by year, by division) collapse rows to ``(record, keys,
+  station, distance, count)`` with a partial aggregate, so copies of a
+  record become one weighted row before a window per record;
+* row-level outputs take the per-record minimum as a partial aggregate and
+  join it back to the rows, a join adaptive execution splits if one record
+  is hot.
 """
 
 from __future__ import annotations
