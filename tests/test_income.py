@@ -82,3 +82,19 @@ def test_year_filter_uses_partition_column_when_present(spark, capsys):
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
     direct = income.incidents_of_year_with_descent(inputs.incidents(spark, base), 2015)
     assert rows.count() == direct.count()
+
+
+def test_year_and_descent_filter_on_odd_rows(spark):
+    # Made-up rows: blank, dash and lower-case codes stay; empty and NULL go; other years go.
+    rows = [
+        ("01/05/2015 12:00:00 AM", " "), ("02/05/2015 12:00:00 AM", "-"), ("03/05/2015 12:00:00 AM", ""),
+        ("04/05/2015 12:00:00 AM", None), ("12/31/2015 12:00:00 AM", "h"), ("01/01/2016 12:00:00 AM", "H"),
+        ("12/31/2014 12:00:00 AM", "W"), ("02/30/2015 12:00:00 AM", "B"),
+    ]
+    from beatline.sources.tables import clean_incidents
+    from beatline.schemas import RAW_INCIDENT_SCHEMA
+
+    full = [tuple([None, None, d] + [None] * 10 + [v] + [None] * 14) for d, v in rows]
+    df = clean_incidents(spark.createDataFrame(full, RAW_INCIDENT_SCHEMA))
+    kept = sorted(r.vict_descent for r in income.incidents_of_year_with_descent(df, 2015).collect())
+    assert kept == [" ", "-", "h"]
