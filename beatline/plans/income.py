@@ -79,14 +79,12 @@ def occurred_in_year(incidents: DataFrame, year: int) -> F.Column:
     """Rows of one occurrence year.
 
     On a table partitioned by ``year`` (see ``write_partitioned_incidents``)
-    the partition column is used, so only that year's folders are read;
-    otherwise a date range, which Parquet statistics can skip by when the
-    date is stored rather than parsed.
+    the partition column is used, so only that year's folders are read.
+    Otherwise the year of the occurrence date, parsed once per row.
     """
     if "year" in incidents.columns:
         return F.col("year") == year
-    start, end = F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))
-    return (F.col("date_occ") >= start) & (F.col("date_occ") < end)
+    return F.year("date_occ") == year
 
 
 def incidents_of_year_with_descent(incidents: DataFrame, year: int = 2015) -> DataFrame:
