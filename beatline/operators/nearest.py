@@ -32,10 +32,6 @@ from beatline.session import ensure_checkpoint_dir
 DEFAULT_MAX_BROADCAST_SITES = 128
 
 
-def _struct_of(cols: list[str], prefix: str = "") -> Column:
-    return F.struct(*[F.col(prefix + c).alias(c) for c in cols])
-
-
 def nearest_sites(
     points: DataFrame,
     sites: DataFrame,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -27,11 +25,6 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "beatline", *parts])
 
 
-def fresh_path(spark: SparkSession, *parts: str) -> str:
-    """A path under :func:`shared_root` that no earlier run has used."""
-    return shared_path(spark, *parts, uuid.uuid4().hex)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext.setCheckpointDir`` at the shared root if unset."""
     sc = spark.sparkContext
