@@ -22,9 +22,15 @@ from beatline.streaming.lateness import run_lateness_stream
 from beatline.streaming.running import run_snapshot_query
 
 
+# Part of every stream's table and checkpoint location. Raise it when a query's
+# state layout changes, so a new version starts fresh state instead of failing
+# to restore the old one.
+STATE_VERSION = 1
+
+
 def _place(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
     tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    root = shared_path(spark, "streams", f"{name}-{tag}")
+    root = shared_path(spark, "streams", f"v{STATE_VERSION}", f"{name}-{tag}")
     return f"{root}/table", f"{root}/checkpoint"
 
 
