@@ -15,10 +15,12 @@ coordinate, the intervals of its latest batch.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from beatline.functions import hhmm_minutes, is_located, parse_report_date
 
+# The state update runs in Python workers. Ship this module's functions by
+# value, so workers need not have the package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _STATE = T.StructType(
     [
         T.StructField("starts", T.ArrayType(T.LongType())),
