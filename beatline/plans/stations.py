@@ -465,3 +465,45 @@ SELECT year, CASE WHEN dist <= 1 THEN '0-1 km' WHEN dist <= 2 THEN '1-2 km' WHEN
        AS distance_band, count(*) AS incident_count
 FROM d GROUP BY 1, 2
 """
+
+
+# --- distance trend ----------------------------------------------------------------------
+
+
+def distance_trend(incidents: DataFrame, stations: DataFrame, **search) -> DataFrame:
+    """Per area and occurrence year: located rows, their mean distance to the
+    nearest station, and the change from the area's previous calendar year
+    (NULL when that year has no rows). Rows without a readable date are left out.
+
+    Rows are counted per (area, year, place) first; each place meets the
+    nearest search once and contributes its distance weighted by its count.
+    """
+    keyed = (
+        incidents.where(is_located() & F.col("date_occ").isNotNull())
+        .groupBy("area", F.year("date_occ").alias("year"), "lat", "lon")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    near = nearest_sites(keyed, station_sites(stations), site_cols=["station_id"], **search)
+    per_place = near.groupBy("area", "year", "lat", "lon", "_n").agg(F.min("distance_km").alias("_d"))
+    yearly = per_place.groupBy("area", "year").agg(
+        F.sum("_n").alias("incident_count"),
+        (F.sum(F.col("_n") * F.col("_d")) / F.sum("_n")).alias("avg_distance_km"),
+    )
+    w = Window.partitionBy("area").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("avg_distance_km").over(w))
+    return yearly.withColumn("change_km", F.col("avg_distance_km") - prev)
+
+
+def nearest_distance_trend_by_area(spark: SparkSession, base: str) -> DataFrame:
+    return distance_trend(inputs.incidents(spark, base), inputs.stations(spark, base))
+
+
+NEAREST_DISTANCE_TREND_BY_AREA_SQL = f"""
+WITH loc AS (SELECT area, CAST(year({duck_date('date_occ')}) AS INT) AS year, lat, lon FROM {INCIDENTS_ALL}
+             WHERE {duck_located()} AND {duck_date('date_occ')} IS NOT NULL),
+d AS (SELECT loc.*, (SELECT min({duck_haversine('loc.lat', 'loc.lon', 's.y', 's.x')}) FROM police_stations s
+                     WHERE s.x IS NOT NULL AND s.y IS NOT NULL) AS dist FROM loc),
+y AS (SELECT area, year, count(*) AS incident_count, avg(dist) AS avg_distance_km FROM d GROUP BY 1, 2)
+SELECT y.area, y.year, y.incident_count, y.avg_distance_km, y.avg_distance_km - p.avg_distance_km AS change_km
+FROM y LEFT JOIN y p ON p.area = y.area AND p.year = y.year - 1
+"""

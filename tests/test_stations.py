@@ -18,6 +18,7 @@ CASES = [
     (stations.incidents_near_stations, stations.INCIDENTS_NEAR_STATIONS_SQL),
     (stations.station_coverage_gaps, stations.STATION_COVERAGE_GAPS_SQL),
     (stations.nearest_station_distance_bands, stations.NEAREST_STATION_DISTANCE_BANDS_SQL),
+    (stations.nearest_distance_trend_by_area, stations.NEAREST_DISTANCE_TREND_BY_AREA_SQL),
 ]
 
 
