@@ -112,14 +112,24 @@ ASSIGNED_DISTANCE_BY_DIVISION_SPARK_SQL = _assigned_sql("division", "incident_co
 
 
 def _nearest_sql(key: str, order: str) -> str:
+    # Pairs are computed next to the scan and reduced to each row's minimum by
+    # a partial aggregate, so only one row per incident place is shuffled;
+    # the tied stations are found again by joining the small station table on
+    # distance equality.
     return f"""
-WITH fire AS ({_FIREARM}),
-pairs AS (
-  SELECT f.dr_no, f.year, s.division, {_haversine('f.lat', 'f.lon', 's.y', 's.x')} AS d
-  FROM fire f CROSS JOIN (SELECT * FROM {{stations}} WHERE x IS NOT NULL AND y IS NOT NULL) s),
-ranked AS (SELECT *, rank() OVER (PARTITION BY dr_no ORDER BY d) AS r FROM pairs)
-SELECT {key}, round(avg(d), 3) AS avg_distance_km, count(*) AS incident_count
-FROM ranked WHERE r = 1 GROUP BY {key} ORDER BY {order}
+WITH fire AS (
+  SELECT dr_no, year, lat, lon, count(*) AS n FROM ({_FIREARM}) GROUP BY dr_no, year, lat, lon),
+located_stations AS (SELECT * FROM {{stations}} WHERE x IS NOT NULL AND y IS NOT NULL),
+row_min AS (
+  SELECT f.dr_no, f.year, f.lat, f.lon, f.n, min({_haversine('f.lat', 'f.lon', 's.y', 's.x')}) AS d
+  FROM fire f CROSS JOIN located_stations s GROUP BY f.dr_no, f.year, f.lat, f.lon, f.n),
+kept AS (
+  SELECT * FROM (SELECT *, min(d) OVER (PARTITION BY dr_no) AS record_min FROM row_min) WHERE d = record_min),
+ties AS (
+  SELECT k.year, k.n, k.d, s.division FROM kept k JOIN located_stations s
+    ON {_haversine('k.lat', 'k.lon', 's.y', 's.x')} = k.d)
+SELECT {key}, round(sum(n * d) / sum(n), 3) AS avg_distance_km, sum(n) AS incident_count
+FROM ties GROUP BY {key} ORDER BY {order}
 """
 
 
