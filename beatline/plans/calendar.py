@@ -46,6 +46,7 @@ def rank_months(incidents: DataFrame, n: int = 3) -> DataFrame:
 
 
 def top_months_per_year(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    """The three months with most incidents in each occurrence year, ranked."""
     return rank_months(inputs.incidents(spark, base), n)
 
 
@@ -66,6 +67,7 @@ def monthly_counts(incidents: DataFrame) -> DataFrame:
 
 
 def monthly_incident_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Incident count for every occurrence year and month."""
     return monthly_counts(inputs.incidents(spark, base))
 
 
@@ -83,6 +85,7 @@ def area_year_counts(incidents: DataFrame) -> DataFrame:
 
 
 def incidents_by_area_year(spark: SparkSession, base: str) -> DataFrame:
+    """Incident count per area and occurrence year."""
     return area_year_counts(inputs.incidents(spark, base))
 
 
@@ -97,6 +100,7 @@ def area_month_counts(incidents: DataFrame) -> DataFrame:
 
 
 def monthly_counts_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Incident count per area, occurrence year and month."""
     return area_month_counts(inputs.incidents(spark, base))
 
 
@@ -122,6 +126,7 @@ def year_over_year(incidents: DataFrame) -> DataFrame:
 
 
 def yearly_change_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Each area's yearly count, the previous year's, and the percentage change."""
     return year_over_year(inputs.incidents(spark, base))
 
 
@@ -167,6 +172,7 @@ def rolling_day_counts(incidents: DataFrame, days: int = 28) -> DataFrame:
 
 
 def rolling_28_day_counts_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Per area and calendar day, the day's count and the count over 28 days."""
     return rolling_day_counts(inputs.incidents(spark, base), 28)
 
 
@@ -192,6 +198,7 @@ def weekday_hours(incidents: DataFrame) -> DataFrame:
 
 
 def weekday_hour_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Incident counts by ISO weekday and hour of a valid occurrence time."""
     return weekday_hours(inputs.incidents(spark, base))
 
 
@@ -216,6 +223,7 @@ def report_delays(incidents: DataFrame, late_days: int = 30) -> DataFrame:
 
 
 def reporting_delay_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Per area, mean and largest report delay in days and the share over 30 days."""
     return report_delays(inputs.incidents(spark, base))
 
 
@@ -232,6 +240,7 @@ def status_year_counts(incidents: DataFrame) -> DataFrame:
 
 
 def status_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Incident counts by case status and occurrence year."""
     return status_year_counts(inputs.incidents(spark, base))
 
 
@@ -253,6 +262,7 @@ def firearm_shares(incidents: DataFrame) -> DataFrame:
 
 
 def firearm_incidents_by_area_year(spark: SparkSession, base: str) -> DataFrame:
+    """Per area and year, all incidents, firearm incidents and their share."""
     return firearm_shares(inputs.incidents(spark, base))
 
 
@@ -281,6 +291,7 @@ def grid_density(incidents: DataFrame) -> DataFrame:
 
 
 def grid_cell_density(spark: SparkSession, base: str) -> DataFrame:
+    """Located incidents per 0.01-degree cell and occurrence year."""
     return grid_density(inputs.incidents(spark, base))
 
 

@@ -55,6 +55,7 @@ FROM {INCIDENTS_ALL}
 
 
 def load_income(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Write the income table with the money text as a whole number; read it back."""
     path = write_table(inputs.income(spark, base), _out(spark, output, "income", base))
     return read_written(spark, path)
 
@@ -63,6 +64,7 @@ LOAD_INCOME_SQL = f"SELECT zip_code, community, {duck_income('median_income')} A
 
 
 def load_geocodes(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Write the geocode table with ZIPs cut after their first digit run; read it back."""
     path = write_table(inputs.geocodes(spark, base), _out(spark, output, "geocodes", base))
     return read_written(spark, path)
 
@@ -71,6 +73,7 @@ LOAD_GEOCODES_SQL = f"SELECT lat, lon, {duck_zip('zip_code')} AS zip_code FROM g
 
 
 def load_stations(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Write the station table with descriptive column names; read it back."""
     path = write_table(rename_stations(inputs.stations(spark, base)), _out(spark, output, "stations", base))
     return read_written(spark, path)
 
@@ -100,6 +103,7 @@ def profile(table: DataFrame) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Row count, column count and each column's type of the loaded incident table."""
     return profile(inputs.incidents(spark, base))
 
 
@@ -146,6 +150,7 @@ def duplicate_records(rows: DataFrame, source_col: str = "_source") -> DataFrame
 
 
 def duplicate_record_report(spark: SparkSession, base: str) -> DataFrame:
+    """Record numbers with several rows: rows, versions and rows per extract."""
     return duplicate_records(read_incident_extracts(spark, base, source_column="_source"))
 
 
@@ -193,6 +198,7 @@ def split_conflicts(current: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def merged_records(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """(current records without conflict, rows of conflicting records), dates parsed."""
     older = read_incident_extracts(spark, base, names=INCIDENT_EXTRACTS[:1])
     newer = read_incident_extracts(spark, base, names=INCIDENT_EXTRACTS[1:])
     single, conflicts = split_conflicts(current_versions(older, newer))
@@ -235,6 +241,7 @@ def arrest_rates(records: DataFrame) -> DataFrame:
 
 
 def arrest_rate_by_area_crime(spark: SparkSession, base: str) -> DataFrame:
+    """Per area and crime code, current records, arrests and the arrest share."""
     single, _ = merged_records(spark, base)
     return arrest_rates(single)
 
@@ -304,6 +311,7 @@ def write_partitioned(spark: SparkSession, incidents: DataFrame, path: str) -> D
 
 
 def write_partitioned_incidents(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Write cleaned incidents partitioned by year and area; read the table back."""
     return write_partitioned(spark, inputs.incidents(spark, base), _out(spark, output, "incidents_by_year_area", base))
 
 

@@ -44,6 +44,7 @@ FROM {INCIDENTS_ALL} WHERE premis_desc = 'STREET' GROUP BY 1 ORDER BY 2 DESC, 1
 
 
 def part_of_day_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Incident counts by area and part of the day, over all premises."""
     return count_parts_of_day(inputs.incidents(spark, base), None, ("area",))
 
 
@@ -54,6 +55,7 @@ FROM {INCIDENTS_ALL} GROUP BY 1, 2
 
 
 def part_of_day_by_premise(spark: SparkSession, base: str) -> DataFrame:
+    """Incident counts by premise text, as stored, and part of the day."""
     return count_parts_of_day(inputs.incidents(spark, base), None, ("premis_desc",))
 
 
@@ -76,6 +78,7 @@ def report_records(lines: DataFrame) -> DataFrame:
 
 
 def parse_report_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The raw report lines as typed incident records, headers and blank lines dropped."""
     return report_records(read_report_lines(spark, base))
 
 

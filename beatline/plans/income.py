@@ -51,10 +51,12 @@ def rank_incomes(
 
 
 def top_income_zips(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """The three city ZIP rows with the highest income."""
     return rank_incomes(inputs.income(spark, base), k, highest=True)
 
 
 def bottom_income_zips(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """The three city ZIP rows with the lowest income, unknown incomes first."""
     return rank_incomes(inputs.income(spark, base), k, highest=False)
 
 
@@ -111,11 +113,13 @@ def descent_in_zips(incidents: DataFrame, geocodes: DataFrame, zips: DataFrame,
 
 
 def descent_in_top_income_zips(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """Victim-descent counts of 2015 incidents in the three highest-income city ZIPs."""
     zips = rank_incomes(inputs.income(spark, base), k, highest=True)
     return descent_in_zips(inputs.incidents(spark, base), inputs.geocodes(spark, base), zips)
 
 
 def descent_in_bottom_income_zips(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """Victim-descent counts of 2015 incidents in the three lowest-income city ZIPs."""
     zips = rank_incomes(inputs.income(spark, base), k, highest=False)
     return descent_in_zips(inputs.incidents(spark, base), inputs.geocodes(spark, base), zips)
 
@@ -144,6 +148,7 @@ def descent_by_zip(incidents: DataFrame, geocodes: DataFrame, year: int = 2015)
 
 
 def descent_by_zip_2015(spark: SparkSession, base: str) -> DataFrame:
+    """Victim-descent counts of 2015 incidents for every geocoded ZIP."""
     return descent_by_zip(inputs.incidents(spark, base), inputs.geocodes(spark, base), 2015)
 
 
@@ -162,6 +167,7 @@ def zip_counts_with_income(incidents: DataFrame, geocodes: DataFrame, income: Da
 
 
 def incidents_per_zip_with_income(spark: SparkSession, base: str) -> DataFrame:
+    """Incidents per geocoded ZIP over all years, with the ZIP's largest income."""
     return zip_counts_with_income(
         inputs.incidents(spark, base), inputs.geocodes(spark, base), inputs.income(spark, base)
     )
@@ -206,6 +212,7 @@ def descent_by_quintile(incidents: DataFrame, geocodes: DataFrame, income: DataF
 
 
 def descent_by_income_quintile(spark: SparkSession, base: str) -> DataFrame:
+    """Victim-descent mix of 2015 incidents in each income quintile of city ZIPs."""
     return descent_by_quintile(
         inputs.incidents(spark, base), inputs.geocodes(spark, base), inputs.income(spark, base)
     )
@@ -252,6 +259,7 @@ def descent_by_area(incidents: DataFrame) -> DataFrame:
 
 
 def victim_descent_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Incident counts per area and descent code, with the descent's name."""
     return descent_by_area(inputs.incidents(spark, base))
 
 
@@ -279,6 +287,7 @@ def ungeocoded(incidents: DataFrame, geocodes: DataFrame) -> DataFrame:
 
 
 def ungeocoded_coordinates(spark: SparkSession, base: str) -> DataFrame:
+    """Located incident coordinates with no geocode, and their incident counts."""
     return ungeocoded(inputs.incidents(spark, base), inputs.geocodes(spark, base))
 
 
@@ -304,6 +313,7 @@ def conflicting_geocodes(geocodes: DataFrame) -> DataFrame:
 
 
 def geocode_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Coordinates that the geocode table maps to two or more ZIPs."""
     return conflicting_geocodes(inputs.geocodes(spark, base))
 
 
@@ -328,6 +338,7 @@ def fill_from_nearest_geocode(incidents: DataFrame, geocodes: DataFrame, **searc
 
 
 def nearest_geocode_fill(spark: SparkSession, base: str) -> DataFrame:
+    """Each ungeocoded incident coordinate with the ZIP of the nearest geocode."""
     return fill_from_nearest_geocode(inputs.incidents(spark, base), inputs.geocodes(spark, base))
 
 

@@ -21,10 +21,12 @@ def incidents(spark: SparkSession, base: str, source_column: str | None = None)
 
 
 def income(spark: SparkSession, base: str) -> DataFrame:
+    """ZIP incomes with the money text as a whole number."""
     return clean_income(read_income(spark, base))
 
 
 def geocodes(spark: SparkSession, base: str) -> DataFrame:
+    """Geocodes with each ZIP cut after its first run of digits."""
     return clean_geocodes(read_geocodes(spark, base))
 
 

@@ -37,6 +37,7 @@ def age_bands(incidents: DataFrame) -> DataFrame:
 
 
 def victim_age_bands_by_crime(spark: SparkSession, base: str) -> DataFrame:
+    """Incident counts per crime code and victim age band."""
     return age_bands(inputs.incidents(spark, base))
 
 
@@ -63,6 +64,7 @@ def victim_profiles(incidents: DataFrame) -> DataFrame:
 
 
 def victim_profile_by_crime(spark: SparkSession, base: str) -> DataFrame:
+    """Per crime code: incidents, mean victim age and female and male shares."""
     return victim_profiles(inputs.incidents(spark, base))
 
 
@@ -91,6 +93,7 @@ def top_crime_types(incidents: DataFrame, n: int = 5) -> DataFrame:
 
 
 def top_crime_types_per_area(spark: SparkSession, base: str) -> DataFrame:
+    """The five most frequent crime codes of each area, with their usual text."""
     return top_crime_types(inputs.incidents(spark, base))
 
 
@@ -124,6 +127,7 @@ def code_pairs(incidents: DataFrame) -> DataFrame:
 
 
 def crime_code_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
+    """Rows holding each pair of distinct crime codes."""
     return code_pairs(inputs.incidents(spark, base))
 
 
@@ -144,6 +148,7 @@ def mocode_pairs(incidents: DataFrame) -> DataFrame:
 
 
 def mocode_counts_by_crime(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per crime code and method code."""
     return mocode_pairs(inputs.incidents(spark, base))
 
 
@@ -165,6 +170,7 @@ def area_names(incidents: DataFrame) -> DataFrame:
 
 
 def area_name_consistency(spark: SparkSession, base: str) -> DataFrame:
+    """The names each area number is recorded with."""
     return area_names(inputs.incidents(spark, base))
 
 
@@ -183,6 +189,7 @@ def hotspots(incidents: DataFrame, k: int = 20) -> DataFrame:
 
 
 def hotspot_addresses(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty coordinates with most incidents, with their usual address text."""
     return hotspots(inputs.incidents(spark, base))
 
 
@@ -210,6 +217,7 @@ def distinct_places(incidents: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_places_by_area_year(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct incident coordinates per area and year."""
     return distinct_places(inputs.incidents(spark, base))
 
 
@@ -236,6 +244,7 @@ def frequent_mocodes(incidents: DataFrame, min_share: float = 0.01) -> DataFrame
 
 
 def approx_frequent_mocodes(spark: SparkSession, base: str) -> DataFrame:
+    """Method codes on at least one percent of rows, with their share."""
     return frequent_mocodes(inputs.incidents(spark, base))
 
 
@@ -254,4 +263,5 @@ def median_ages(incidents: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def approx_median_victim_age_by_crime(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median victim age per crime code."""
     return median_ages(inputs.incidents(spark, base))

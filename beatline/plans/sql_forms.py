@@ -39,6 +39,7 @@ ORDER BY year, incident_count DESC, month
 
 
 def top_months_per_year_sql(spark: SparkSession, base: str) -> DataFrame:
+    """The busiest months per year, computed by Spark SQL text."""
     return spark.sql(TOP_MONTHS_PER_YEAR_SPARK_SQL, incidents=inputs.incidents(spark, base))
 
 
@@ -52,6 +53,7 @@ GROUP BY 1 ORDER BY incident_count DESC, part_of_day
 
 
 def incidents_by_part_of_day_sql(spark: SparkSession, base: str) -> DataFrame:
+    """Street incidents by part of day, computed by Spark SQL text."""
     return spark.sql(INCIDENTS_BY_PART_OF_DAY_SPARK_SQL, incidents=inputs.incidents(spark, base))
 
 
@@ -84,10 +86,12 @@ def _descent(spark: SparkSession, base: str, text: str) -> DataFrame:
 
 
 def descent_in_top_income_zips_sql(spark: SparkSession, base: str) -> DataFrame:
+    """Descent counts in the three richest city ZIPs, by Spark SQL text."""
     return _descent(spark, base, DESCENT_IN_TOP_INCOME_ZIPS_SPARK_SQL)
 
 
 def descent_in_bottom_income_zips_sql(spark: SparkSession, base: str) -> DataFrame:
+    """Descent counts in the three poorest city ZIPs, by Spark SQL text."""
     return _descent(spark, base, DESCENT_IN_BOTTOM_INCOME_ZIPS_SPARK_SQL)
 
 
@@ -142,16 +146,20 @@ def _stations_query(spark: SparkSession, base: str, text: str) -> DataFrame:
 
 
 def assigned_distance_by_year_sql(spark: SparkSession, base: str) -> DataFrame:
+    """Firearm distance to the assigned station by year, by Spark SQL text."""
     return _stations_query(spark, base, ASSIGNED_DISTANCE_BY_YEAR_SPARK_SQL)
 
 
 def assigned_distance_by_division_sql(spark: SparkSession, base: str) -> DataFrame:
+    """Firearm distance to the assigned station by division, by Spark SQL text."""
     return _stations_query(spark, base, ASSIGNED_DISTANCE_BY_DIVISION_SPARK_SQL)
 
 
 def nearest_distance_by_year_sql(spark: SparkSession, base: str) -> DataFrame:
+    """Firearm distance to the nearest station by year, by Spark SQL text."""
     return _stations_query(spark, base, NEAREST_DISTANCE_BY_YEAR_SPARK_SQL)
 
 
 def nearest_distance_by_division_sql(spark: SparkSession, base: str) -> DataFrame:
+    """Firearm distance to the nearest station by division, by Spark SQL text."""
     return _stations_query(spark, base, NEAREST_DISTANCE_BY_DIVISION_SPARK_SQL)

@@ -92,10 +92,12 @@ def assigned_distance(incidents: DataFrame, stations: DataFrame, by: str = "year
 
 
 def assigned_distance_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Firearm incidents: mean distance to the assigned station and count, by year."""
     return assigned_distance(inputs.incidents(spark, base), inputs.stations(spark, base), "year")
 
 
 def assigned_distance_by_division(spark: SparkSession, base: str) -> DataFrame:
+    """Firearm incidents: mean distance to the assigned station and count, by division."""
     return assigned_distance(inputs.incidents(spark, base), inputs.stations(spark, base), "division")
 
 
@@ -156,10 +158,12 @@ def nearest_distance(incidents: DataFrame, stations: DataFrame, by: str = "year"
 
 
 def nearest_distance_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Firearm incidents: mean distance to the nearest station and count, by year."""
     return nearest_distance(inputs.incidents(spark, base), inputs.stations(spark, base), "year")
 
 
 def nearest_distance_by_division(spark: SparkSession, base: str) -> DataFrame:
+    """Firearm incidents: mean distance to the nearest station and count, by division."""
     return nearest_distance(inputs.incidents(spark, base), inputs.stations(spark, base), "division")
 
 
@@ -208,6 +212,7 @@ def station_distances(incidents: DataFrame, stations: DataFrame,
 
 
 def incident_station_distances(spark: SparkSession, base: str) -> DataFrame:
+    """Distance from every located firearm row to every station row."""
     return station_distances(inputs.incidents(spark, base), inputs.stations(spark, base))
 
 
@@ -241,6 +246,7 @@ def nearest_vs_assigned(incidents: DataFrame, stations: DataFrame, **search) ->
 
 
 def nearest_vs_assigned_station(spark: SparkSession, base: str) -> DataFrame:
+    """Per firearm place: distance to the assigned and to the nearest station."""
     return nearest_vs_assigned(inputs.incidents(spark, base), inputs.stations(spark, base))
 
 
@@ -281,6 +287,7 @@ def mismatch_shares(incidents: DataFrame, stations: DataFrame, **search) -> Data
 
 
 def station_mismatch_share_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Per area, the share of located rows whose nearest station is another area's."""
     return mismatch_shares(inputs.incidents(spark, base), inputs.stations(spark, base))
 
 
@@ -317,6 +324,7 @@ def catchments(incidents: DataFrame, stations: DataFrame, **search) -> DataFrame
 
 
 def station_catchment_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per station, located rows it is nearest to and their mean distance."""
     return catchments(inputs.incidents(spark, base), inputs.stations(spark, base))
 
 
@@ -342,6 +350,7 @@ def near_station_counts(incidents: DataFrame, stations: DataFrame, radius_km: fl
 
 
 def incidents_near_stations(spark: SparkSession, base: str) -> DataFrame:
+    """Per station, located rows within one kilometre of it."""
     return near_station_counts(inputs.incidents(spark, base), inputs.stations(spark, base), 1.0)
 
 
@@ -371,6 +380,7 @@ def distance_quantiles(incidents: DataFrame, stations: DataFrame, accuracy: int
 
 
 def approx_distance_quantiles_by_division(spark: SparkSession, base: str) -> DataFrame:
+    """Per division, approximate median and 90th percentile nearest distance."""
     return distance_quantiles(inputs.incidents(spark, base), inputs.stations(spark, base))
 
 
@@ -404,6 +414,7 @@ def coverage_gaps(incidents: DataFrame, stations: DataFrame, max_km: float = 3.0
 
 
 def station_coverage_gaps(spark: SparkSession, base: str, max_km: float = 3.0) -> DataFrame:
+    """Incident cells whose centre lies more than 3 km from every station."""
     return coverage_gaps(inputs.incidents(spark, base), inputs.stations(spark, base), max_km)
 
 
@@ -453,6 +464,7 @@ def distance_bands(incidents: DataFrame, stations: DataFrame, **search) -> DataF
 
 
 def nearest_station_distance_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Located rows per year and band of distance to the nearest station."""
     return distance_bands(inputs.incidents(spark, base), inputs.stations(spark, base))
 
 
@@ -495,6 +507,7 @@ def distance_trend(incidents: DataFrame, stations: DataFrame, **search) -> DataF
 
 
 def nearest_distance_trend_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Per area and year, mean nearest-station distance and its yearly change."""
     return distance_trend(inputs.incidents(spark, base), inputs.stations(spark, base))
 
 
