@@ -37,41 +37,58 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 class WordHasher:
-    """Word hashes of byte buffers; keeps its tables of powers between calls."""
+    """Word hashes of byte buffers; keeps its tables of powers between calls.
 
-    def __init__(self) -> None:
+    ``separators`` are the byte values between words, ASCII white space if not
+    given. With ``beginnings``, a longer word also gives the hash of its first
+    so many bytes, as if that were a word; these follow the whole words.
+    """
+
+    def __init__(self, separators: np.ndarray = _SPACE, beginnings: tuple[int, ...] = ()) -> None:
+        self._separators, self._beginnings = separators, beginnings
         self._grow(_PIECE)
 
     def _grow(self, n: int) -> None:
         self._up, self._down = _powers(_BASE, n), _powers(_BASE_INVERSE, n)
 
-    def _piece(self, raw: np.ndarray) -> np.ndarray:
+    def _piece(self, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(raw) > len(self._up):
             self._grow(len(raw))
         inside = np.zeros(len(raw) + 2, dtype=np.int8)
-        inside[1:-1] = ~_SPACE[raw]
+        inside[1:-1] = ~self._separators[raw]
         edges = np.diff(inside)
         start, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
         sums = np.zeros(len(raw) + 1, dtype=np.uint64)
         np.cumsum(_LOWER[raw] * self._up[: len(raw)], out=sums[1:])
-        return mix((sums[end] - sums[start]) * self._down[start])
-
-    def words(self, raw: np.ndarray) -> np.ndarray:
-        """Hashes of the words of one text (its UTF-8 bytes), in order."""
-        if len(raw) <= _PIECE:
-            return self._piece(raw) if len(raw) else np.empty(0, dtype=np.uint64)
-        found, at = [], 0
+        spans = [(start, end)]
+        for length in self._beginnings:
+            longer = start[end - start > length]
+            spans.append((longer, longer + length))
+        start, end = (np.concatenate(x) if len(x) > 1 else x[0] for x in zip(*spans))
+        return mix((sums[end] - sums[start]) * self._down[start]), start
+
+    def words_at(self, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the words of one text (its UTF-8 bytes), and where they start."""
+        if 0 < len(raw) <= _PIECE:
+            return self._piece(raw)
+        found, at = [(np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64))], 0
         while at < len(raw):
             to = min(at + _PIECE, len(raw))
             while to < len(raw):  # never cut inside a word
-                gap = np.flatnonzero(_SPACE[raw[to : to + _PIECE]])
+                gap = np.flatnonzero(self._separators[raw[to : to + _PIECE]])
                 if len(gap):
                     to += int(gap[0])
                     break
                 to = min(to + _PIECE, len(raw))
-            found.append(self._piece(raw[at:to]))
+            hashes, starts = self._piece(raw[at:to])
+            found.append((hashes, starts + at))
             at = to
-        return np.concatenate(found)
+        hashes, starts = zip(*found)
+        return np.concatenate(hashes), np.concatenate(starts)
+
+    def words(self, raw: np.ndarray) -> np.ndarray:
+        """Hashes of the words of one text (its UTF-8 bytes), in order."""
+        return self.words_at(raw)[0]
 
 
 def text_buffers(texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
