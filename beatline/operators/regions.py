@@ -30,7 +30,7 @@ def unpack_cell(cell_id: F.Column) -> tuple[F.Column, F.Column]:
     return y, x
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every vertex; ``edges`` hold ``(src, dst)``.
 
     Edges are used in both directions. ``component`` is the smallest id that
@@ -40,7 +40,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = edges.select("src", "dst").unionAll(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint(eager=True)
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         through_edges = both.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy(
             F.col("src").alias("id")
         ).agg(F.min("label").alias("_nb"))
