@@ -28,7 +28,7 @@ from beatline.sources.tables import read_table
 
 FURNITURE, MAIN, FRAME = range(3)
 # Text goes only where furniture is this likely.
-DROP_FROM = 0.7
+DROP_FROM = 0.5
 
 _SILENT = "script|style|noscript|template|textarea|select|button|svg|math|iframe|object|title|head"
 _TOKEN = re.compile(

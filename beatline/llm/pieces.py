@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding of whole corpora with shared prefixes.
 
-Texts are cut into marked words (a run of word-start marks and what follows).
+Texts are cut into marked words: spans between places where no piece of the
+vocabulary could join the characters on both sides, with word starts marked.
 The distinct words of a batch are sorted, which orders them like a depth-first
 walk over their trie. The walk keeps one forward state per position, the piece
 that the best encoding of that prefix ends with; a word reuses the states of
@@ -10,13 +11,13 @@ For a model that merges pieces by rank, the best encoding of a prefix extends
 the best encoding of a shorter prefix by one piece, and a piece may follow
 another exactly when the two, joined, encode back to themselves. So the forward
 state is exact, and ids equal those of the SentencePiece library. Characters
-outside the vocabulary become byte pieces; decoding restores the text exactly.
+outside the vocabulary become byte pieces, and decoding restores the text; only
+the mark itself (U+2581) reads back as a space, as in the library.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from beatline.llm.shingles import WordHasher, text_buffers
 from beatline.sources.tables import read_table
 
 MARK = "▁"
@@ -39,6 +41,22 @@ def _as_int32(i: int) -> bytes:
     return i.to_bytes(4, "little")
 
 
+class Strings:
+    """Byte strings in one array, for picking many at once."""
+
+    def __init__(self, strings: list[bytes]) -> None:
+        self._sizes = np.fromiter(map(len, strings), dtype=np.int64, count=len(strings))
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._flat = np.frombuffer(b"".join(strings), dtype=np.uint8)
+
+    def pick(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chosen strings joined, and their sizes."""
+        sizes = self._sizes[which]
+        before = np.cumsum(sizes) - sizes
+        at = np.arange(int(sizes.sum()), dtype=np.int64) + np.repeat(self._starts[which] - before, sizes)
+        return self._flat[at], sizes
+
+
 class PieceModel:
     """A SentencePiece vocabulary with merge ranks, byte pieces and a marked start."""
 
@@ -62,13 +80,16 @@ class PieceModel:
                 self.rank[piece] = -vocab.get_score(i)
                 self._codes[piece] = _as_int32(i)
         self.longest = max(map(len, self.rank))
-        if any(re.search(f"[^{MARK}]{MARK}", p) for p in self.rank):
-            raise ValueError("the vocabulary has pieces that span two words")
-        joined = {c for p in self.rank if len(p) > 1 for c in p}
-        self._lone_newline = "\n" not in joined
+        self._joined = np.zeros(1 << 16, dtype=bool)
+        for piece in self.rank:
+            raw = np.frombuffer(piece.replace(MARK, " ").encode(), dtype=np.uint8).astype(np.uint16)
+            self._joined[raw[:-1] << 8 | raw[1:]] = True
+        self._joined |= (np.arange(1 << 16) & 0xC0) == 0x80  # never cut inside a character
+        self._pieces = Strings(self.bytes_of)
+        self._hasher = WordHasher(fold=False)
         self._follows: dict[tuple[str, str], bool] = {}
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._recent: dict[int, bytes] = {}
+        self._older: dict[int, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
         """Join neighbours by rank, leftmost first, until no pair is a piece."""
@@ -120,30 +141,49 @@ class PieceModel:
             before = word
             yield word, ids[-1]
 
-    def words(self, text: str) -> list[str]:
-        """Marked words of a text; joined they are the marked text."""
-        if not text:
-            return []
-        if self._lone_newline:
-            return re.findall(f"\n|{MARK}+[^{MARK}\n]*|[^{MARK}\n]+", MARK + text.replace(" ", MARK))
-        return re.findall(f"{MARK}+[^{MARK}]*|[^{MARK}]+", MARK + text.replace(" ", MARK))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text. Words met lately are remembered, up to a bound."""
-        split = [self.words(t) for t in texts]
-        met = set().union(*split)
+    def _word_ids(self, hashes: list[int], word) -> list[bytes]:
+        """Ids of distinct words; those met lately are remembered, up to a bound."""
         if len(self._recent) > _KEPT_WORDS:
             self._recent, self._older = {}, self._recent
         known, older = self._recent, self._older
-        met.difference_update(known)
-        known.update((w, older[w]) for w in met if w in older)
-        known.update(self.encode_sorted(sorted(w for w in met if w not in older)))
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<i4") for words in split]
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of a list of ids; broken byte runs decode to U+FFFD."""
-        raw = b"".join(map(self.bytes_of.__getitem__, ids))
-        return raw.removeprefix(b" ").decode(errors="replace")
+        new = {}
+        for i, h in enumerate(hashes):
+            if h not in known:
+                if h in older:
+                    known[h] = older[h]
+                else:
+                    new[word(i)] = h
+        for text, ids in self.encode_sorted(sorted(new)):
+            known[new[text]] = ids
+        return [known[h] for h in hashes]
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts (UTF-8) in one array, and the number of each text's ids."""
+        mark = MARK.encode()
+        texts = [t.replace(mark, b" ") if mark in t else t for t in texts]
+        joined = b"".join(part for t in texts for part in (b" " if t else b"", t))
+        if not joined:
+            return np.empty(0, dtype="<i4"), np.zeros(len(texts), dtype=np.int64)
+        raw = np.frombuffer(joined, dtype=np.uint8)
+        text_starts = np.cumsum([0, *(len(t) + 1 if t else 0 for t in texts)])
+        cut = np.ones(len(raw) + 1, dtype=bool)
+        cut[1:-1] = ~self._joined[raw[:-1].astype(np.uint16) << 8 | raw[1:]]
+        cut[text_starts] = True
+        edges = np.flatnonzero(cut)
+        starts, ends = edges[:-1], edges[1:]
+        hashes, first, which = np.unique(
+            self._hasher.spans(raw, starts, ends), return_index=True, return_inverse=True
+        )
+        places = list(zip(starts[first].tolist(), ends[first].tolist()))
+        ids = self._word_ids(hashes.tolist(), lambda i: joined[slice(*places[i])].decode().replace(" ", MARK))
+        flat, sizes = Strings(ids).pick(which)
+        before = np.concatenate([[0], np.cumsum(sizes // 4)])
+        return flat.view("<i4"), np.diff(before[np.searchsorted(starts, text_starts)])
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of an array of ids; broken byte runs decode to U+FFFD."""
+        raw, _ = self._pieces.pick(ids)
+        return raw.tobytes().removeprefix(b" ").decode(errors="replace")
 
 
 @lru_cache(maxsize=2)
@@ -157,15 +197,15 @@ def read_model(path: str | None = None) -> bytes:
         return f.read()
 
 
-def _slices(texts: pa.Array, characters: int = 4_000_000) -> Iterator[list[str]]:
+def _slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[bytes]]:
     """Texts in runs of bounded total length (one longer text is a run)."""
-    run, size = [], 0
-    for t in texts:
-        run.append(t.as_py() or "")
-        size += len(run[-1])
-        if size >= characters:
+    run, total = [], 0
+    for raw in text_buffers(texts):
+        run.append(raw.tobytes())
+        total += len(raw)
+        if total >= size:
             yield run
-            run, size = [], 0
+            run, total = [], 0
     if run:
         yield run
 
@@ -175,10 +215,12 @@ def encode_pieces(model: bytes, text: str = "text"):
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [x for run in _slices(texts) for x in _model(model).encode(run)]
-        ends = np.cumsum([0, *map(len, ids)])
-        flat = np.concatenate(ids) if ids else np.empty(0, dtype="<i4")
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+        ids, counts = [np.empty(0, dtype="<i4")], [np.zeros(1, dtype=np.int64)]
+        for run in _slices(texts):
+            for parts, found in zip((ids, counts), _model(model).encode(run)):
+                parts.append(found)
+        ends = np.cumsum(np.concatenate(counts))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
 
     return encode(text)
 
@@ -188,7 +230,7 @@ def decode_pieces(model: bytes, ids: str = "token_ids"):
 
     @F.arrow_udf(T.StringType())
     def decode(lists: pa.Array) -> pa.Array:
-        texts = (x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else None for x in lists)
+        texts = (x.values.to_numpy(zero_copy_only=False) if x.is_valid else None for x in lists)
         return pa.array((None if x is None else _model(model).decode(x) for x in texts), pa.string())
 
     return decode(ids)

@@ -41,31 +41,39 @@ class WordHasher:
 
     ``separators`` are the byte values between words, ASCII white space if not
     given. With ``beginnings``, a longer word also gives the hash of its first
-    so many bytes, as if that were a word; these follow the whole words.
+    so many bytes, as if that were a word; these follow the whole words. Without
+    ``fold``, A-Z differ from a-z.
     """
 
-    def __init__(self, separators: np.ndarray = _SPACE, beginnings: tuple[int, ...] = ()) -> None:
+    def __init__(
+        self, separators: np.ndarray = _SPACE, beginnings: tuple[int, ...] = (), fold: bool = True
+    ) -> None:
         self._separators, self._beginnings = separators, beginnings
+        self._codes = _LOWER if fold else np.arange(256, dtype=np.uint8)
         self._grow(_PIECE)
 
     def _grow(self, n: int) -> None:
         self._up, self._down = _powers(_BASE, n), _powers(_BASE_INVERSE, n)
 
-    def _piece(self, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def spans(self, raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the given spans; equal bytes have equal hashes."""
         if len(raw) > len(self._up):
             self._grow(len(raw))
+        sums = np.zeros(len(raw) + 1, dtype=np.uint64)
+        np.cumsum((self._codes[raw] + np.uint64(1)) * self._up[: len(raw)], out=sums[1:])
+        return mix((sums[end] - sums[start]) * self._down[start])
+
+    def _piece(self, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inside = np.zeros(len(raw) + 2, dtype=np.int8)
         inside[1:-1] = ~self._separators[raw]
         edges = np.diff(inside)
         start, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-        sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-        np.cumsum(_LOWER[raw] * self._up[: len(raw)], out=sums[1:])
         spans = [(start, end)]
         for length in self._beginnings:
             longer = start[end - start > length]
             spans.append((longer, longer + length))
         start, end = (np.concatenate(x) if len(x) > 1 else x[0] for x in zip(*spans))
-        return mix((sums[end] - sums[start]) * self._down[start]), start
+        return self.spans(raw, start, end), start
 
     def words_at(self, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the words of one text (its UTF-8 bytes), and where they start."""
