@@ -136,9 +136,8 @@ def evidence(nodes: list[Node]) -> list[list[str]]:
             says += [f"<{node.tag}>", f"length {0 if n < 40 else 1 if n < 200 else 2}"]
         if node.tag in _SECTIONS and n:
             says.append(f"links {0 if a < n / 5 else 1 if a < n / 2 else 2}")
-        if node.attributes:
-            names = " ".join(_NAMES.findall(node.attributes))
-            says += {w.lower() for w in _WORD.findall(names)}
+        names = {w.lower() for w in _WORD.findall(" ".join(_NAMES.findall(node.attributes)))} if node.attributes else ()
+        says += names or (["unnamed"] if node.tag in _SECTIONS else [])
         found.append(says)
     return found
 

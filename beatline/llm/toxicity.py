@@ -50,7 +50,7 @@ def _sentence_scores(evidence: np.ndarray) -> np.ndarray:
 
 
 def fit_weights(documents: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, telling: int = 4000,
-                steps: int = 150) -> np.ndarray:
+                steps: int = 150, penalty: float = 1e-4) -> np.ndarray:
     """Weights of word bins from (bins, sentences) of documents and their labels.
 
     Only the ``telling`` bins that toxic documents favour most are fitted; the
@@ -92,7 +92,7 @@ def fit_weights(documents: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarra
         clean = np.exp(np.bincount(document, np.log1p(-p), minlength=len(documents)))
         share = np.where(toxic == 1, -clean / np.maximum(1 - clean, 1e-6), 1.0)  # d loss / d sum(-log(1 - p))
         slope = np.bincount(word, (share[document] * p)[sentence], minlength=len(w)) / len(documents)
-        slope += 1e-4 * np.sign(w) + 1e-5 * w
+        slope += penalty * np.sign(w) + penalty * w / 10
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         w -= 0.2 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     w[np.abs(w) < 0.5] = 0
