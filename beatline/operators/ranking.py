@@ -39,8 +39,8 @@ def sort_small_result(df: DataFrame, *order_by) -> DataFrame:
     """Order a final result whose size is bounded by its grouping keys.
 
     For results of a few hundred rows (per year, per month, per division) a
-    global ``orderBy`` costs a sampling job and a range shuffle; coalescing to
-    one partition and sorting in place gives the same order without either.
+    global ``orderBy`` costs a sampling job and a range shuffle; moving the few
+    rows to one partition and sorting there gives the same order without them.
     Use it only where the row count cannot grow with the input.
     """
-    return df.coalesce(1).sortWithinPartitions(*order_by)
+    return df.repartition(1).sortWithinPartitions(*order_by)

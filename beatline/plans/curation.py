@@ -275,15 +275,13 @@ def check_rows(raw: DataFrame) -> DataFrame:
 def validate_incidents(
     spark: SparkSession, base: str, clean_output: str | None = None, quarantine_output: str | None = None
 ) -> DataFrame:
-    """Write passing rows to the clean table and failing rows, with the first
-    rule they break, to the quarantine table; return the quarantine table."""
-    # One checked frame feeds both tables; keep it for the second write.
-    checked = check_rows(read_incident_extracts(spark, base, source_column="source")).persist()
-    passing = clean_incidents(checked.where(F.col("reason").isNull()).select(*INCIDENT_NAMES))
+    """Write passing rows, unchanged, to the clean table and failing rows, with the
+    first rule they break, to the quarantine table; return the quarantine table."""
+    checked = check_rows(read_incident_extracts(spark, base, source_column="source"))
+    passing = checked.where(F.col("reason").isNull()).select(*INCIDENT_NAMES)
     failing = checked.where(F.col("reason").isNotNull()).select("dr_no", "source", "reason")
     write_table(passing, _out(spark, clean_output, "incidents_validated", base))
     path = write_table(failing, _out(spark, quarantine_output, "incidents_quarantine", base))
-    checked.unpersist()
     return read_written(spark, path)
 
 

@@ -142,9 +142,8 @@ FROM c a JOIN c b ON a.rid = b.rid AND a.v < b.v GROUP BY 1, 2
 
 
 def mocode_pairs(incidents: DataFrame) -> DataFrame:
-    per_text = incidents.groupBy("crm_cd", "mocodes").agg(_n().alias("_c"))
-    exploded = per_text.select("crm_cd", F.explode(distinct_tokens("mocodes")).alias("mocode"), "_c")
-    return exploded.groupBy("crm_cd", "mocode").agg(F.sum("_c").alias("incident_count"))
+    exploded = incidents.select("crm_cd", F.explode(distinct_tokens("mocodes")).alias("mocode"))
+    return exploded.groupBy("crm_cd", "mocode").agg(_n().alias("incident_count"))
 
 
 def mocode_counts_by_crime(spark: SparkSession, base: str) -> DataFrame:
@@ -230,15 +229,12 @@ FROM {INCIDENTS_ALL} WHERE {duck_located()} GROUP BY 1, 2
 def frequent_mocodes(incidents: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Method codes on at least ``min_share`` of all rows, with their share.
 
-    Token counts are exact: rows are first reduced to distinct ``mocodes``
-    texts, tokens counted with a partial aggregate, and divided by the row
-    total, which arrives as a one-row broadcast.
+    Token counts are exact: a partial aggregate leaves one row per code and
+    task, and the row total arrives as a one-row broadcast.
     """
-    per_text = incidents.groupBy("mocodes").agg(_n().alias("_c"))
-    per_token = per_text.select(F.explode(distinct_tokens("mocodes")).alias("mocode"), "_c").groupBy("mocode").agg(
-        F.sum("_c").alias("_c")
-    )
-    total = per_text.agg(F.sum("_c").alias("_total"))
+    tokens = incidents.select(F.explode(distinct_tokens("mocodes")).alias("mocode"))
+    per_token = tokens.groupBy("mocode").agg(_n().alias("_c"))
+    total = incidents.agg(_n().alias("_total"))
     shares = per_token.crossJoin(F.broadcast(total)).select("mocode", (F.col("_c") / F.col("_total")).alias("share"))
     return shares.where(F.col("share") >= min_share)
 

@@ -83,7 +83,7 @@ def _summarise(pairs: DataFrame, key, weight: str | None = None) -> DataFrame:
 
 def assigned_distance(incidents: DataFrame, stations: DataFrame, by: str = "year", method: str = "haversine") -> DataFrame:
     rows = firearm_rows(incidents)
-    keyed = rows.groupBy(F.year("date_occ").alias("year"), "area", "lat", "lon").agg(F.count(F.lit(1)).alias("_n"))
+    keyed = rows.select(F.year("date_occ").alias("year"), "area", "lat", "lon", F.lit(1).alias("_n"))
     pairs = assigned_pairs(keyed, stations, method)
     out = _summarise(pairs, by, weight="_n")
     if by == "year":

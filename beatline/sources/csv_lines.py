@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 # CSV dialect of the incident sources: comma-separated, '"' quotes, '""' is a quote.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
+# Up to so many files, their header lines are broadcast.
+_BROADCAST_FILES = 10_000
+
 
 def read_text_lines(spark: SparkSession, paths) -> DataFrame:
     """Read text files as ``(file_name, line_no, line)``.
@@ -42,13 +45,15 @@ def drop_header_lines(
     filter that Parquet statistics answer without reading the other lines;
     with ``None`` (positions that do not start at a known number, as from
     ``read_text_lines``) it is the line with the smallest position. Headers
-    are one row per file; adaptive execution broadcasts them when their
-    measured size allows, as it does for a few files.
+    are one row per file; they are counted, and broadcast unless there are very
+    many, so that lines stay where they are read.
     """
     if first_line_no is None:
         headers = lines.groupBy(file_col).agg(F.min_by(line_col, pos_col).alias("_header"))
     else:
         headers = lines.where(F.col(pos_col) == first_line_no).select(file_col, F.col(line_col).alias("_header"))
+    if headers.limit(_BROADCAST_FILES + 1).count() <= _BROADCAST_FILES:
+        headers = F.broadcast(headers)
     return (
         lines.join(headers, file_col, "left")
         .where((F.col(line_col) != "") & ~F.col(line_col).eqNullSafe(F.col("_header")))

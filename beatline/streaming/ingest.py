@@ -14,11 +14,14 @@ EXTRACT_PATTERN = "incidents_20*s.parquet"
 def incident_stream(
     spark: SparkSession, folder: str, pattern: str = EXTRACT_PATTERN, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Incident extract files arriving in ``folder``, as a stream of raw rows."""
-    reader = spark.readStream.schema(RAW_INCIDENT_SCHEMA).option("pathGlobFilter", pattern)
+    """Incident extracts arriving in ``folder``, as a stream of raw rows.
+
+    ``pattern`` names the extracts; each is a file or a folder of part files.
+    """
+    reader = spark.readStream.schema(RAW_INCIDENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def ingest_incidents(
