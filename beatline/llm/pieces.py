@@ -249,7 +249,9 @@ def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """
     model = read_model()
     encoded = encode_documents(read_table(spark, base, "documents").select("doc_id", "text"), model)
-    decoded = encoded.withColumn("_decoded", decode_pieces(model))
+    # The coalesce keeps Spark from fusing both functions, which would encode twice.
+    ids = F.coalesce("token_ids", F.array().cast("array<int>"))
+    decoded = encoded.withColumn("_decoded", decode_pieces(model, ids))
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
