@@ -254,6 +254,39 @@ FROM one GROUP BY 1, 2
 """
 
 
+def clearance_rates(records: DataFrame, stations: DataFrame) -> DataFrame:
+    """Share of arrests per station division and occurrence year.
+
+    A record counts for every station row whose precinct equals its area. Counts
+    are reduced to (area, year) before the stations join.
+    """
+    arrest = F.coalesce(F.col("status").isin(*ARREST_STATUSES), F.lit(False)).cast("long")
+    by_area = records.groupBy("area", F.year("date_occ").alias("year")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(arrest).alias("_a")
+    )
+    return (
+        by_area.join(stations, by_area["area"] == stations["prec"])
+        .groupBy("division", "year")
+        .agg(F.sum("_n").alias("record_count"), F.sum("_a").alias("arrest_count"))
+        .withColumn("clearance_rate", F.col("arrest_count") / F.col("record_count"))
+    )
+
+
+def clearance_rate_by_division_year(spark: SparkSession, base: str) -> DataFrame:
+    """How often current records end in an arrest, per division and year."""
+    single, _ = merged_records(spark, base)
+    return clearance_rates(single, inputs.stations(spark, base))
+
+
+CLEARANCE_RATE_BY_DIVISION_YEAR_SQL = f"""
+WITH {_CURRENT}
+SELECT division, CAST(year({duck_date('date_occ')}) AS INT) AS year, count(*) AS record_count,
+       CAST(sum(CASE WHEN status IN ('AA', 'JA') THEN 1 ELSE 0 END) AS BIGINT) AS arrest_count,
+       sum(CASE WHEN status IN ('AA', 'JA') THEN 1 ELSE 0 END) / count(*) AS clearance_rate
+FROM one JOIN police_stations s ON s.prec = one.area GROUP BY 1, 2
+"""
+
+
 # --- validation ---------------------------------------------------------------------------------
 
 

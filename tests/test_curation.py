@@ -15,6 +15,7 @@ CASES = [
     (curation.duplicate_record_report, curation.DUPLICATE_RECORD_REPORT_SQL),
     (curation.merge_incident_extracts, curation.MERGE_INCIDENT_EXTRACTS_SQL),
     (curation.arrest_rate_by_area_crime, curation.ARREST_RATE_BY_AREA_CRIME_SQL),
+    (curation.clearance_rate_by_division_year, curation.CLEARANCE_RATE_BY_DIVISION_YEAR_SQL),
     (curation.validate_incidents, curation.VALIDATE_INCIDENTS_SQL),
     (curation.write_partitioned_incidents, curation.WRITE_PARTITIONED_INCIDENTS_SQL),
 ]
@@ -62,3 +63,12 @@ def test_validation_counts_add_up(spark):
     from beatline.sources.tables import read_incident_extracts
 
     assert failing.count() + passing.count() == read_incident_extracts(spark, base).count()
+
+
+def test_validated_rows_are_unchanged(spark):
+    base, out = table_dir("odd"), tempfile.mkdtemp(prefix="valid-")
+    failing = curation.validate_incidents(spark, base, os.path.join(out, "t"), os.path.join(out, "q")).count()
+    clean = spark.read.parquet(os.path.join(out, "t"))
+    raw = curation.read_incident_extracts(spark, base)
+    assert clean.count() + failing == raw.count()
+    assert clean.exceptAll(raw).count() == 0

@@ -117,3 +117,12 @@ def test_merge_intervals_bridges_and_keeps_gaps():
 
     s, e, c = merge_intervals([0, 7200, 3600, 20000, 20000], [0, 7200, 3600, 20000, 20000], [1, 1, 1, 1, 2], 3600)
     assert list(s) == [0, 20000] and list(e) == [7200, 20000] and list(c) == [3, 3]
+
+
+def test_extracts_stored_as_folders_are_read(spark):
+    base, folder = table_dir("sf0.001"), tempfile.mkdtemp(prefix="folders-")
+    names = ("incidents_2010s", "incidents_2020s")
+    for name in names:
+        spark.read.parquet(f"{base}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    rows = sum(spark.read.parquet(f"{base}/{name}.parquet").count() for name in names)
+    assert rows and jobs.incremental_incident_ingest(spark, folder).count() == rows
