@@ -33,8 +33,8 @@ from beatline.sources.tables import read_table
 
 MARK = "▁"
 # Bounds of what a task remembers: encoded words, and pairs of pieces.
-_KEPT_WORDS = 200_000
-_KEPT_PAIRS = 500_000
+_KEPT_WORDS = 150_000
+_KEPT_PAIRS = 400_000
 
 
 def _as_int32(i: int) -> bytes:
@@ -210,30 +210,41 @@ def _slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[bytes]]:
         yield run
 
 
-def encode_pieces(model: bytes, text: str = "text"):
-    """Column of token ids for a text column; null and empty texts have none."""
+def _encoded(texts: pa.Array, model: bytes) -> pa.Array:
+    ids, counts = [np.empty(0, dtype="<i4")], [np.zeros(1, dtype=np.int64)]
+    for run in _slices(texts):
+        for parts, found in zip((ids, counts), _model(model).encode(run)):
+            parts.append(found)
+    ends = np.cumsum(np.concatenate(counts))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
+
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, counts = [np.empty(0, dtype="<i4")], [np.zeros(1, dtype=np.int64)]
-        for run in _slices(texts):
-            for parts, found in zip((ids, counts), _model(model).encode(run)):
-                parts.append(found)
-        ends = np.cumsum(np.concatenate(counts))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
+def _decoded(lists: pa.Array, model: bytes) -> pa.Array:
+    ids = (x.values.to_numpy(zero_copy_only=False) if x.is_valid else None for x in lists)
+    return pa.array((None if x is None else _model(model).decode(x) for x in ids), pa.string())
 
-    return encode(text)
+
+def encode_pieces(model: bytes, text: str = "text"):
+    """Column of token ids for a text column; null and empty texts have none."""
+    return F.arrow_udf(lambda texts: _encoded(texts, model), T.ArrayType(T.IntegerType()))(text)
 
 
 def decode_pieces(model: bytes, ids: str = "token_ids"):
     """Column of texts for a column of token ids; null ids give null."""
+    return F.arrow_udf(lambda lists: _decoded(lists, model), T.StringType())(ids)
+
+
+_BOTH_TYPE = T.StructType().add("token_ids", T.ArrayType(T.IntegerType())).add("decoded", T.StringType())
+
+
+def encode_and_decode(model: bytes, text: str = "text"):
+    """Column of (token_ids, decoded): the ids and the text that they give back."""
 
-    @F.arrow_udf(T.StringType())
-    def decode(lists: pa.Array) -> pa.Array:
-        texts = (x.values.to_numpy(zero_copy_only=False) if x.is_valid else None for x in lists)
-        return pa.array((None if x is None else _model(model).decode(x) for x in texts), pa.string())
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, model)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, model)], _BOTH_TYPE.names)
 
-    return decode(ids)
+    return F.arrow_udf(both, _BOTH_TYPE)(text)
 
 
 def encode_documents(documents: DataFrame, model: bytes | None = None) -> DataFrame:
@@ -247,11 +258,9 @@ def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     ``round_trip`` says that the decoded text equals the original (null reads
     as empty).
     """
-    model = read_model()
-    encoded = encode_documents(read_table(spark, base, "documents").select("doc_id", "text"), model)
-    # The coalesce keeps Spark from fusing both functions, which would encode twice.
-    ids = F.coalesce("token_ids", F.array().cast("array<int>"))
-    decoded = encoded.withColumn("_decoded", decode_pieces(model, ids))
+    documents = read_table(spark, base, "documents").select("doc_id", "text")
+    both = documents.withColumn("_both", encode_and_decode(read_model()))
+    decoded = both.select("doc_id", "text", "_both.token_ids", F.col("_both.decoded").alias("_decoded"))
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
