@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,7 @@ from beatline.sources.tables import (
     read_incident_extracts,
     rename_stations,
 )
-from beatline.sources.writers import read_written, write_partitions, write_table
+from beatline.sources.writers import read_or_empty, read_written, write_partitions, write_table
 
 # Case statuses that mean an arrest (adult, juvenile).
 ARREST_STATUSES = ("AA", "JA")
@@ -166,58 +166,86 @@ FROM v GROUP BY dr_no HAVING sum(c) >= 2
 # --- merging the two extracts --------------------------------------------------------------------
 
 
-def current_versions(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """Distinct rows of each record from the extract that wins for it.
+def extract_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Raw rows of both extracts; ``_age`` is 2 in the newer one, 1 in the older."""
+    rows = read_incident_extracts(spark, base, source_column="_source")
+    return rows.withColumn("_age", F.when(F.col("_source") == INCIDENT_EXTRACTS[1], 2).otherwise(1)).drop("_source")
 
-    The newer extract wins for every dr_no it holds; the older one supplies
-    the rest (an anti-join on dr_no). Exact repeats collapse.
-    """
-    keys = newer.select("dr_no").distinct()
-    from_older = older.join(keys, "dr_no", "left_anti").select(*INCIDENT_NAMES)
-    return newer.select(*INCIDENT_NAMES).unionAll(from_older).distinct()
+
+def versioned(rows: DataFrame, keep: list[str] = INCIDENT_NAMES) -> DataFrame:
+    """(dr_no, _age, _version, _row): 128 hash bits of the raw row, and the kept
+    columns with dates parsed. NULLs count in the hash, so they can't shift."""
+    parts = [F.col(c) for c in INCIDENT_NAMES] + [F.col(c).isNull() for c in INCIDENT_NAMES]
+    version = F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+    return clean_incidents(rows.withColumn("_version", version)).select(
+        "dr_no", "_age", "_version", F.struct(*keep).alias("_row")
+    )
 
 
-def mark_versions(current: DataFrame) -> DataFrame:
-    """Each distinct row with its record's number of versions.
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """One row per record from the newest source that holds it, in one shuffle.
 
-    ``current`` holds distinct rows, so a record's rows in the window are its
-    versions, few however many copies the extracts held.
+    ``state`` is 0 if that source holds one version of the record, however often,
+    and else the source's ``_age``: the versions conflict.
     """
-    return current.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("dr_no")))
+    last = F.max(F.struct("_age", "_version", "_row")).alias("_last")
+    first = F.min(F.struct((-F.col("_age")).alias("_age"), "_version")).alias("_first")
+    state = F.when(F.col("_last._version") == F.col("_first._version"), 0).otherwise(F.col("_last._age"))
+    return rows.groupBy("dr_no").agg(last, first).select("_last._row.*", state.alias("state"))
 
 
-def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    single = marked.where(F.col("_versions") == 1).drop("_versions")
-    multiple = marked.where(F.col("_versions") > 1).drop("_versions")
-    return single, multiple
+def merged_records(spark: SparkSession, base: str, columns: list[str] = INCIDENT_NAMES) -> DataFrame:
+    """Chosen columns of the current records without conflict, dates parsed."""
+    return newest_versions(versioned(extract_rows(spark, base), columns)).where("state = 0").drop("state")
 
 
-def split_conflicts(current: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records with one version, rows of records with several versions)."""
-    return split_marked(mark_versions(current))
+_SNAPSHOT_SCHEMA = T.StructType([*CLEAN_INCIDENT_SCHEMA.fields, T.StructField("state", T.IntegerType())])
+_VERSIONS_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
 
 
-def merged_records(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """(current records without conflict, rows of conflicting records), dates parsed."""
-    older = read_incident_extracts(spark, base, names=INCIDENT_EXTRACTS[:1])
-    newer = read_incident_extracts(spark, base, names=INCIDENT_EXTRACTS[1:])
-    single, conflicts = split_conflicts(current_versions(older, newer))
-    return clean_incidents(single), clean_incidents(conflicts)
+def _snapshot(path: str, version: int) -> str:
+    return f"{path}/snapshot-{version % 2}"
+
+
+def read_curated(spark: SparkSession, path: str) -> DataFrame:
+    """The curated incident table at ``path`` as of its last merge (empty before any)."""
+    version = read_or_empty(spark, f"{path}/versions", _VERSIONS_SCHEMA).agg(F.max("version")).first()[0]
+    if version is None:
+        return spark.createDataFrame([], CLEAN_INCIDENT_SCHEMA)
+    return read_written(spark, _snapshot(path, version), _SNAPSHOT_SCHEMA).where("state = 0").drop("state")
 
 
 def merge_incident_extracts(
     spark: SparkSession, base: str, output: str | None = None, conflicts_output: str | None = None
 ) -> DataFrame:
-    """Write the curated table (one current row per record) and the conflicts."""
-    older = read_incident_extracts(spark, base, names=INCIDENT_EXTRACTS[:1])
-    newer = read_incident_extracts(spark, base, names=INCIDENT_EXTRACTS[1:])
-    # Both tables come from one marked frame; keep it for the second write.
-    marked = mark_versions(current_versions(older, newer)).persist()
-    single, conflicts = (clean_incidents(part) for part in split_marked(marked))
-    write_table(conflicts, _out(spark, conflicts_output, "incident_conflicts", base))
-    path = write_table(single, _out(spark, output, "incidents_curated", base))
-    marked.unpersist()
-    return read_written(spark, path, CLEAN_INCIDENT_SCHEMA)
+    """Upsert both extracts into the curated table, one row per record.
+
+    Records that the extracts hold replace curated ones, the newer extract first;
+    curated records that they lack stay. Records with conflicting versions leave
+    the table, and all their versions go to the conflict table of this merge.
+
+    The new snapshot is written beside the one it is made from, and counts from
+    the moment its version number is added: a run that breaks off changes nothing.
+    """
+    path = _out(spark, output, "incidents_curated", base)
+    version = read_or_empty(spark, f"{path}/versions", _VERSIONS_SCHEMA).agg(F.max("version")).first()[0]
+    curated = read_curated(spark, path).select(
+        "dr_no", F.lit(0).alias("_age"),
+        F.struct(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b")).alias("_version"),
+        F.struct(*INCIDENT_NAMES).alias("_row"),
+    )
+    rows = extract_rows(spark, base)
+    new = 0 if version is None else version + 1
+    merged = newest_versions(versioned(rows).unionByName(curated))
+    merged.write.mode("overwrite").partitionBy("state").parquet(_snapshot(path, new))
+    mixed = read_written(spark, _snapshot(path, new), _SNAPSHOT_SCHEMA).where("state > 0")
+    conflicts = rows.join(mixed.select("dr_no", F.col("state").alias("_age")), ["dr_no", "_age"], "left_semi")
+    write_table(
+        clean_incidents(conflicts.select(*INCIDENT_NAMES).distinct()),
+        _out(spark, conflicts_output, "incident_conflicts", base),
+    )
+    spark.range(new, new + 1).toDF("version").coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    return read_curated(spark, path)
 
 
 _CURRENT = f"""cur AS (SELECT DISTINCT * FROM (
@@ -242,8 +270,7 @@ def arrest_rates(records: DataFrame) -> DataFrame:
 
 def arrest_rate_by_area_crime(spark: SparkSession, base: str) -> DataFrame:
     """Per area and crime code, current records, arrests and the arrest share."""
-    single, _ = merged_records(spark, base)
-    return arrest_rates(single)
+    return arrest_rates(merged_records(spark, base, ["area", "crm_cd", "status"]))
 
 
 ARREST_RATE_BY_AREA_CRIME_SQL = f"""
@@ -274,8 +301,8 @@ def clearance_rates(records: DataFrame, stations: DataFrame) -> DataFrame:
 
 def clearance_rate_by_division_year(spark: SparkSession, base: str) -> DataFrame:
     """How often current records end in an arrest, per division and year."""
-    single, _ = merged_records(spark, base)
-    return clearance_rates(single, inputs.stations(spark, base))
+    records = merged_records(spark, base, ["area", "date_occ", "status"])
+    return clearance_rates(records, inputs.stations(spark, base))
 
 
 CLEARANCE_RATE_BY_DIVISION_YEAR_SQL = f"""

@@ -72,3 +72,35 @@ def test_validated_rows_are_unchanged(spark):
     raw = curation.read_incident_extracts(spark, base)
     assert clean.count() + failing == raw.count()
     assert clean.exceptAll(raw).count() == 0
+
+
+def _extracts(spark, rows):
+    """A folder with both extracts; rows are (extract, dr_no, status), made up for the test."""
+    from pyspark.sql import functions as F
+    from beatline.schemas import RAW_INCIDENT_SCHEMA
+
+    folder = tempfile.mkdtemp(prefix="extracts-")
+    for name in ("incidents_2010s", "incidents_2020s"):
+        table = spark.createDataFrame([], RAW_INCIDENT_SCHEMA)
+        mine = spark.createDataFrame([r[1:] for r in rows if r[0] == name], "dr_no string, status string")
+        mine = mine.withColumn("date_occ", F.lit("01/02/2021 01:00:00 PM"))
+        table.unionByName(mine, allowMissingColumns=True).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_merge_upserts_into_the_curated_table(spark):
+    old, new = "incidents_2010s", "incidents_2020s"
+    first = _extracts(spark, [(old, "gone", "IC"), (old, "kept", "IC"), (new, "kept", "AA"), (new, "kept", "AA"), (new, "torn", "IC")])
+    second = _extracts(spark, [(old, "kept", "JA"), (old, "made", "IC"), (new, "torn", "IC"), (new, "torn", "AA"), (old, "torn", "AO")])
+    out = tempfile.mkdtemp(prefix="merge-")
+    table, conflicts = os.path.join(out, "t"), os.path.join(out, "c")
+
+    def merged(folder):
+        rows = curation.merge_incident_extracts(spark, folder, table, conflicts).collect()
+        return sorted((r.dr_no, r.status, str(r.date_occ)) for r in rows)
+
+    day = "2021-01-02"
+    assert merged(first) == [("gone", "IC", day), ("kept", "AA", day), ("torn", "IC", day)]
+    for _ in range(2):
+        assert merged(second) == [("gone", "IC", day), ("kept", "JA", day), ("made", "IC", day)]
+        assert sorted(r.status for r in spark.read.parquet(conflicts).collect()) == ["AA", "IC"]

@@ -84,7 +84,7 @@ def test_lateness_stream_replay_and_corrections(spark):
     assert_same_rows(lateness.current_daily(spark, root), jobs.DAILY_COUNTS_WITH_LATENESS_SQL, src)
     corrections = spark.read.parquet(os.path.join(root, "corrections")).agg({"late_delta": "sum"}).first()[0]
     assert corrections == total_late
-    pointer = spark.read.parquet(os.path.join(root, "pointer")).first()
+    pointer = max(spark.read.parquet(os.path.join(root, "pointer")).collect())
     assert pointer.batch_id == 1 and pointer.closed_through is not None
 
 
@@ -126,3 +126,24 @@ def test_extracts_stored_as_folders_are_read(spark):
         spark.read.parquet(f"{base}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
     rows = sum(spark.read.parquet(f"{base}/{name}.parquet").count() for name in names)
     assert rows and jobs.incremental_incident_ingest(spark, folder).count() == rows
+
+
+def test_closed_days_keep_their_on_time_counts(spark):
+    """The newer extract comes first; the older one's rows are corrections to closed days."""
+    from beatline.streaming import lateness
+
+    src, root = table_dir("odd"), os.path.join(tempfile.mkdtemp(prefix="late-"), "t")
+    older, newer = (spark.read.parquet(f"{src}/incidents_20{x}0s.parquet") for x in (1, 2))
+    lateness.apply_batch(spark, newer, 0, root)
+    closed_through = spark.read.parquet(f"{root}/pointer").first().closed_through
+    before = {r.occ_date: r.on_time_count for r in lateness.closed_daily(spark, root).collect()}
+    lateness.apply_batch(spark, older, 1, root)
+    after = lateness.closed_daily(spark, root).collect()
+    reopened = {r.occ_date: r.reopened_count for r in after if r.reopened_count}
+    assert reopened
+    for r in after:
+        if r.occ_date <= closed_through:
+            assert r.on_time_count == before.get(r.occ_date, 0)
+    log = spark.read.parquet(f"{root}/corrections").where("on_time_delta > 0").collect()
+    assert {r.occ_date: r.on_time_delta for r in log} == reopened
+    assert_same_rows(lateness.current_daily(spark, root), jobs.DAILY_COUNTS_WITH_LATENESS_SQL, src)
