@@ -26,14 +26,14 @@ def clean_zip(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"(?s)([0-9]+).*", "$1")
 
 
-def is_firearm(c: Column | str) -> Column:
-    """Weapon codes of firearms start with the character ``1`` (text prefix).
+def is_firearm(c: Column | str, prefix: str = "1") -> Column:
+    """Weapon codes of firearms start with ``prefix``, compared as text.
 
     Never NULL, and pushed to Parquet scans as ``IsNotNull`` and
     ``StringStartsWith``.
     """
     c = _col(c)
-    return c.isNotNull() & c.startswith("1")
+    return c.isNotNull() & c.startswith(prefix)
 
 
 def distinct_tokens(c: Column | str) -> Column:

@@ -248,13 +248,13 @@ def merge_incident_extracts(
     return read_curated(spark, path)
 
 
-_CURRENT = f"""cur AS (SELECT DISTINCT * FROM (
+MERGED_RECORDS_SQL = f"""cur AS (SELECT DISTINCT * FROM (
   SELECT * FROM incidents_2020s UNION ALL
   SELECT * FROM incidents_2010s o WHERE NOT EXISTS (SELECT 1 FROM incidents_2020s n WHERE n.dr_no = o.dr_no))),
 one AS (SELECT * FROM cur WHERE dr_no IN (SELECT dr_no FROM cur GROUP BY 1 HAVING count(*) = 1))"""
 
 MERGE_INCIDENT_EXTRACTS_SQL = f"""
-WITH {_CURRENT}
+WITH {MERGED_RECORDS_SQL}
 SELECT {', '.join(duck_date(c) + ' AS ' + c if c in ('date_rptd', 'date_occ') else c for c in INCIDENT_NAMES)} FROM one
 """
 
@@ -274,7 +274,7 @@ def arrest_rate_by_area_crime(spark: SparkSession, base: str) -> DataFrame:
 
 
 ARREST_RATE_BY_AREA_CRIME_SQL = f"""
-WITH {_CURRENT}
+WITH {MERGED_RECORDS_SQL}
 SELECT area, crm_cd, count(*) AS record_count, CAST(sum(CASE WHEN status IN ('AA', 'JA') THEN 1 ELSE 0 END) AS BIGINT) AS arrest_count,
        sum(CASE WHEN status IN ('AA', 'JA') THEN 1 ELSE 0 END) / count(*) AS arrest_share
 FROM one GROUP BY 1, 2
@@ -306,7 +306,7 @@ def clearance_rate_by_division_year(spark: SparkSession, base: str) -> DataFrame
 
 
 CLEARANCE_RATE_BY_DIVISION_YEAR_SQL = f"""
-WITH {_CURRENT}
+WITH {MERGED_RECORDS_SQL}
 SELECT division, CAST(year({duck_date('date_occ')}) AS INT) AS year, count(*) AS record_count,
        CAST(sum(CASE WHEN status IN ('AA', 'JA') THEN 1 ELSE 0 END) AS BIGINT) AS arrest_count,
        sum(CASE WHEN status IN ('AA', 'JA') THEN 1 ELSE 0 END) / count(*) AS clearance_rate

@@ -239,14 +239,14 @@ def decode_victim_descent(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Descent names as a DuckDB CASE over the code, unknown codes passing through.
-_DESCENT_LABEL = """CASE vict_descent WHEN 'A' THEN 'Other Asian' WHEN 'B' THEN 'Black' WHEN 'C' THEN 'Chinese'
+DESCENT_LABEL_SQL = """CASE vict_descent WHEN 'A' THEN 'Other Asian' WHEN 'B' THEN 'Black' WHEN 'C' THEN 'Chinese'
   WHEN 'D' THEN 'Cambodian' WHEN 'F' THEN 'Filipino' WHEN 'G' THEN 'Guamanian' WHEN 'H' THEN 'Hispanic/Latin/Mexican'
   WHEN 'I' THEN 'American Indian/Alaskan Native' WHEN 'J' THEN 'Japanese' WHEN 'K' THEN 'Korean' WHEN 'L' THEN 'Laotian'
   WHEN 'O' THEN 'Other' WHEN 'P' THEN 'Pacific Islander' WHEN 'S' THEN 'Samoan' WHEN 'U' THEN 'Hawaiian'
   WHEN 'V' THEN 'Vietnamese' WHEN 'W' THEN 'White' WHEN 'X' THEN 'Unknown' WHEN 'Z' THEN 'Asian Indian'
   ELSE vict_descent END"""
 
-DECODE_VICTIM_DESCENT_SQL = f"SELECT dr_no, vict_descent, {_DESCENT_LABEL} AS descent FROM {INCIDENTS_ALL}"
+DECODE_VICTIM_DESCENT_SQL = f"SELECT dr_no, vict_descent, {DESCENT_LABEL_SQL} AS descent FROM {INCIDENTS_ALL}"
 
 
 def descent_by_area(incidents: DataFrame) -> DataFrame:
@@ -264,7 +264,7 @@ def victim_descent_by_area(spark: SparkSession, base: str) -> DataFrame:
 
 
 VICTIM_DESCENT_BY_AREA_SQL = f"""
-SELECT area, vict_descent, {_DESCENT_LABEL} AS descent, count(*) AS incident_count
+SELECT area, vict_descent, {DESCENT_LABEL_SQL} AS descent, count(*) AS incident_count
 FROM {INCIDENTS_ALL} GROUP BY 1, 2, 3
 """
 

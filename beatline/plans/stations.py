@@ -28,9 +28,9 @@ from beatline.plans.sql_parts import INCIDENTS_ALL, duck_date, duck_firearm, duc
 _SITE_COLS = ["station_id", "division", "precinct"]
 
 
-def firearm_rows(incidents: DataFrame) -> DataFrame:
-    """Rows whose weapon code starts with '1' and whose place is known."""
-    return incidents.where(is_firearm("weapon_used_cd") & is_located())
+def firearm_rows(incidents: DataFrame, weapon: str = "1") -> DataFrame:
+    """Rows whose weapon code starts with ``weapon`` and whose place is known."""
+    return incidents.where(is_firearm("weapon_used_cd", weapon) & is_located())
 
 
 def station_sites(stations: DataFrame) -> DataFrame:
@@ -81,8 +81,10 @@ def _summarise(pairs: DataFrame, key, weight: str | None = None) -> DataFrame:
     return pairs.groupBy(key).agg(*agg)
 
 
-def assigned_distance(incidents: DataFrame, stations: DataFrame, by: str = "year", method: str = "haversine") -> DataFrame:
-    rows = firearm_rows(incidents)
+def assigned_distance(
+    incidents: DataFrame, stations: DataFrame, by: str = "year", method: str = "haversine", weapon: str = "1"
+) -> DataFrame:
+    rows = firearm_rows(incidents, weapon)
     keyed = rows.select(F.year("date_occ").alias("year"), "area", "lat", "lon", F.lit(1).alias("_n"))
     pairs = assigned_pairs(keyed, stations, method)
     out = _summarise(pairs, by, weight="_n")
@@ -148,8 +150,10 @@ def nearest_rows_per_record(rows: DataFrame, stations: DataFrame, **search) -> D
     return near.join(best, "dr_no").where(F.col("distance_km") == F.col("_best")).drop("_best")
 
 
-def nearest_distance(incidents: DataFrame, stations: DataFrame, by: str = "year", **search) -> DataFrame:
-    rows = firearm_rows(incidents).select("dr_no", F.year("date_occ").alias("year"), "lat", "lon")
+def nearest_distance(
+    incidents: DataFrame, stations: DataFrame, by: str = "year", weapon: str = "1", **search
+) -> DataFrame:
+    rows = firearm_rows(incidents, weapon).select("dr_no", F.year("date_occ").alias("year"), "lat", "lon")
     kept = nearest_per_record(rows, stations, ["year"], **search)
     out = _summarise(kept, by, weight="_n")
     if by == "year":

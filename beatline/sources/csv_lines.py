@@ -20,13 +20,14 @@ _BROADCAST_FILES = 10_000
 
 
 def read_text_lines(spark: SparkSession, paths) -> DataFrame:
-    """Read text files as ``(file_name, line_no, line)``.
+    """Read text files, also in nested folders, as ``(file_name, line_no, line)``.
 
     ``line_no`` is a position that rises along each file (not a dense count);
-    it orders a file's lines and identifies its first line.
+    it orders a file's lines and identifies its first line. ``file_name`` is the
+    whole path, so files of one name in several folders stay apart.
     """
-    return spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    return spark.read.option("recursiveFileLookup", True).text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
