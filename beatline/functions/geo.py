@@ -48,6 +48,16 @@ def cosine_law_km(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM) -> Co
     return F.lit(radius) * F.acos(clamped)
 
 
+def axes_km(lat="lat", lon="lon") -> list[Column]:
+    """Kilometres from the Earth's centre along three axes.
+
+    Along each of them two points are no further apart than on the ground, so a
+    grid over the axes finds neighbours everywhere, poles and date line included.
+    """
+    la, lo = F.radians(_col(lat)), F.radians(_col(lon))
+    return [EARTH_RADIUS_KM * x for x in (F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la))]
+
+
 def is_located(lat="lat", lon="lon") -> Column:
     """Both coordinates known: non-NULL and non-zero (0 marks an unknown place).
 

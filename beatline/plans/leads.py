@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.functions import EARTH_RADIUS_KM, distinct_tokens, haversine_km, is_located
+from beatline.functions import distinct_tokens, haversine_km, is_located
+from beatline.functions.geo import axes_km
 from beatline.plans import inputs
 from beatline.plans.curation import MERGED_RECORDS_SQL, merged_records
 from beatline.plans.sql_parts import INCIDENTS_ALL, duck_date, duck_haversine, duck_located
@@ -59,12 +60,6 @@ FROM r LEFT JOIN b ON b.address = r.address AND b.rpt_dist_no = r.rpt_dist_no AN
 # --- repeats nearby ---------------------------------------------------------------------
 
 
-def _position() -> list[F.Column]:
-    """Kilometres from the Earth's centre along three axes: no poles, no date line."""
-    lat, lon = F.radians("lat"), F.radians("lon")
-    return [EARTH_RADIUS_KM * x for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
-
-
 def near_repeats(incidents: DataFrame, within_km: float = 0.2, within_days: int = 14) -> DataFrame:
     """Per crime code, incidents that follow one of their kind nearby, and their share.
 
@@ -79,12 +74,12 @@ def near_repeats(incidents: DataFrame, within_km: float = 0.2, within_days: int
         .groupBy("crm_cd", "lat", "lon", day.alias("day"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    cells = [F.floor(x / side).alias(name) for name, x in zip("xyz", _position())]
+    cells = [F.floor(x / side).alias(name) for name, x in zip("xyz", axes_km())]
     later = events.select("*", *cells, F.floor(F.col("day") / period).alias("t"))
 
     earlier = events.drop("n")
     reach = within_km * 1.001
-    for name, x in zip("xyz", _position()):
+    for name, x in zip("xyz", axes_km()):
         earlier = earlier.withColumn(name, F.explode(F.sequence(F.floor((x - reach) / side), F.floor((x + reach) / side))))
     periods = F.sequence(F.floor((F.col("day") + 1) / period), F.floor((F.col("day") + within_days) / period))
     earlier = earlier.withColumn("t", F.explode(periods))
