@@ -16,6 +16,7 @@ from beatline.functions.geo import axes_km
 from beatline.plans import inputs
 from beatline.plans.curation import MERGED_RECORDS_SQL, merged_records
 from beatline.plans.sql_parts import INCIDENTS_ALL, duck_date, duck_haversine, duck_located
+from beatline.session import ensure_checkpoint_dir
 
 # --- places known from other records of an address -------------------------------------
 
@@ -66,13 +67,16 @@ def near_repeats(incidents: DataFrame, within_km: float = 0.2, within_days: int
     Rows of one crime, place and day count as one event of that many rows. An
     event lies in one grid cell and period; earlier events are offered to the few
     cells and periods they reach, and the join stops at the first that fits.
+    Events are written once, so that a busy place enters the join collapsed.
     """
+    ensure_checkpoint_dir(incidents.sparkSession)
     side, period = 4 * within_km, 2 * within_days
     day = F.unix_date("date_occ")
     events = (
         incidents.where(is_located() & F.col("date_occ").isNotNull())
         .groupBy("crm_cd", "lat", "lon", day.alias("day"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
     )
     cells = [F.floor(x / side).alias(name) for name, x in zip("xyz", axes_km())]
     later = events.select("*", *cells, F.floor(F.col("day") / period).alias("t"))
@@ -128,14 +132,15 @@ def similar_methods(
     that fewer than the needed codes follow. Records meet on those only, and a pair
     counts where its first shared code is.
     """
+    ensure_checkpoint_dir(records.sparkSession)
     codes = records.where("date_occ IS NOT NULL AND crm_cd IS NOT NULL").select(
         "dr_no", "crm_cd", F.unix_date("date_occ").alias("day"), distinct_tokens("mocodes").alias("codes")
     )
-    codes = codes.where(F.size("codes") >= least_shared)
+    codes = codes.where(F.size("codes") >= least_shared).checkpoint()
     each = codes.select("dr_no", "crm_cd", "day", F.explode("codes").alias("code"))
     frequency = each.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
     ranked = F.array_sort(F.collect_list(F.struct("n", "code")))["code"].alias("codes")
-    ordered = each.join(frequency, "code").groupBy("dr_no", "crm_cd", "day").agg(ranked)
+    ordered = each.join(frequency, "code").groupBy("dr_no", "crm_cd", "day").agg(ranked).checkpoint()
     needed = F.greatest(F.lit(least_shared), F.ceil(F.size("codes") * least_similarity)).cast("int")
     first = F.slice("codes", 1, F.size("codes") - needed + 1)
     keyed = ordered.withColumn("first", first).withColumn("code", F.explode("first"))
