@@ -71,21 +71,24 @@ def _small(df: DataFrame) -> DataFrame:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """(item_id, hash, item_at, slots, n_windows) of every telling window.
+    """(item_id, form, hash, item_at, slots, n_windows) of every telling window.
 
-    Windows in which slots outnumber words say little and are left out, unless
-    an item has no others. ``slots`` holds offsets and values.
+    An item has one form as written and one in lower case, in which names are
+    plain words, as they are in copies all in lower or upper case. Windows in
+    which slots outnumber words say little and are left out, unless a form has
+    no others. ``slots`` holds offsets and values.
     """
-    items = benchmark.where("item_id is not null").select("item_id", canonical_words("text").alias("words"))
-    windows = items.select("item_id", "words", F.posexplode(template_windows("words")).alias("item_at", "hash"))
+    texts = benchmark.where("item_id is not null").select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
+    items = texts.select("item_id", canonical_words("text").alias("words")).withColumn("form", F.xxhash64("words"))
+    windows = items.select("item_id", "form", "words", F.posexplode(template_windows("words")).alias("item_at", "hash"))
     inside = F.transform(F.slice("words", F.col("item_at") + 1, WINDOW), lambda w, i: F.struct(i.alias("i"), w.alias("v")))
     slotted = windows.withColumn("slots", F.filter(inside, lambda s: F.contains(s["v"], F.lit("#")))).drop("words")
     telling = slotted.withColumn("telling", F.size("slots") <= WINDOW // 2)
-    counts = telling.groupBy("item_id").agg(
+    counts = telling.groupBy("item_id", "form").agg(
         F.count_if("telling").alias("_telling"), F.countDistinct("item_at").alias("_all")
     )
-    return telling.join(counts, "item_id").where("telling or _telling = 0").select(
-        "item_id", "hash", "item_at", "slots",
+    return telling.join(counts, ["item_id", "form"]).where("telling or _telling = 0").select(
+        "item_id", "form", "hash", "item_at", "slots",
         F.when(F.col("_telling") > 0, F.col("_telling")).otherwise(F.col("_all")).alias("n_windows"),
     )
 
@@ -96,16 +99,16 @@ def consistent_slots(matches: DataFrame, documents: DataFrame, windows: DataFram
     A run is the matches of one document and item at one distance, so a document
     may hold a question several times with other parameters each time.
     """
-    slotted = matches.join(_small(windows.where(F.size("slots") > 0)), ["item_id", "hash", "item_at"])
+    slotted = matches.join(_small(windows.where(F.size("slots") > 0)), ["item_id", "form", "hash", "item_at"])
     ids = slotted.select("doc_id").distinct()
     words = documents.join(_small(ids), "doc_id").select("doc_id", canonical_words("text").alias("words"))
-    values = slotted.select("doc_id", "item_id", "run", "doc_at", F.explode("slots").alias("slot")).join(words, "doc_id")
+    values = slotted.select("doc_id", "item_id", "form", "run", "doc_at", F.explode("slots").alias("slot")).join(words, "doc_id")
     pairs = values.select(
-        "doc_id", "item_id", "run", F.col("slot.v").alias("asked"),
+        "doc_id", "item_id", "form", "run", F.col("slot.v").alias("asked"),
         F.get("words", F.col("doc_at") + F.col("slot.i")).alias("found"),
     ).distinct()
-    mixed = pairs.groupBy("doc_id", "item_id", "run", "asked").count().where("count > 1")
-    return matches.join(mixed.select("doc_id", "item_id", "run").distinct(), ["doc_id", "item_id", "run"], "left_anti")
+    mixed = pairs.groupBy("doc_id", "item_id", "form", "run", "asked").count().where("count > 1")
+    return matches.join(mixed.select("doc_id", "item_id", "form", "run").distinct(), ["doc_id", "item_id", "form", "run"], "left_anti")
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -126,12 +129,12 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_share: flo
     )
     if not windows.where(F.size("slots") > 0).isEmpty():
         matches = consistent_slots(matches, texts, windows)
-    found = matches.groupBy("doc_id", "item_id").agg(
+    found = matches.groupBy("doc_id", "item_id", "form").agg(
         F.size(F.collect_set("item_at")).cast("long").alias("n_windows"), F.first("n_windows").alias("_of")
     )
-    return found.select("doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("_of")).alias("share")).where(
-        F.col("share") >= least_share
-    )
+    shares = found.withColumn("share", F.col("n_windows") / F.col("_of")).where(F.col("share") >= least_share)
+    best = shares.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "n_windows")).alias("_best"))
+    return best.select("doc_id", "item_id", "_best.n_windows", "_best.share")
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

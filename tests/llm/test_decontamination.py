@@ -26,3 +26,9 @@ def test_plain_passages_and_empty_tables(spark, table, prose):
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks(table(texts), benchmark).collect()} == {(i, i) for i in range(5)}
     assert benchmark_leaks(table([]), benchmark).count() == 0
     assert benchmark_leaks(table(texts), benchmark.limit(0)).count() == 0
+
+
+def test_copies_in_lower_and_upper_case(spark, table, prose):
+    benchmark = spark.createDataFrame([(9, ASKED)], "item_id long, text string")
+    texts = [ASKED.lower(), ASKED.upper(), prose(1) + " " + ASKED.lower().replace("12", "40"), prose(2)]
+    assert {r.doc_id for r in benchmark_leaks(table(texts), benchmark).collect()} == {0, 1, 2}
