@@ -73,13 +73,13 @@ def _small(df: DataFrame) -> DataFrame:
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """(item_id, form, hash, item_at, slots, n_windows) of every telling window.
 
-    An item has one form as written and one in lower case, in which names are
+    Repeated rows count once. An item has one form as written and one in lower case, in which names are
     plain words, as they are in copies all in lower or upper case. Windows in
     which slots outnumber words say little and are left out, unless a form has
     no others. ``slots`` holds offsets and values.
     """
     texts = benchmark.where("item_id is not null").select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
-    items = texts.select("item_id", canonical_words("text").alias("words")).withColumn("form", F.xxhash64("words"))
+    items = texts.select("item_id", canonical_words("text").alias("words")).distinct().withColumn("form", F.xxhash64("words"))
     windows = items.select("item_id", "form", "words", F.posexplode(template_windows("words")).alias("item_at", "hash"))
     inside = F.transform(F.slice("words", F.col("item_at") + 1, WINDOW), lambda w, i: F.struct(i.alias("i"), w.alias("v")))
     slotted = windows.withColumn("slots", F.filter(inside, lambda s: F.contains(s["v"], F.lit("#")))).drop("words")

@@ -32,3 +32,8 @@ def test_copies_in_lower_and_upper_case(spark, table, prose):
     benchmark = spark.createDataFrame([(9, ASKED)], "item_id long, text string")
     texts = [ASKED.lower(), ASKED.upper(), prose(1) + " " + ASKED.lower().replace("12", "40"), prose(2)]
     assert {r.doc_id for r in benchmark_leaks(table(texts), benchmark).collect()} == {0, 1, 2}
+
+
+def test_repeated_benchmark_rows_count_once(spark, table):
+    benchmark = spark.createDataFrame([(9, ASKED)] * 4, "item_id long, text string")
+    assert [r.share for r in benchmark_leaks(table([ASKED]), benchmark).collect()] == [1.0]
