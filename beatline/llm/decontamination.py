@@ -4,8 +4,8 @@ Texts are made canonical: numbers, units after numbers and names become typed
 slots, the rest lower-case words. Windows of eight canonical words, template
 windows, are joined by hash with those of the benchmark. For every document
 that shares enough windows with an item, the slots are then compared: copying a
-question with new parameters replaces equal values by equal values, so a
-document that maps one value to several is not reported.
+question with new parameters replaces equal values by equal values, so
+windows that hold a value mapped to several don't count.
 
 Everything runs on Spark SQL functions. The benchmark's windows are broadcast
 only when they are few enough, and joined by a shuffle otherwise.
@@ -94,21 +94,24 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
 
 def consistent_slots(matches: DataFrame, documents: DataFrame, windows: DataFrame) -> DataFrame:
-    """Matches whose run maps each value of the item to one value in the document.
+    """Matches without the windows that hold a value mapped to several in their run.
 
     A run is the matches of one document and item at one distance, so a document
     may hold a question several times with other parameters each time.
     """
     slotted = matches.join(_small(windows.where(F.size("slots") > 0)), ["item_id", "form", "hash", "item_at"])
+    key = ["doc_id", "item_id", "form", "run"]
     ids = slotted.select("doc_id").distinct()
     words = documents.join(_small(ids), "doc_id").select("doc_id", canonical_words("text").alias("words"))
-    values = slotted.select("doc_id", "item_id", "form", "run", "doc_at", F.explode("slots").alias("slot")).join(words, "doc_id")
+    values = slotted.select(*key, "doc_at", "item_at", F.explode("slots").alias("slot")).join(words, "doc_id")
     pairs = values.select(
-        "doc_id", "item_id", "form", "run", F.col("slot.v").alias("asked"),
-        F.get("words", F.col("doc_at") + F.col("slot.i")).alias("found"),
-    ).distinct()
-    mixed = pairs.groupBy("doc_id", "item_id", "form", "run", "asked").count().where("count > 1")
-    return matches.join(mixed.select("doc_id", "item_id", "form", "run").distinct(), ["doc_id", "item_id", "form", "run"], "left_anti")
+        *key, "item_at", F.col("slot.v").alias("asked"), F.get("words", F.col("doc_at") + F.col("slot.i")).alias("found")
+    )
+    mapped = pairs.groupBy(*key, "asked").agg(
+        F.min("found").alias("_least"), F.max("found").alias("_most"), F.collect_set("item_at").alias("_held")
+    )
+    mixed = mapped.where("_least < _most").select(*key, F.explode("_held").alias("item_at")).distinct()
+    return matches.join(mixed, [*key, "item_at"], "left_anti")
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:

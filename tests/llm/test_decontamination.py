@@ -37,3 +37,10 @@ def test_copies_in_lower_and_upper_case(spark, table, prose):
 def test_repeated_benchmark_rows_count_once(spark, table):
     benchmark = spark.createDataFrame([(9, ASKED)] * 4, "item_id long, text string")
     assert [r.share for r in benchmark_leaks(table([ASKED]), benchmark).collect()] == [1.0]
+
+
+def test_one_changed_value_discounts_only_its_windows(spark, table, prose):
+    item = ASKED + " " + prose(3, 40)
+    benchmark = spark.createDataFrame([(9, item)], "item_id long, text string")
+    texts = [item.replace("12", "40", 1), item.replace("12", "40", 1).replace("12", "7"), ASKED.replace("12", "40", 1)]
+    assert {r.doc_id for r in benchmark_leaks(table(texts), benchmark).collect()} == {0, 1}
