@@ -2,7 +2,8 @@
 
 Texts are made canonical: numbers, units after numbers and names become typed
 slots, the rest lower-case words. Windows of eight canonical words, template
-windows, are joined by hash with those of the benchmark. For every document
+windows, are joined by hash with those of the benchmark; items of fewer words are
+looked up by windows of their own length. For every document
 that shares enough windows with an item, the slots are then compared: copying a
 question with new parameters replaces equal values by equal values, so
 windows that hold a value mapped to several don't count.
@@ -65,13 +66,39 @@ def template_windows(words) -> F.Column:
     return with_value(F.transform(words, lambda w: F.xxhash64(F.substring_index(w, "#", 1))), windows)
 
 
+def plain_words(words) -> F.Column:
+    """Canonical words with their values in place of slots."""
+    return F.transform(words, lambda w: F.substring_index(w, "#", -1))
+
+
+def item_words(text) -> F.Column:
+    """Canonical words of an item; plain ones if it is short and mostly slots, which any values would fit."""
+
+    def chosen(words) -> F.Column:
+        slots = F.size(F.filter(words, lambda w: F.contains(w, F.lit("#"))))
+        return F.when((F.size(words) < WINDOW) & (2 * slots > F.size(words)), plain_words(words)).otherwise(words)
+
+    return with_value(canonical_words(text), chosen)
+
+
+def short_windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """(doc_id, doc_at, hash) of all windows of fewer words, with slots and with plain words."""
+    words = texts.select("doc_id", canonical_words("text").alias("_words"))
+    forms = words.select("doc_id", F.explode(F.array("_words", plain_words("_words"))).alias("_words"))
+    coded = forms.select("doc_id", F.transform("_words", lambda w: F.xxhash64(F.substring_index(w, "#", 1))).alias("_coded"))
+    sized = coded.select("doc_id", "_coded", F.explode(F.array(*map(F.lit, lengths))).alias("_n"))
+    starts = F.sequence(F.lit(1), F.size("_coded") - F.col("_n") + 1)
+    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice("_coded", i, F.col("_n"))))
+    return sized.where(F.size("_coded") >= F.col("_n")).select("doc_id", F.posexplode(hashes).alias("doc_at", "hash"))
+
+
 def _small(df: DataFrame) -> DataFrame:
     """Broadcast ``df`` if it has few rows; else let the join shuffle."""
     return F.broadcast(df) if df.limit(_BROADCAST_ROWS + 1).count() <= _BROADCAST_ROWS else df
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """(item_id, form, hash, item_at, slots, n_windows) of every telling window.
+    """(item_id, form, n_words, hash, item_at, slots, n_windows) of every telling window.
 
     Repeated rows count once. An item has one form as written and one in lower case, in which names are
     plain words, as they are in copies all in lower or upper case. Windows in
@@ -79,16 +106,16 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     no others. ``slots`` holds offsets and values.
     """
     texts = benchmark.where("item_id is not null").select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
-    items = texts.select("item_id", canonical_words("text").alias("words")).distinct().withColumn("form", F.xxhash64("words"))
+    items = texts.select("item_id", item_words("text").alias("words")).distinct().withColumn("form", F.xxhash64("words"))
     windows = items.select("item_id", "form", "words", F.posexplode(template_windows("words")).alias("item_at", "hash"))
     inside = F.transform(F.slice("words", F.col("item_at") + 1, WINDOW), lambda w, i: F.struct(i.alias("i"), w.alias("v")))
-    slotted = windows.withColumn("slots", F.filter(inside, lambda s: F.contains(s["v"], F.lit("#")))).drop("words")
-    telling = slotted.withColumn("telling", F.size("slots") <= WINDOW // 2)
+    slotted = windows.withColumn("slots", F.filter(inside, lambda s: F.contains(s["v"], F.lit("#"))))
+    telling = slotted.withColumn("n_words", F.size("words")).drop("words").withColumn("telling", F.size("slots") <= WINDOW // 2)
     counts = telling.groupBy("item_id", "form").agg(
         F.count_if("telling").alias("_telling"), F.countDistinct("item_at").alias("_all")
     )
     return telling.join(counts, ["item_id", "form"]).where("telling or _telling = 0").select(
-        "item_id", "form", "hash", "item_at", "slots",
+        "item_id", "form", "n_words", "hash", "item_at", "slots",
         F.when(F.col("_telling") > 0, F.col("_telling")).otherwise(F.col("_all")).alias("n_windows"),
     )
 
@@ -125,8 +152,11 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_share: flo
     texts = documents.select("doc_id", "text")
     windows = benchmark_windows(benchmark).checkpoint()
     spread = texts.select("doc_id", F.posexplode(template_windows(canonical_words("text"))).alias("doc_at", "hash"))
+    lengths = [r.n_words for r in windows.where(F.col("n_words") < WINDOW).select("n_words").distinct().collect()]
+    if lengths:
+        spread = spread.unionByName(short_windows(texts, lengths))
     matches = (
-        spread.join(_small(windows.drop("slots")), "hash")
+        spread.join(_small(windows.drop("slots", "n_words")), "hash")
         .withColumn("run", F.col("doc_at") - F.col("item_at"))
         .checkpoint()
     )

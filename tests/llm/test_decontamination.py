@@ -44,3 +44,12 @@ def test_one_changed_value_discounts_only_its_windows(spark, table, prose):
     benchmark = spark.createDataFrame([(9, item)], "item_id long, text string")
     texts = [item.replace("12", "40", 1), item.replace("12", "40", 1).replace("12", "7"), ASKED.replace("12", "40", 1)]
     assert {r.doc_id for r in benchmark_leaks(table(texts), benchmark).collect()} == {0, 1}
+
+
+def test_short_items_inside_longer_texts(spark, table, prose):
+    items = [(1, "What is the capital of France?"), (2, "Add 17 and 25"), (3, "17 25")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = [f"{prose(1)} {items[0][1]} {prose(2)}", f"{prose(3)} add 17 and 25 {prose(4)}", prose(5) + " 18 26 " + prose(6)]
+    texts += [prose(7) + " 17 25", "what is the capital of france"]
+    leaks = {(r.doc_id, r.item_id) for r in benchmark_leaks(table(texts), benchmark).collect()}
+    assert leaks == {(0, 1), (1, 2), (3, 3), (4, 1)}
