@@ -14,7 +14,7 @@ only when they are few enough, and joined by a shuffle otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.session import ensure_checkpoint_dir
@@ -22,6 +22,8 @@ from beatline.sources.tables import read_table
 
 WINDOW = 8
 LEAST_SHARE = 0.5
+# So many words in one piece are a leak, however long the item.
+LONG_PART = 50
 _BROADCAST_ROWS = 200_000
 
 # Units that may follow a number.
@@ -98,12 +100,12 @@ def _small(df: DataFrame) -> DataFrame:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """(item_id, form, n_words, hash, item_at, slots, n_windows) of every telling window.
+    """(item_id, form, n_words, hash, item_at, place, slots, n_windows) of every telling window.
 
     Repeated rows count once. An item has one form as written and one in lower case, in which names are
     plain words, as they are in copies all in lower or upper case. Windows in
     which slots outnumber words say little and are left out, unless a form has
-    no others. ``slots`` holds offsets and values.
+    no others. ``place`` numbers those kept; ``slots`` holds offsets and values.
     """
     texts = benchmark.where("item_id is not null").select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
     items = texts.select("item_id", item_words("text").alias("words")).distinct().withColumn("form", F.xxhash64("words"))
@@ -116,6 +118,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     )
     return telling.join(counts, ["item_id", "form"]).where("telling or _telling = 0").select(
         "item_id", "form", "n_words", "hash", "item_at", "slots",
+        F.row_number().over(Window.partitionBy("item_id", "form").orderBy("item_at")).alias("place"),
         F.when(F.col("_telling") > 0, F.col("_telling")).otherwise(F.col("_all")).alias("n_windows"),
     )
 
@@ -141,11 +144,20 @@ def consistent_slots(matches: DataFrame, documents: DataFrame, windows: DataFram
     return matches.join(mixed, [*key, "item_at"], "left_anti")
 
 
+def has_long_part(places) -> F.Column:
+    """Whether sorted places of windows hold a gapless row that spans ``LONG_PART`` words."""
+    reach = LONG_PART - WINDOW
+    starts = F.sequence(F.lit(0), F.size(places) - 1 - reach)
+    row = F.exists(starts, lambda i: F.get(places, i + reach) - F.get(places, i) == reach)
+    return F.when(F.size(places) > reach, row).otherwise(False)
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """One row per document and benchmark item that it holds.
 
-    ``share`` is the part of the item's windows found, at least ``least_share``;
-    ``n_windows`` their number. Null and empty texts hold nothing; repeated rows
+    ``share`` is the part of the item's windows found, at least ``least_share``
+    unless the document holds ``LONG_PART`` words of the item in one piece;
+    ``n_windows`` is their number. Null and empty texts hold nothing; repeated rows
     of a table count once. Other columns are ignored.
     """
     ensure_checkpoint_dir(documents.sparkSession)
@@ -162,10 +174,14 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_share: flo
     )
     if not windows.where(F.size("slots") > 0).isEmpty():
         matches = consistent_slots(matches, texts, windows)
-    found = matches.groupBy("doc_id", "item_id", "form").agg(
-        F.size(F.collect_set("item_at")).cast("long").alias("n_windows"), F.first("n_windows").alias("_of")
+    runs = matches.groupBy("doc_id", "item_id", "form", "run").agg(
+        F.sort_array(F.collect_set("place")).alias("_places"), F.first("n_windows").alias("_of")
+    )
+    found = runs.groupBy("doc_id", "item_id", "form").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("_places")))).cast("long").alias("n_windows"),
+        F.first("_of").alias("_of"), F.max(has_long_part("_places")).alias("_long"),
     )
-    shares = found.withColumn("share", F.col("n_windows") / F.col("_of")).where(F.col("share") >= least_share)
+    shares = found.withColumn("share", F.col("n_windows") / F.col("_of")).where((F.col("share") >= least_share) | F.col("_long"))
     best = shares.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "n_windows")).alias("_best"))
     return best.select("doc_id", "item_id", "_best.n_windows", "_best.share")
 

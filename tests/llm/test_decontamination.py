@@ -53,3 +53,11 @@ def test_short_items_inside_longer_texts(spark, table, prose):
     texts += [prose(7) + " 17 25", "what is the capital of france"]
     leaks = {(r.doc_id, r.item_id) for r in benchmark_leaks(table(texts), benchmark).collect()}
     assert leaks == {(0, 1), (1, 2), (3, 3), (4, 1)}
+
+
+def test_long_part_of_a_long_item(spark, table, prose):
+    item = prose(11, 250).split()
+    benchmark = spark.createDataFrame([(9, " ".join(item))], "item_id long, text string")
+    texts = [f"{prose(1)} {' '.join(item[60:160])} {prose(2)}", f"{prose(3)} {' '.join(item[60:90])} {prose(4)}"]
+    leaks = benchmark_leaks(table(texts), benchmark).collect()
+    assert [r.doc_id for r in leaks] == [0] and leaks[0].share < 0.5
