@@ -30,9 +30,15 @@ FURNITURE, MAIN, FRAME = range(3)
 # Text goes only where furniture is this likely.
 DROP_FROM = 0.5
 
-_SILENT = "script|style|noscript|template|textarea|select|button|svg|math|iframe|object|title|head"
+# Raw text runs to its end tag or the end of the page. The other silent elements
+# need an end tag: without one, only the tag itself is left out.
+_RAW = "script|style|textarea|iframe"
+_SILENT = "noscript|template|select|button|svg|object|annotation|annotation-xml"
+_EMPTY = r"""(?:svg|annotation)(?:[^>"']|"[^"]*"|'[^']*')*/>"""
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?P<silent>{_SILENT})(?=[\s/>]).*?(?:</(?P=silent)\s*>|\Z)|<[!?][^>]*(?:>|\Z)"""
+    rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"""
+    r"""|<title(?=[\s/>]).*?(?:</title\s*>|(?=</head\s*>|<body[\s>]))"""
+    rf"""|<(?!{_EMPTY})(?P<silent>{_SILENT})(?=[\s/>]).*?</(?P=silent)\s*>|<[!?][^>]*(?:>|\Z)"""
     r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>|(?P<text>[^<]+|<)""",
     re.DOTALL | re.IGNORECASE,
 )

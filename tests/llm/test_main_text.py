@@ -28,3 +28,14 @@ def test_odd_pages(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<script>x",), ("plain",), ("<p>a</p></div></p>",)], "html string")
     assert [r.t for r in pages.select(main_text_column("html").alias("t")).collect()] == ["", "", "", "plain", "a"]
     assert main_text("<article>" + "<div>" * 3000 + "deep" + "</article>") in ("deep", "")
+
+
+def test_left_out_end_tags_and_math():
+    article = "<article><p>Rain fell for two days.</p></article>"
+    expected = "Rain fell for two days."
+    for before in ("<head><title>t</title>", "<head><title>t", "<head></head>"):
+        assert main_text(f"<html>{before}<body>{article}</html>") == expected
+    for before in ('<svg class="a>b" />', "<math/>", "<svg>", "<object>", "<svg><text>no</text></svg>"):
+        assert main_text(f"<body>{before}{article}") == expected
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding='tex'>x=2</annotation></math>"
+    assert main_text(f"<article><p>So {formula} holds for rain.</p></article>") == "So x=2 holds for rain."
