@@ -37,9 +37,14 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-# name = "literal", name: 'literal', name := bare, "name" => other_name
+# A declared type, such as str, string | null, Optional[str] or &'static str.
+_ONE_TYPE = r"[A-Za-z_][\w.]*(?:[\[<][\w.,|<>\[\] \t]*[\]>])?(?:\[\])?"
+_TYPE = rf"&?(?:'[a-z]+ )?{_ONE_TYPE}(?:[ \t]*\|[ \t]*{_ONE_TYPE})*\??"
+# name = "literal", name: 'literal', name := bare, "name" => other_name, name: type = "literal"
 _PAIR = re.compile(
-    r"""(?P<name>[A-Za-z_][A-Za-z0-9_.\-]*)["'\]]*[ \t]*(?::=|=>|=(?!=)|:(?!//))[ \t]*"""
+    r"""(?P<name>[A-Za-z_][A-Za-z0-9_.\-]*)["'\]]*"""
+    rf"""(?:[?!]?[ \t]*:[ \t]*{_TYPE}(?=[ \t]*=[ \t]*["']|[ \t]+=[ \t]))?"""
+    r"""[ \t]*(?::=|=>|=(?!=)|:(?!//))[ \t]*"""
     r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){}\[\]]+))"""
 )
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_.\-]*\Z")

@@ -29,6 +29,14 @@ def test_constants_reach_sensitive_names():
     assert secret_spans('db_pwd = "changeme-please"') == []
 
 
+def test_declared_types():
+    literal = "pX9#kd82!mQz"
+    for start in ("token: string =", "api_token: str =", "secret: string | null =", "pwd: Optional[str]=", "let token: &'static str ="):
+        text = f'{start} "{literal}"'
+        assert secret_spans(text) == [("named", text.index(literal), text.index(literal) + len(literal))]
+    assert secret_spans("pwd: kd82=Qz7mXp4w") == [("named", 5, 18)]
+
+
 def test_masking_merges_overlaps():
     assert mask_secrets(f"a token={HEX} b") == "a [SECRET] b"
     assert mask_secrets(None) is None and mask_secrets("") == ""
