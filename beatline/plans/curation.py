@@ -125,17 +125,24 @@ def incident_preview(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     return inputs.incidents(spark, base).limit(n)
 
 
+def row_version() -> F.Column:
+    """``_version``: 128 hash bits of a raw row. NULLs count in the hash, so they can't shift."""
+    parts = [F.col(c) for c in INCIDENT_NAMES] + [F.col(c).isNull() for c in INCIDENT_NAMES]
+    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b")).alias("_version")
+
+
 # --- repeated record numbers -------------------------------------------------------------------
 
 
 def duplicate_records(rows: DataFrame, source_col: str = "_source") -> DataFrame:
     """Record numbers with two or more rows: rows, distinct versions, per extract.
 
-    Rows are first grouped on all 28 columns (NULLs equal), which collapses
-    exact repeats map-side; the per-record step then sees one row per version.
+    Exact repeats (NULLs equal) collapse map-side by a hash of the row, so only the
+    record number and 16 bytes of each version are shuffled.
     """
     older, newer = INCIDENT_EXTRACTS
-    versions = rows.groupBy(*INCIDENT_NAMES).agg(
+    hashed = rows.select("dr_no", source_col, row_version())
+    versions = hashed.groupBy("dr_no", "_version").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum((F.col(source_col) == older).cast("long")).alias("_old"),
         F.sum((F.col(source_col) == newer).cast("long")).alias("_new"),
@@ -173,11 +180,8 @@ def extract_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def versioned(rows: DataFrame, keep: list[str] = INCIDENT_NAMES) -> DataFrame:
-    """(dr_no, _age, _version, _row): 128 hash bits of the raw row, and the kept
-    columns with dates parsed. NULLs count in the hash, so they can't shift."""
-    parts = [F.col(c) for c in INCIDENT_NAMES] + [F.col(c).isNull() for c in INCIDENT_NAMES]
-    version = F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
-    return clean_incidents(rows.withColumn("_version", version)).select(
+    """(dr_no, _age, _version, _row): the raw row's hash, and the kept columns with dates parsed."""
+    return clean_incidents(rows.withColumn("_version", row_version())).select(
         "dr_no", "_age", "_version", F.struct(*keep).alias("_row")
     )
 

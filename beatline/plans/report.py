@@ -53,6 +53,7 @@ def crime_report(
     year: int = 2015,
     community: str = CITY,
     weapon: str = "1",
+    method: str = "haversine",
 ) -> DataFrame:
     """Run every headline analysis on the files of ``folder``; one row per result row.
 
@@ -60,7 +61,8 @@ def crime_report(
     ``geocodes.csv``, ``zip_income.csv`` and ``police_stations.csv``, each a
     headered CSV file or a folder of them, and the raw extracts as text files
     anywhere under ``report_lines``. ``premise``, ``year``, ``community`` and
-    ``weapon`` (a prefix of weapon codes) choose what the analyses look at.
+    ``weapon`` (a prefix of weapon codes) choose what the analyses look at;
+    ``method`` is the formula of the distances, ``haversine`` or ``cosine``.
 
     CSV can't be read by column, so the incidents are parsed once and the columns
     in use kept as Parquet in the shared folder while the analyses run.
@@ -95,10 +97,10 @@ def crime_report(
         ),
         _part("descent_in_top_income_zips", descents(True), "descent"),
         _part("descent_in_bottom_income_zips", descents(False), "descent"),
-        _part("assigned_distance_by_year", assigned_distance(incidents, stations, "year", weapon=weapon)),
-        _part("assigned_distance_by_division", assigned_distance(incidents, stations, "division", weapon=weapon), "division"),
-        _part("nearest_distance_by_year", nearest_distance(incidents, stations, "year", weapon=weapon)),
-        _part("nearest_distance_by_division", nearest_distance(incidents, stations, "division", weapon=weapon), "division"),
+        _part("assigned_distance_by_year", assigned_distance(incidents, stations, "year", weapon=weapon, method=method)),
+        _part("assigned_distance_by_division", assigned_distance(incidents, stations, "division", weapon=weapon, method=method), "division"),
+        _part("nearest_distance_by_year", nearest_distance(incidents, stations, "year", weapon=weapon, method=method)),
+        _part("nearest_distance_by_division", nearest_distance(incidents, stations, "division", weapon=weapon, method=method), "division"),
     ]
     report = parts[0]
     for part in parts[1:]:

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatline.operators.nearest import DEFAULT_MAX_BROADCAST_SITES
 from beatline.plans import inputs
+from beatline.plans.stations import nearest_distance
 
 # Whole-number reading of an HHMM text: only ASCII digits, else NULL.
 _CLOCK = (
@@ -116,24 +118,27 @@ ASSIGNED_DISTANCE_BY_DIVISION_SPARK_SQL = _assigned_sql("division", "incident_co
 
 
 def _nearest_sql(key: str, order: str) -> str:
-    # Pairs are computed next to the scan and reduced to each row's minimum by
-    # a partial aggregate, so only one row per incident place is shuffled;
-    # the tied stations are found again by joining the small station table on
-    # distance equality.
+    # The stations are one array that every row measures itself against, so there
+    # is no join: each row keeps the stations at its smallest distance, copies of a
+    # record collapse to a count, and the window compares what a record has left.
     return f"""
 WITH fire AS (
-  SELECT dr_no, year, lat, lon, count(*) AS n FROM ({_FIREARM}) GROUP BY dr_no, year, lat, lon),
-located_stations AS (SELECT * FROM {{stations}} WHERE x IS NOT NULL AND y IS NOT NULL),
-row_min AS (
-  SELECT f.dr_no, f.year, f.lat, f.lon, f.n, min({_haversine('f.lat', 'f.lon', 's.y', 's.x')}) AS d
-  FROM fire f CROSS JOIN located_stations s GROUP BY f.dr_no, f.year, f.lat, f.lon, f.n),
+  SELECT *, (SELECT collect_list(struct(division, x, y)) FROM {{stations}} WHERE x IS NOT NULL AND y IS NOT NULL) AS stations
+  FROM ({_FIREARM})),
+measured AS (
+  SELECT dr_no, year, transform(
+    stations, s -> named_struct('d', {_haversine('lat', 'lon', 's.y', 's.x')}, 'division', s.division)) AS sites
+  FROM fire),
+closest AS (
+  SELECT dr_no, year, explode(filter(sites, s -> s.d = least_d)) AS site
+  FROM (SELECT *, array_min(transform(sites, s -> s.d)) AS least_d FROM measured)),
+pairs AS (
+  SELECT dr_no, year, site.d AS d, site.division AS division, count(*) AS n FROM closest
+  GROUP BY dr_no, year, site.d, site.division),
 kept AS (
-  SELECT * FROM (SELECT *, min(d) OVER (PARTITION BY dr_no) AS record_min FROM row_min) WHERE d = record_min),
-ties AS (
-  SELECT k.year, k.n, k.d, s.division FROM kept k JOIN located_stations s
-    ON {_haversine('k.lat', 'k.lon', 's.y', 's.x')} = k.d)
+  SELECT * FROM (SELECT *, min(d) OVER (PARTITION BY dr_no) AS record_min FROM pairs) WHERE d = record_min)
 SELECT {key}, round(sum(n * d) / sum(n), 3) AS avg_distance_km, sum(n) AS incident_count
-FROM ties GROUP BY {key} ORDER BY {order}
+FROM kept GROUP BY {key} ORDER BY {order}
 """
 
 
@@ -155,11 +160,19 @@ def assigned_distance_by_division_sql(spark: SparkSession, base: str) -> DataFra
     return _stations_query(spark, base, ASSIGNED_DISTANCE_BY_DIVISION_SPARK_SQL)
 
 
+def _nearest_query(spark: SparkSession, base: str, by: str, text: str) -> DataFrame:
+    """Run ``text`` if the stations are few enough to be one array, else the search that copes with many."""
+    few = inputs.stations(spark, base).limit(DEFAULT_MAX_BROADCAST_SITES + 1).count() <= DEFAULT_MAX_BROADCAST_SITES
+    if few:
+        return _stations_query(spark, base, text)
+    return nearest_distance(inputs.incidents(spark, base), inputs.stations(spark, base), by)
+
+
 def nearest_distance_by_year_sql(spark: SparkSession, base: str) -> DataFrame:
     """Firearm distance to the nearest station by year, by Spark SQL text."""
-    return _stations_query(spark, base, NEAREST_DISTANCE_BY_YEAR_SPARK_SQL)
+    return _nearest_query(spark, base, "year", NEAREST_DISTANCE_BY_YEAR_SPARK_SQL)
 
 
 def nearest_distance_by_division_sql(spark: SparkSession, base: str) -> DataFrame:
     """Firearm distance to the nearest station by division, by Spark SQL text."""
-    return _stations_query(spark, base, NEAREST_DISTANCE_BY_DIVISION_SPARK_SQL)
+    return _nearest_query(spark, base, "division", NEAREST_DISTANCE_BY_DIVISION_SPARK_SQL)

@@ -49,6 +49,14 @@ def duck_haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"(12742.0 * atan2(sqrt({a}), sqrt(1 - {a})))"
 
 
+def duck_cosine_law(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    x = (
+        f"(sin(radians({lat1})) * sin(radians({lat2})) + cos(radians({lat1})) * cos(radians({lat2})) "
+        f"* cos(radians({lon2}) - radians({lon1})))"
+    )
+    return f"(6371.0 * acos(CASE WHEN {x} > 1 THEN 1.0 WHEN {x} < -1 THEN -1.0 ELSE {x} END))"
+
+
 def duck_zip(col: str) -> str:
     return f"regexp_replace({col}, '([0-9]+).*', '\\1', 's')"
 

@@ -9,9 +9,12 @@ a record's rows:
 * summaries (by year, by division) collapse rows to ``(record, keys,
   station, distance, count)`` with a partial aggregate, so copies of a
   record become one weighted row before a window per record;
-* row-level outputs take the per-record minimum as a partial aggregate and
-  join it back to the rows, a join adaptive execution splits if one record
-  is hot.
+* row-level outputs do the same and then repeat each weighted row, in chunks
+  that are spread over all tasks, so one record exported very often is no
+  task's burden.
+
+Stations are always chosen by the haversine distance. The distance that a
+summary reports can follow another formula of ``DISTANCE_METHODS``.
 """
 
 from __future__ import annotations
@@ -23,9 +26,19 @@ from beatline.functions import cosine_law_km, haversine_km, is_firearm, is_locat
 from beatline.operators import nearest_sites, sites_within, sort_small_result
 from beatline.operators.nearest import DEFAULT_MAX_BROADCAST_SITES
 from beatline.plans import inputs
-from beatline.plans.sql_parts import INCIDENTS_ALL, duck_date, duck_firearm, duck_haversine, duck_located
+from beatline.plans.sql_parts import (
+    INCIDENTS_ALL,
+    duck_cosine_law,
+    duck_date,
+    duck_firearm,
+    duck_haversine,
+    duck_located,
+)
 
 _SITE_COLS = ["station_id", "division", "precinct"]
+_PLACED_SITE_COLS = [*_SITE_COLS, "station_lat", "station_lon"]
+# Copies of a row that one task writes at a time.
+_COPIES = 1000
 
 
 def firearm_rows(incidents: DataFrame, weapon: str = "1") -> DataFrame:
@@ -38,6 +51,8 @@ def station_sites(stations: DataFrame) -> DataFrame:
     return stations.select(
         F.col("y").alias("site_lat"),
         F.col("x").alias("site_lon"),
+        F.col("y").alias("station_lat"),
+        F.col("x").alias("station_lon"),
         F.col("fid").alias("station_id"),
         "division",
         F.col("prec").alias("precinct"),
@@ -93,14 +108,14 @@ def assigned_distance(
     return sort_small_result(out, F.col("incident_count").desc(), "division")
 
 
-def assigned_distance_by_year(spark: SparkSession, base: str) -> DataFrame:
+def assigned_distance_by_year(spark: SparkSession, base: str, method: str = "haversine") -> DataFrame:
     """Firearm incidents: mean distance to the assigned station and count, by year."""
-    return assigned_distance(inputs.incidents(spark, base), inputs.stations(spark, base), "year")
+    return assigned_distance(inputs.incidents(spark, base), inputs.stations(spark, base), "year", method)
 
 
-def assigned_distance_by_division(spark: SparkSession, base: str) -> DataFrame:
+def assigned_distance_by_division(spark: SparkSession, base: str, method: str = "haversine") -> DataFrame:
     """Firearm incidents: mean distance to the assigned station and count, by division."""
-    return assigned_distance(inputs.incidents(spark, base), inputs.stations(spark, base), "division")
+    return assigned_distance(inputs.incidents(spark, base), inputs.stations(spark, base), "division", method)
 
 
 _FIRE = f"""fire AS (SELECT dr_no, area, lat, lon, CAST(year({duck_date('date_occ')}) AS INT) AS year
@@ -122,7 +137,9 @@ SELECT division, round(avg(d), 3) AS avg_distance_km, count(*) AS incident_count
 # --- nearest station ------------------------------------------------------------------
 
 
-def nearest_per_record(rows: DataFrame, stations: DataFrame, keep: list[str] | tuple = (), **search) -> DataFrame:
+def nearest_per_record(
+    rows: DataFrame, stations: DataFrame, keep: list[str] | tuple = (), site_cols: list[str] = _SITE_COLS, **search
+) -> DataFrame:
     """Every (record, station) pair at the smallest distance among the record's pairs.
 
     ``rows`` hold ``dr_no``, ``lat``, ``lon`` and the ``keep`` columns. Distances
@@ -131,8 +148,8 @@ def nearest_per_record(rows: DataFrame, stations: DataFrame, keep: list[str] | t
     with a partial aggregate, so copies of a record become one row with a
     count before the per-record window takes the minimum. Ties all stay.
     """
-    near = nearest_sites(rows, station_sites(stations), site_cols=_SITE_COLS, **search)
-    collapsed = near.groupBy("dr_no", *keep, *_SITE_COLS, "distance_km").agg(F.count(F.lit(1)).alias("_n"))
+    near = nearest_sites(rows, station_sites(stations), site_cols=site_cols, **search)
+    collapsed = near.groupBy("dr_no", *keep, *site_cols, "distance_km").agg(F.count(F.lit(1)).alias("_n"))
     best = F.min("distance_km").over(Window.partitionBy("dr_no"))
     return collapsed.withColumn("_best", best).where(F.col("distance_km") == F.col("_best")).drop("_best")
 
@@ -140,35 +157,41 @@ def nearest_per_record(rows: DataFrame, stations: DataFrame, keep: list[str] | t
 def nearest_rows_per_record(rows: DataFrame, stations: DataFrame, **search) -> DataFrame:
     """Like :func:`nearest_per_record`, one output row per input row and tie.
 
-    The per-record minimum is a partial aggregate (copies of a hot record
-    collapse map-side) joined back to the rows; adaptive execution splits the
-    join if one record holds a large share of the rows. Copies stay the real
-    rows they are; nothing is re-expanded from counts.
+    The rows are read, and their distances computed, once. Copies are repeated
+    from their count in chunks that are dealt out to all tasks first.
     """
-    near = nearest_sites(rows, station_sites(stations), site_cols=_SITE_COLS, **search)
-    best = near.groupBy("dr_no").agg(F.min("distance_km").alias("_best"))
-    return near.join(best, "dr_no").where(F.col("distance_km") == F.col("_best")).drop("_best")
+    kept = nearest_per_record(rows, stations, **search)
+    chunks = kept.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / _COPIES))))
+    size = F.least(F.col("_n") - F.col("_chunk") * _COPIES, F.lit(_COPIES)).cast("int")
+    spread = chunks.withColumn("_copies", size).drop("_n", "_chunk").hint("rebalance")
+    return spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies")))).drop("_copies", "_copy")
+
+
+def nearest_firearm_pairs(incidents: DataFrame, stations: DataFrame, weapon: str = "1", **search) -> DataFrame:
+    """Weighted pairs (``_n`` rows each) of firearm records and their nearest stations, with both places."""
+    rows = firearm_rows(incidents, weapon).select("dr_no", F.year("date_occ").alias("year"), "lat", "lon")
+    kept = nearest_per_record(rows, stations, ["year", "lat", "lon"], _PLACED_SITE_COLS, **search)
+    return kept.withColumnsRenamed({"station_lat": "site_lat", "station_lon": "site_lon"})
 
 
 def nearest_distance(
-    incidents: DataFrame, stations: DataFrame, by: str = "year", weapon: str = "1", **search
+    incidents: DataFrame, stations: DataFrame, by: str = "year", weapon: str = "1", method: str = "haversine", **search
 ) -> DataFrame:
-    rows = firearm_rows(incidents, weapon).select("dr_no", F.year("date_occ").alias("year"), "lat", "lon")
-    kept = nearest_per_record(rows, stations, ["year"], **search)
-    out = _summarise(kept, by, weight="_n")
+    kept = nearest_firearm_pairs(incidents, stations, weapon, **search)
+    out = _summarise(kept.withColumn("distance_km", _distance_to_station(method)), by, weight="_n")
     if by == "year":
         return sort_small_result(out, "year")
     return sort_small_result(out, F.col("incident_count").desc(), "division")
 
 
-def nearest_distance_by_year(spark: SparkSession, base: str) -> DataFrame:
+def nearest_distance_by_year(spark: SparkSession, base: str, method: str = "haversine") -> DataFrame:
     """Firearm incidents: mean distance to the nearest station and count, by year."""
-    return nearest_distance(inputs.incidents(spark, base), inputs.stations(spark, base), "year")
+    return nearest_distance(inputs.incidents(spark, base), inputs.stations(spark, base), "year", method=method)
 
 
-def nearest_distance_by_division(spark: SparkSession, base: str) -> DataFrame:
+def nearest_distance_by_division(spark: SparkSession, base: str, method: str = "haversine") -> DataFrame:
     """Firearm incidents: mean distance to the nearest station and count, by division."""
-    return nearest_distance(inputs.incidents(spark, base), inputs.stations(spark, base), "division")
+    return nearest_distance(inputs.incidents(spark, base), inputs.stations(spark, base), "division", method=method)
 
 
 _NEAREST = f"""{_FIRE},
@@ -199,6 +222,56 @@ WITH {_NEAREST} SELECT dr_no, station_id, division, d AS distance_km FROM np
 """
 
 
+# --- both distance formulas --------------------------------------------------------------
+
+
+def compare_formulas(incidents: DataFrame, stations: DataFrame, **search) -> DataFrame:
+    """The groups of all four distance summaries, with their mean distance by either formula.
+
+    Assigned and nearest pairs are each found once and summed by year and by
+    division in the same pass.
+    """
+    fire = firearm_rows(incidents).select("dr_no", F.year("date_occ").alias("year"), "area", "lat", "lon")
+    pairs = {
+        "assigned": assigned_pairs(fire, stations).withColumn("_n", F.lit(1)),
+        "nearest": nearest_firearm_pairs(incidents, stations, **search),
+    }
+    by_year = F.grouping("division") == 1
+    parts = []
+    for kind, found in pairs.items():
+        means = []
+        for method in DISTANCE_METHODS:
+            km = _distance_to_station(method)
+            counted = F.sum(F.when(km.isNotNull(), F.col("_n")))
+            means.append((F.sum(F.col("_n") * km) / counted).alias(f"{method}_km"))
+        grouped = found.groupingSets([["year"], ["division"]], "year", "division")
+        name = F.when(by_year, f"{kind}_distance_by_year").otherwise(f"{kind}_distance_by_division")
+        parts.append(grouped.agg(name.alias("analysis"), F.sum("_n").alias("incident_count"), *means))
+    return parts[0].unionByName(parts[1]).select("analysis", "year", "division", "incident_count", "haversine_km", "cosine_km")
+
+
+def distance_formula_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Mean station distances by the haversine formula and by the law of cosines, side by side."""
+    return compare_formulas(inputs.incidents(spark, base), inputs.stations(spark, base))
+
+
+_FORMULA_MEANS = f"""count(*) AS incident_count, avg(d) AS haversine_km,
+       avg({duck_cosine_law('lat', 'lon', 'y', 'x')}) AS cosine_km"""
+
+DISTANCE_FORMULA_COMPARISON_SQL = f"""
+WITH {_NEAREST.replace("s.prec,", "s.prec, s.x, s.y,")},
+ap AS (SELECT fire.*, s.division, s.x, s.y, {duck_haversine('fire.lat', 'fire.lon', 's.y', 's.x')} AS d
+       FROM fire JOIN police_stations s ON s.prec = fire.area)
+SELECT 'assigned_distance_by_year' AS analysis, year, NULL AS division, {_FORMULA_MEANS} FROM ap GROUP BY year
+UNION ALL SELECT 'assigned_distance_by_division', NULL, division, {_FORMULA_MEANS} FROM ap GROUP BY division
+UNION ALL SELECT 'nearest_distance_by_year', year, NULL, {_FORMULA_MEANS} FROM np GROUP BY year
+UNION ALL SELECT 'nearest_distance_by_division', NULL, division, {_FORMULA_MEANS} FROM np GROUP BY division
+"""
+
+
+# --- all pairs ------------------------------------------------------------------------------
+
+
 def station_distances(incidents: DataFrame, stations: DataFrame,
                       max_broadcast_sites: int = DEFAULT_MAX_BROADCAST_SITES) -> DataFrame:
     """All (firearm row, station row) pairs with their distance.
@@ -231,22 +304,24 @@ FROM fire, police_stations s
 
 
 def nearest_vs_assigned(incidents: DataFrame, stations: DataFrame, **search) -> DataFrame:
-    """Per distinct firearm (dr_no, area, lat, lon): assigned and nearest distances."""
+    """Per distinct firearm (dr_no, area, lat, lon): assigned and nearest distances.
+
+    Both distances are computed next to the scan, so places are grouped only once.
+    """
     keys = ["dr_no", "area", "lat", "lon"]
-    places = firearm_rows(incidents).select(*keys).distinct()
-    near = nearest_sites(places, station_sites(stations), site_cols=_SITE_COLS, **search)
-    nearest = near.groupBy(*keys).agg(
+    sites = station_sites(stations)
+    rows = firearm_rows(incidents).select(*keys)
+    own = rows.join(sites, rows["area"] == sites["precinct"], "left").select(
+        *keys, _distance_to_station().alias("_assigned")
+    )
+    near = nearest_sites(own, sites, site_cols=["precinct"], **search)
+    if sites.where(F.col("site_lat").isNotNull() & F.col("site_lon").isNotNull()).isEmpty():
+        near = own.withColumns({"precinct": F.lit(None).cast("int"), "distance_km": F.lit(None).cast("double")})
+    return near.groupBy(*keys).agg(
+        F.min("_assigned").alias("assigned_distance_km"),
         F.min("distance_km").alias("nearest_distance_km"),
         F.max(F.coalesce(F.col("precinct") == F.col("area"), F.lit(False))).alias("nearest_is_assigned"),
     )
-    assigned = assigned_pairs(places, stations).groupBy(*keys).agg(F.min("distance_km").alias("assigned_distance_km"))
-    out = places.join(nearest, keys, "left").join(assigned, keys, "left")
-    return out.select(
-        *keys,
-        "assigned_distance_km",
-        "nearest_distance_km",
-        F.coalesce("nearest_is_assigned", F.lit(False)).alias("nearest_is_assigned"),
-    )
 
 
 def nearest_vs_assigned_station(spark: SparkSession, base: str) -> DataFrame:

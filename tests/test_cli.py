@@ -24,3 +24,12 @@ def test_run_and_write(spark):
     assert cli.main(["day_parts.incidents_by_part_of_day", table_dir("sf0.001"), "--write", out]) == 0
     rows = spark.read.parquet(out).collect()
     assert {r.part_of_day for r in rows} <= {"Morning", "Afternoon", "Evening", "Night"}
+
+
+def test_parameters_by_name(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "result")
+    job = ["stations.assigned_distance_by_year", table_dir("sf0.001"), "--write", out]
+    assert cli.main([*job, "--set", "method=cosine"]) == 0
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(SystemExit):
+        cli.main([*job, "--set", "formula=cosine"])

@@ -28,6 +28,17 @@ def test_matches_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, base), sql, base)
 
 
+@pytest.mark.parametrize("n", [0, 5, 7, 10**6])
+def test_preview_shows_rows_of_the_table(spark, n):
+    from beatline.plans import inputs
+
+    table = inputs.incidents(spark, table_dir("odd"))
+    shown = curation.incident_preview(spark, table_dir("odd"), n)
+    assert shown.schema == table.schema
+    assert shown.count() == min(n, table.count())
+    assert shown.exceptAll(table).count() == 0
+
+
 def test_merge_rerun_is_unchanged(spark):
     base = table_dir("odd")
     out = tempfile.mkdtemp(prefix="merge-")

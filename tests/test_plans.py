@@ -3,7 +3,7 @@ shuffle, and filters and column choices reach the Parquet scans."""
 
 import pytest
 
-from beatline.plans import calendar, curation, day_parts, income, places, profiles, stations
+from beatline.plans import calendar, curation, day_parts, income, places, profiles, sql_forms, stations
 from sql_compare import table_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -47,3 +47,24 @@ def test_top_months_reads_only_the_date(spark, capsys):
     text = plan_text(calendar.top_months_per_year(spark, table_dir("sf0.001")), capsys)
     scans = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert scans and all(line.strip() == "ReadSchema: struct<date_occ:string>" for line in scans)
+
+
+# How often each analysis reads the newer extract.
+READS = [
+    (stations.nearest_station_per_incident, 1), (stations.approx_distance_quantiles_by_division, 1),
+    (stations.nearest_vs_assigned_station, 1), (stations.distance_formula_comparison, 2),
+    (sql_forms.nearest_distance_by_year_sql, 1), (sql_forms.nearest_distance_by_division_sql, 1),
+]
+
+
+@pytest.mark.parametrize("job,reads", READS, ids=[j.__name__ for j, _ in READS])
+def test_extracts_are_read_no_more_than_needed(spark, capsys, job, reads):
+    text = plan_text(job(spark, table_dir("sf0.001")), capsys)
+    assert sum("Location" in line and "incidents_2020s" in line for line in text.splitlines()) == reads
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
+
+
+def test_repeated_records_are_found_by_hash(spark, capsys):
+    text = plan_text(curation.duplicate_record_report(spark, table_dir("sf0.001")), capsys)
+    shuffled = text.split("Exchange\n")[1:]
+    assert shuffled and all("mocodes" not in part.split("Arguments")[0] for part in shuffled)

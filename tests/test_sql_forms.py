@@ -30,3 +30,9 @@ def test_sql_and_dataframe_forms_agree_in_order(spark):
     a = [tuple(r) for r in sql_forms.top_months_per_year_sql(spark, base).collect()]
     b = [tuple(r) for r in calendar.top_months_per_year(spark, base).collect()]
     assert a == b
+
+
+def test_many_stations_take_the_grid_search(spark, monkeypatch):
+    base = table_dir("odd")
+    monkeypatch.setattr(sql_forms, "DEFAULT_MAX_BROADCAST_SITES", 3)
+    assert_same_rows(sql_forms.nearest_distance_by_division_sql(spark, base), stations.NEAREST_DISTANCE_BY_DIVISION_SQL, base)

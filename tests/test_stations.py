@@ -18,6 +18,7 @@ CASES = [
     (stations.incidents_near_stations, stations.INCIDENTS_NEAR_STATIONS_SQL),
     (stations.station_coverage_gaps, stations.STATION_COVERAGE_GAPS_SQL),
     (stations.nearest_station_distance_bands, stations.NEAREST_STATION_DISTANCE_BANDS_SQL),
+    (stations.distance_formula_comparison, stations.DISTANCE_FORMULA_COMPARISON_SQL),
     (stations.nearest_distance_trend_by_area, stations.NEAREST_DISTANCE_TREND_BY_AREA_SQL),
 ]
 
@@ -120,3 +121,32 @@ def test_grid_nearest_equals_brute_force_mixed_density(spark):
     best = pairs.withColumn("m", F.min("d").over(Window.partitionBy("pid"))).where("d = m")
     assert grid == {(r.pid, r.sid) for r in best.collect()}
     assert {sid for pid, sid in grid if pid == 900} == {0, 2000}
+
+
+def test_both_formulas_agree_within_a_metre(spark):
+    base = table_dir("sf0.001")
+    rows = stations.distance_formula_comparison(spark, base).collect()
+    assert len({r.analysis for r in rows}) == 4
+    assert all(abs(r.haversine_km - r.cosine_km) < 1e-3 for r in rows)
+    by_year = {r.year: r.avg_distance_km for r in stations.nearest_distance_by_year(spark, base, method="cosine").collect()}
+    assert by_year == {r.year: round(r.cosine_km, 3) for r in rows if r.analysis == "nearest_distance_by_year"}
+
+
+def test_often_exported_record_keeps_all_its_rows(spark):
+    """A made-up record with 2,500 copies at one place and one row at a farther place."""
+    from pyspark.sql import functions as F
+
+    copies = spark.range(2500).select(F.lit("a").alias("dr_no"), F.lit(34.0).alias("lat"), F.lit(-118.0).alias("lon"))
+    far = spark.createDataFrame([("a", 35.0, -118.0), ("b", 35.0, -118.0)], "dr_no string, lat double, lon double")
+    sites = [(-118.0, 34.01, 1, "ONE", 1), (-118.0, 34.01, 2, "TWO", 2), (-118.0, 33.0, 3, "FAR", 3), (None, None, 4, "NONE", 4)]
+    table = spark.createDataFrame(sites, "x double, y double, fid int, division string, prec int")
+    counts = stations.nearest_rows_per_record(copies.unionAll(far), table).groupBy("dr_no", "division").count().collect()
+    assert {tuple(r) for r in counts} == {("a", "ONE", 2500), ("a", "TWO", 2500), ("b", "ONE", 1), ("b", "TWO", 1)}
+
+
+def test_places_without_any_located_station(spark):
+    base = table_dir("sf0.001")
+    unlocated = inputs.stations(spark, base).selectExpr("cast(null as double) x", "cast(null as double) y", "fid", "division", "prec")
+    rows = stations.nearest_vs_assigned(inputs.incidents(spark, base), unlocated)
+    assert rows.count() == stations.nearest_vs_assigned_station(spark, base).count()
+    assert rows.where("nearest_distance_km is not null or assigned_distance_km is not null or nearest_is_assigned").isEmpty()
