@@ -9,7 +9,8 @@ question with new parameters replaces equal values by equal values, so
 windows that hold a value mapped to several don't count.
 
 Everything runs on Spark SQL functions. The benchmark's windows are broadcast
-only when they are few enough, and joined by a shuffle otherwise.
+when they are few enough. Otherwise a bit table of fixed size goes ahead of the
+join, and only the corpus's windows that it lets through are shuffled.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ LEAST_SHARE = 0.5
 # So many words in one piece are a leak, however long the item.
 LONG_PART = 50
 _BROADCAST_ROWS = 200_000
+_BIT_ROWS = 1 << 21
 
 # Units that may follow a number.
 UNITS = (
@@ -37,17 +39,18 @@ UNITS = (
 def canonical_words(text) -> F.Column:
     """Array of words; slots read ``1#`` (number), ``2#`` (unit) or ``3#`` (name) and their value.
 
-    A capitalised word counts as a name unless it may open a sentence. Null and
-    empty texts have no words.
+    A capitalised word counts as a name unless it may open a sentence. Runs of
+    white space count as one space, so line breaks change nothing. Null and empty
+    texts have no words. No pattern repeats a group, so runs of any length pass.
     """
-    marked = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), "#", " ")
-    named = F.regexp_replace(marked, r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{Ll}+)(?![\p{L}])", "3#$1")
-    lower = F.lower(named)
+    spaced = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\s\p{Z}#]+", " ")
+    named = F.regexp_replace(spaced, r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{Ll}+)(?![\p{L}])", "3#$1")
+    lower = F.regexp_replace(F.lower(named), "[.,](?![0-9])", " ")
     has_number = lower.rlike("[0-9] |[0-9]{2}|[0-9]$|[0-9][^#]")
-    numbered = F.regexp_replace(lower, r"(?<![\p{L}\p{N}])([0-9]+(?:[.,][0-9]+)*)(?![#0-9\p{L}])", " 1#$1 ")
+    numbered = F.regexp_replace(lower, r"(?<![\p{L}\p{N}])([0-9][0-9.,]*)(?![#0-9\p{L}])", " 1#$1 ")
     measured = F.regexp_replace(numbered, rf"(1#[0-9.,]+ +)({UNITS})(?!\p{{L}})", "$12#$2")
     ready = F.when(has_number, measured).otherwise(lower)
-    return F.filter(F.split(ready, r"(?:[^\p{L}\p{N}#.,]|[.,](?![0-9]))+"), lambda w: w != "")
+    return F.filter(F.split(ready, r"[^\p{L}\p{N}#.,]+"), lambda w: w != "")
 
 
 def with_value(value, use) -> F.Column:
@@ -83,15 +86,49 @@ def item_words(text) -> F.Column:
     return with_value(canonical_words(text), chosen)
 
 
-def short_windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """(doc_id, doc_at, hash) of all windows of fewer words, with slots and with plain words."""
-    words = texts.select("doc_id", canonical_words("text").alias("_words"))
-    forms = words.select("doc_id", F.explode(F.array("_words", plain_words("_words"))).alias("_words"))
-    coded = forms.select("doc_id", F.transform("_words", lambda w: F.xxhash64(F.substring_index(w, "#", 1))).alias("_coded"))
-    sized = coded.select("doc_id", "_coded", F.explode(F.array(*map(F.lit, lengths))).alias("_n"))
-    starts = F.sequence(F.lit(1), F.size("_coded") - F.col("_n") + 1)
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice("_coded", i, F.col("_n"))))
-    return sized.where(F.size("_coded") >= F.col("_n")).select("doc_id", F.posexplode(hashes).alias("doc_at", "hash"))
+def unnamed_words(words) -> F.Column:
+    """Canonical words with names as plain words; numbers and units stay slots."""
+    return F.transform(words, lambda w: F.when(F.startswith(w, F.lit("3#")), F.substring(w, 3, 1 << 30)).otherwise(w))
+
+
+def document_windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """(doc_id, doc_at, hash) of all windows of every length in ``lengths`` and of ``WINDOW`` words.
+
+    Windows over a name come a second time with the name as a plain word: in titles
+    and copies in other capitals any word may look like a name. Short windows come
+    with plain numbers too.
+    """
+
+    def coded(words) -> F.Column:
+        return F.transform(words, lambda w: F.xxhash64(F.substring_index(w, "#", 1)))
+
+    def hashes(codes, length: int, starts=None) -> F.Column:
+        every = F.when(F.size(codes) >= length, F.sequence(F.lit(1), F.size(codes) - (length - 1)))
+        starts = F.coalesce(every if starts is None else starts, F.array().cast("array<int>"))
+        return F.transform(
+            starts, lambda i: F.struct((i - 1).alias("doc_at"), F.xxhash64(F.slice(codes, i, length)).alias("hash"))
+        )
+
+    words = texts.select("doc_id", F.explode(F.array(canonical_words("text"))).alias("words"))
+    names = F.filter(F.transform("words", lambda w, i: F.when(F.startswith(w, F.lit("3#")), i + 1)), lambda i: i.isNotNull())
+    rows = words.select("doc_id", "words", coded("words").alias("codes"), names.alias("names"))
+    last = F.size("codes") - (WINDOW - 1)
+    over_names = F.array_distinct(F.flatten(F.transform(
+        F.filter("names", lambda p: F.greatest(p - (WINDOW - 1), F.lit(1)) <= F.least(p, last)),
+        lambda p: F.sequence(F.greatest(p - (WINDOW - 1), F.lit(1)), F.least(p, last)),
+    )))
+
+    def windows(form, length: int) -> F.Column:
+        return with_value(coded(form), lambda codes: hashes(codes, length))
+
+    found = [
+        with_value(F.col("codes"), lambda c: hashes(c, WINDOW)),
+        F.when(F.size("names") > 0, with_value(coded(unnamed_words("words")), lambda c: hashes(c, WINDOW, over_names))),
+    ]
+    for form in ("words", unnamed_words("words"), plain_words("words")) if lengths else ():
+        found += [windows(form, length) for length in lengths]
+    every = F.flatten(F.array_compact(F.array(*found)))
+    return rows.select("doc_id", F.inline(every)).select("doc_id", F.col("doc_at"), F.col("hash"))
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -99,6 +136,21 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.limit(_BROADCAST_ROWS + 1).count() <= _BROADCAST_ROWS else df
 
 
+def join_windows(spread: DataFrame, windows: DataFrame) -> DataFrame:
+    """``spread`` joined with ``windows`` on ``hash``, without shuffling windows of no use.
+
+    Many benchmark windows are first broadcast as a bit table of at most ``_BIT_ROWS``
+    rows of 64 bits; only windows whose bit is set go on to the join.
+    """
+    if windows.limit(_BROADCAST_ROWS + 1).count() <= _BROADCAST_ROWS:
+        return spread.join(F.broadcast(windows), "hash")
+    row = F.pmod(F.shiftrightunsigned("hash", 6), F.lit(_BIT_ROWS)).alias("_row")
+    bit = F.expr("shiftleft(1L, cast(hash & 63 AS INT))")
+    table = windows.select(row, bit.alias("_bit")).groupBy("_row").agg(F.bit_or("_bit").alias("_bits"))
+    likely = spread.withColumn("_row", row).join(F.broadcast(table), "_row").where(F.col("_bits").bitwiseAND(bit) != 0)
+    return likely.drop("_row", "_bits").join(windows, "hash")
+
+
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """(item_id, form, n_words, hash, item_at, place, slots, n_windows) of every telling window.
 
@@ -163,12 +215,9 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_share: flo
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     windows = benchmark_windows(benchmark).checkpoint()
-    spread = texts.select("doc_id", F.posexplode(template_windows(canonical_words("text"))).alias("doc_at", "hash"))
     lengths = [r.n_words for r in windows.where(F.col("n_words") < WINDOW).select("n_words").distinct().collect()]
-    if lengths:
-        spread = spread.unionByName(short_windows(texts, lengths))
     matches = (
-        spread.join(_small(windows.drop("slots", "n_words")), "hash")
+        join_windows(document_windows(texts, lengths), windows.drop("slots", "n_words"))
         .withColumn("run", F.col("doc_at") - F.col("item_at"))
         .checkpoint()
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -30,18 +30,22 @@ FURNITURE, MAIN, FRAME = range(3)
 # Text goes only where furniture is this likely.
 DROP_FROM = 0.5
 
-# Raw text runs to its end tag or the end of the page. The other silent elements
-# need an end tag: without one, only the tag itself is left out.
+# Raw text runs to its end tag or the end of the page.
 _RAW = "script|style|textarea|iframe"
-_SILENT = "noscript|template|select|button|svg|object|annotation|annotation-xml"
-_EMPTY = r"""(?:svg|annotation)(?:[^>"']|"[^"]*"|'[^']*')*/>"""
+# A quote opens a value only straight after "="; elsewhere it is an ordinary character.
+_ATTRIBUTES = r"""(?>[^>=]+|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+"""
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<title(?=[\s/>]).*?(?:</title\s*>|(?=</head\s*>|<body[\s>]))"""
-    rf"""|<(?!{_EMPTY})(?P<silent>{_SILENT})(?=[\s/>]).*?</(?P=silent)\s*>|<[!?][^>]*(?:>|\Z)"""
-    r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>|(?P<text>[^<]+|<)""",
+    rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*(?:>|\Z)"""
+    rf"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>|(?P<endless></?[a-zA-Z].*)"""
+    r"""|(?P<text>[^<]+|<)""",
     re.DOTALL | re.IGNORECASE,
 )
+# Elements whose content isn't shown, with where they end. Without an end tag, only the tag is left out.
+_SILENT = {
+    tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE)
+    for tag in "noscript template select button svg object video audio canvas annotation annotation-xml".split()
+} | {"title": re.compile(r"</title\s*>|(?=</head\s*>|<body[\s>])", re.IGNORECASE)}
+_MAY_CLOSE_ITSELF = ("svg", "annotation")
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
@@ -70,34 +74,76 @@ class Node:
         self.characters = self.linked = 0
 
 
+class OpenElements:
+    """The elements around the current place of a page, and the innermost one of each tag."""
+
+    def __init__(self) -> None:
+        self.stack, self.places = [(0, "html")], defaultdict(list)
+
+    def open(self, node: int, tag: str) -> None:
+        self.places[tag].append(len(self.stack))
+        self.stack.append((node, tag))
+
+    def innermost(self, tags) -> int:
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def close(self, place: int) -> None:
+        """Close the element at ``place`` and all inside it; 0 closes none."""
+        while place and len(self.stack) > place:
+            self.places[self.stack.pop()[1]].pop()
+
+
+class SilentEnds:
+    """Where unseen elements end; looks at every part of a page once for each tag."""
+
+    def __init__(self, page: str) -> None:
+        self.page, self.found = page, {}
+
+    def after(self, tag: str, at: int) -> int:
+        """The end of an element whose content starts at ``at``, or ``at`` if it has no end tag."""
+        start, end = self.found.get(tag, (-1, -1))
+        if start < at:
+            m = _SILENT[tag].search(self.page, at)
+            start, end = self.found[tag] = m.span() if m else (len(self.page) + 1, -1)
+        return max(at, end)
+
+
 def parse_blocks(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """Block elements, parents first, and (element, text) runs in page order.
 
-    Inline elements belong to their block. Missing and stray end tags are
-    tolerated. Text is decoded, with single spaces; empty runs are left out.
+    Inline elements belong to their block. Missing and stray end tags and quotes
+    are tolerated; from a tag that never ends, the page is text. Text is decoded,
+    with single spaces; empty runs are left out. Time grows with the page's length.
     """
-    nodes, stack, runs, pieces = [Node("html", "", -1)], [0], [], []
-    links, linked = 0, 0
+    nodes, around, runs, pieces = [Node("html", "", -1)], OpenElements(), [], []
+    links, linked, at, ends = 0, 0, 0, SilentEnds(page)
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            runs.append((stack[-1], text))
-            nodes[stack[-1]].characters += len(text)
-            nodes[stack[-1]].linked += min(linked, len(text))
+            node = around.stack[-1][0]
+            runs.append((node, text))
+            nodes[node].characters += len(text)
+            nodes[node].linked += min(linked, len(text))
         linked = 0
 
-    for m in _TOKEN.finditer(page):
-        if m["text"]:
-            pieces.append(m["text"])
-            linked += len(m["text"]) if links else 0
+    while at < len(page):
+        m = _TOKEN.match(page, at)
+        at = m.end()
+        text = m["text"] or m["endless"]
+        if text:
+            pieces.append(text)
+            linked += len(text) if links else 0
             continue
         if not m["tag"]:
             continue
         tag, closes = m["tag"].lower(), bool(m["close"])
-        if tag == "a":
+        if tag in _SILENT:
+            if not closes and not (tag in _MAY_CLOSE_ITSELF and m["attributes"].endswith("/")):
+                at = ends.after(tag, at)
+        elif tag == "a":
             links = 0 if closes else 1
         elif tag == "br":
             pieces.append(" ")
@@ -105,22 +151,17 @@ def parse_blocks(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             flush()
             links = 0
             if closes:
-                at = next((i for i in range(len(stack) - 1, 0, -1) if nodes[stack[i]].tag == tag), 0)
-                if at:
-                    del stack[at:]
+                around.close(around.innermost([tag]))
                 continue
-            if nodes[stack[-1]].tag == "p":
-                stack.pop()
-            ends, holders = _ENDS.get(tag, ((), ()))
-            for i in range(len(stack) - 1, 0, -1) if ends else ():
-                if nodes[stack[i]].tag in ends:
-                    del stack[i:]
-                    break
-                if nodes[stack[i]].tag in holders:
-                    break
-            nodes.append(Node(tag, m["attributes"], stack[-1]))
+            if around.stack[-1][1] == "p":
+                around.close(len(around.stack) - 1)
+            ended, holders = _ENDS.get(tag, ((), ()))
+            last = around.innermost(ended)
+            if last > around.innermost(holders):
+                around.close(last)
+            nodes.append(Node(tag, m["attributes"], around.stack[-1][0]))
             if tag != "hr":
-                stack.append(len(nodes) - 1)
+                around.open(len(nodes) - 1, tag)
     flush()
     return nodes, runs
 

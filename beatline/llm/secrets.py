@@ -7,15 +7,18 @@ configuration syntax: assignments become (name, literal) pairs, a name assigned
 to another name passes its literal on, and a literal is reported (``named``)
 when the name it reaches is sensitive and the literal looks random enough.
 
-Positions count code points; ends are exclusive. A null text has no spans.
+Positions count code points; ends are exclusive. A null text has no spans. Time
+grows with a text's length, also where it is one unbroken run.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +42,12 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 # A declared type, such as str, string | null, Optional[str] or &'static str.
 _ONE_TYPE = r"[A-Za-z_][\w.]*(?:[\[<][\w.,|<>\[\] \t]*[\]>])?(?:\[\])?"
-_TYPE = rf"&?(?:'[a-z]+ )?{_ONE_TYPE}(?:[ \t]*\|[ \t]*{_ONE_TYPE})*\??"
+_TYPE = rf"(?>&?(?:'[a-z]+ )?{_ONE_TYPE}(?:[ \t]*\|[ \t]*{_ONE_TYPE})*\??)"
+# A name begins with the first letter of an unbroken run of its characters and ends with
+# the run, so each run is tried once, however long it is.
 # name = "literal", name: 'literal', name := bare, "name" => other_name, name: type = "literal"
 _PAIR = re.compile(
-    r"""(?P<name>[A-Za-z_][A-Za-z0-9_.\-]*)["'\]]*"""
+    r"""(?<![A-Za-z0-9_.\-])[0-9.\-]*+(?P<name>[A-Za-z_][A-Za-z0-9_.\-]*+)["'\]]*+"""
     rf"""(?:[?!]?[ \t]*:[ \t]*{_TYPE}(?=[ \t]*=[ \t]*["']|[ \t]+=[ \t]))?"""
     r"""[ \t]*(?::=|=>|=(?!=)|:(?!//))[ \t]*"""
     r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){}\[\]]+))"""
@@ -103,8 +108,9 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if "=" in text or ":" in text:
         known = sorted((start, end) for _, start, end in found)
+        reach = list(accumulate((end for _, end in known), max, initial=0))
         for start, end in sorted(set(named_literals(text))):
-            if not any(a < end and start < b for a, b in known):
+            if reach[bisect_left(known, (end,))] <= start:  # no known span overlaps
                 found.append(("named", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -1,5 +1,8 @@
 """Questions are found verbatim and with other parameters; all are made up."""
 
+import textwrap
+
+from beatline.llm import decontamination
 from beatline.llm.decontamination import benchmark_leaks, without_leaks
 
 ASKED = "Tom has 12 apples and gives 5 of the 12 apples to Mary before she walks 3 km to the old market."
@@ -61,3 +64,31 @@ def test_long_part_of_a_long_item(spark, table, prose):
     texts = [f"{prose(1)} {' '.join(item[60:160])} {prose(2)}", f"{prose(3)} {' '.join(item[60:90])} {prose(4)}"]
     leaks = benchmark_leaks(table(texts), benchmark).collect()
     assert [r.doc_id for r in leaks] == [0] and leaks[0].share < 0.5
+
+
+def test_copies_with_other_line_breaks_and_capitals(spark, table, prose):
+    item = (
+        "On Monday Maria Gomez and Peter Brook met Anna Lee near Lake Como while Tom Ford, Lucy Hale and Omar Reyes "
+        "waited for Nina Park at the station with 12 heavy bags of salt."
+    )
+    benchmark = spark.createDataFrame([(9, item)], "item_id long, text string")
+    copies = [textwrap.fill(item, width) for width in (20, 40, 60)]
+    copies += [item.replace(" ", "  "), item.replace(" ", "\r\n"), item.title(), item.title().replace("12", "40"), item.upper()]
+    texts = [f"{prose(i)} {copy}\n{prose(50 + i)}" for i, copy in enumerate(copies)] + [prose(i).title() for i in range(20, 30)]
+    assert {r.doc_id for r in benchmark_leaks(table(texts), benchmark).collect()} == set(range(len(copies)))
+
+
+def test_long_unbroken_runs(spark, table):
+    runs = ["-" * 1_000_000, " " * 1_000_000, "1," * 500_000, "1" * 1_000_000 + "a", ".,;" * 300_000, "Aa" * 500_000, "#" * 100_000]
+    texts = [run + "\n" + ASKED for run in runs] + runs
+    benchmark = spark.createDataFrame([(9, ASKED)], "item_id long, text string")
+    assert {r.doc_id for r in benchmark_leaks(table(texts), benchmark).collect()} == set(range(len(runs)))
+
+
+def test_large_benchmarks_give_the_same_leaks(spark, table, prose, monkeypatch):
+    benchmark = spark.createDataFrame([(i, prose(i, 25)) for i in range(40)] + [(99, ASKED)], "item_id long, text string")
+    texts = [prose(500 + i) + " " + prose(i, 25) for i in range(0, 40, 3)] + [ASKED.replace("12", "40"), prose(900)]
+    few = {tuple(r) for r in benchmark_leaks(table(texts), benchmark).collect()}
+    monkeypatch.setattr(decontamination, "_BROADCAST_ROWS", 10)
+    assert {tuple(r) for r in benchmark_leaks(table(texts), benchmark).collect()} == few
+    assert {r[1] for r in few} == {*range(0, 40, 3), 99}

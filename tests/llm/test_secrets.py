@@ -1,5 +1,7 @@
 """Secrets are found at exact places; every credential here is made up."""
 
+import time
+
 from beatline.llm.secrets import find_secrets, mask_secrets, secret_spans, secrets_by_document
 
 HEX = "0123456789abcdef0123"
@@ -48,3 +50,21 @@ def test_columns_on_odd_rows(table):
     assert [found[i].spans for i in range(4)] == ["", "", "hex:2:22", "hex:2:22"]
     assert found[0].base_sha256 == found[1].base_sha256
     assert secrets_by_document(table([])).count() == 0
+
+
+def test_time_grows_with_length_only():
+    literal = "pX9#kd82!mQz"
+    runs = ["a" * 10**6, "a-" * 10**6, "a." * 10**6, "x:" + "a<b>|" * 10**5, "token" + " " * 10**6, 'a="' * 10**5]
+    start = time.monotonic()
+    for run in runs:
+        text = f'{run}!\npwd = "{literal}"'
+        at = text.index(literal)
+        assert ("named", at, at + len(literal)) in secret_spans(text)
+    assert len(secret_spans(f'pwd = "{literal}"\n' * 50_000)) == 50_000
+    assert time.monotonic() - start < 60
+
+
+def test_options_and_numbered_names():
+    literal = "kd82=Qz7mXp4w"
+    for start in ("--db-pwd=", "-pwd=", "9pwd=", "a.b.pwd:", "$pwd = "):
+        assert secret_spans(f"{start}{literal}") == [("named", len(start), len(start) + len(literal))], start
