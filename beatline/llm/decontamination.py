@@ -46,11 +46,14 @@ def canonical_words(text) -> F.Column:
     spaced = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\s\p{Z}#]+", " ")
     named = F.regexp_replace(spaced, r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{Ll}+)(?![\p{L}])", "3#$1")
     lower = F.regexp_replace(F.lower(named), "[.,](?![0-9])", " ")
-    has_number = lower.rlike("[0-9] |[0-9]{2}|[0-9]$|[0-9][^#]")
-    numbered = F.regexp_replace(lower, r"(?<![\p{L}\p{N}])([0-9][0-9.,]*)(?![#0-9\p{L}])", " 1#$1 ")
-    measured = F.regexp_replace(numbered, rf"(1#[0-9.,]+ +)({UNITS})(?!\p{{L}})", "$12#$2")
-    ready = F.when(has_number, measured).otherwise(lower)
-    return F.filter(F.split(ready, r"[^\p{L}\p{N}#.,]+"), lambda w: w != "")
+
+    def with_slots(lower) -> F.Column:
+        has_number = lower.rlike("[0-9] |[0-9]{2}|[0-9]$|[0-9][^#]")
+        numbered = F.regexp_replace(lower, r"(?<![\p{L}\p{N}])([0-9][0-9.,]*)(?![#0-9\p{L}])", " 1#$1 ")
+        measured = F.regexp_replace(numbered, rf"(1#[0-9.,]+ +)({UNITS})(?!\p{{L}})", "$12#$2")
+        return F.when(has_number, measured).otherwise(lower)
+
+    return F.array_remove(F.split(with_value(lower, with_slots), r"[^\p{L}\p{N}#.,]+"), "")
 
 
 def with_value(value, use) -> F.Column:
