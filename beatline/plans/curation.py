@@ -31,7 +31,7 @@ from beatline.sources.writers import read_or_empty, read_written, write_partitio
 ARREST_STATUSES = ("AA", "JA")
 
 
-def _out(spark: SparkSession, output: str | None, name: str, base: str) -> str:
+def table_path(spark: SparkSession, output: str | None, name: str, base: str) -> str:
     """The given output path, else a table folder specific to the source folder."""
     if output:
         return output
@@ -44,7 +44,7 @@ def _out(spark: SparkSession, output: str | None, name: str, base: str) -> str:
 
 def load_incidents(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Both extracts, every row, dates parsed; written as the incident table."""
-    path = write_table(inputs.incidents(spark, base), _out(spark, output, "incidents", base))
+    path = write_table(inputs.incidents(spark, base), table_path(spark, output, "incidents", base))
     return read_written(spark, path, CLEAN_INCIDENT_SCHEMA)
 
 
@@ -56,7 +56,7 @@ FROM {INCIDENTS_ALL}
 
 def load_income(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Write the income table with the money text as a whole number; read it back."""
-    path = write_table(inputs.income(spark, base), _out(spark, output, "income", base))
+    path = write_table(inputs.income(spark, base), table_path(spark, output, "income", base))
     return read_written(spark, path)
 
 
@@ -65,7 +65,7 @@ LOAD_INCOME_SQL = f"SELECT zip_code, community, {duck_income('median_income')} A
 
 def load_geocodes(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Write the geocode table with ZIPs cut after their first digit run; read it back."""
-    path = write_table(inputs.geocodes(spark, base), _out(spark, output, "geocodes", base))
+    path = write_table(inputs.geocodes(spark, base), table_path(spark, output, "geocodes", base))
     return read_written(spark, path)
 
 
@@ -74,7 +74,7 @@ LOAD_GEOCODES_SQL = f"SELECT lat, lon, {duck_zip('zip_code')} AS zip_code FROM g
 
 def load_stations(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Write the station table with descriptive column names; read it back."""
-    path = write_table(rename_stations(inputs.stations(spark, base)), _out(spark, output, "stations", base))
+    path = write_table(rename_stations(inputs.stations(spark, base)), table_path(spark, output, "stations", base))
     return read_written(spark, path)
 
 
@@ -231,7 +231,7 @@ def merge_incident_extracts(
     The new snapshot is written beside the one it is made from, and counts from
     the moment its version number is added: a run that breaks off changes nothing.
     """
-    path = _out(spark, output, "incidents_curated", base)
+    path = table_path(spark, output, "incidents_curated", base)
     version = read_or_empty(spark, f"{path}/versions", _VERSIONS_SCHEMA).agg(F.max("version")).first()[0]
     curated = read_curated(spark, path).select(
         "dr_no", F.lit(0).alias("_age"),
@@ -246,7 +246,7 @@ def merge_incident_extracts(
     conflicts = rows.join(mixed.select("dr_no", F.col("state").alias("_age")), ["dr_no", "_age"], "left_semi")
     write_table(
         clean_incidents(conflicts.select(*INCIDENT_NAMES).distinct()),
-        _out(spark, conflicts_output, "incident_conflicts", base),
+        table_path(spark, conflicts_output, "incident_conflicts", base),
     )
     spark.range(new, new + 1).toDF("version").coalesce(1).write.mode("append").parquet(f"{path}/versions")
     return read_curated(spark, path)
@@ -344,8 +344,8 @@ def validate_incidents(
     checked = check_rows(read_incident_extracts(spark, base, source_column="source"))
     passing = checked.where(F.col("reason").isNull()).select(*INCIDENT_NAMES)
     failing = checked.where(F.col("reason").isNotNull()).select("dr_no", "source", "reason")
-    write_table(passing, _out(spark, clean_output, "incidents_validated", base))
-    path = write_table(failing, _out(spark, quarantine_output, "incidents_quarantine", base))
+    write_table(passing, table_path(spark, clean_output, "incidents_validated", base))
+    path = write_table(failing, table_path(spark, quarantine_output, "incidents_quarantine", base))
     return read_written(spark, path)
 
 
@@ -374,7 +374,7 @@ def write_partitioned(spark: SparkSession, incidents: DataFrame, path: str) -> D
 
 def write_partitioned_incidents(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Write cleaned incidents partitioned by year and area; read the table back."""
-    return write_partitioned(spark, inputs.incidents(spark, base), _out(spark, output, "incidents_by_year_area", base))
+    return write_partitioned(spark, inputs.incidents(spark, base), table_path(spark, output, "incidents_by_year_area", base))
 
 
 WRITE_PARTITIONED_INCIDENTS_SQL = f"""

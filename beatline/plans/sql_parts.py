@@ -41,6 +41,15 @@ def duck_valid_hhmm(col: str) -> str:
     )
 
 
+def duck_event_minute() -> str:
+    """Minutes from 1970 to an incident's date and time, NULL if either is unreadable."""
+    t = "TRY_CAST(time_occ AS INT)"
+    return (
+        f"(CASE WHEN {duck_valid_hhmm('time_occ')} THEN date_diff('day', DATE '1970-01-01', {duck_date('date_occ')}) * 1440 "
+        f"+ {t} // 100 * 60 + {t} % 100 END)"
+    )
+
+
 def duck_haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     a = (
         f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
