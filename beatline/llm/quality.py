@@ -1,10 +1,11 @@
 """Text quality by votes of the nearest labelled documents.
 
-Each text becomes counts of terms that do not depend on its language: hashed
-triples of character classes (letter run, capital, digit, each punctuation
-mark, ...) and how often a word repeats the word before it. A truncated
-singular value decomposition of the labelled texts gives a latent space of a
-few dimensions. The labelled vectors are broadcast (their number is bounded by
+Each text becomes counts of two kinds of terms. Some don't depend on its
+language: hashed triples of character classes (letter run, capital, digit, each
+punctuation mark, ...) and how often a word repeats the word before it. The others
+are its hashed words, rare ones weighing more. A truncated singular value
+decomposition of the labelled texts gives a latent space of a few dimensions, in
+which texts about the same things or written in the same way lie close. The labelled vectors are broadcast (their number is bounded by
 a parameter); every document's cosine with each of them is computed exactly, in
 blocks, and the nearest ones vote, weighted by similarity.
 """
@@ -26,7 +27,11 @@ from beatline.sources.tables import read_table
 
 KEEP_FROM = 0.7
 _HASHED = 1 << 11
+_STYLE = _HASHED + 2
+_TERMS = _STYLE + _HASHED
 _BLOCK = 512
+# Length of a text's word terms next to its style terms, which have length 1.
+_WORDS = 0.5
 
 _CLASS = np.full(256, 1, dtype=np.uint8)  # letters, among them all non-ASCII bytes
 _CLASS[:32] = 38
@@ -40,7 +45,7 @@ _CLASS[list(_PUNCTUATION)] = np.arange(6, 6 + len(_PUNCTUATION))
 
 def text_terms(raw: np.ndarray, words: WordHasher) -> np.ndarray:
     """Square roots of the shares of a text's terms; all zero without text."""
-    out = np.zeros(_HASHED + 2, dtype=np.float32)
+    out = np.zeros(_TERMS, dtype=np.float32)
     if not len(raw):
         return out
     classes = _CLASS[raw]
@@ -52,12 +57,20 @@ def text_terms(raw: np.ndarray, words: WordHasher) -> np.ndarray:
     hashes = words.words(raw)
     out[_HASHED] = (hashes[1:] == hashes[:-1]).sum() / max(1, len(hashes))
     out[_HASHED + 1] = 1 - out[_HASHED]
+    out[_STYLE:] = np.bincount(hashes >> np.uint64(53), minlength=_HASHED) / max(1, len(hashes))
     return np.sqrt(out)
 
 
+def weighted(terms: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """Rows of terms with words weighted by ``rarity`` and scaled to their length."""
+    words = unit_rows(terms[:, _STYLE:] * rarity)
+    return np.concatenate([terms[:, :_STYLE], _WORDS * words], axis=1)
+
+
 class Neighbours(NamedTuple):
     """Labelled unit vectors in the latent space that ``projection`` leads to."""
 
+    rarity: np.ndarray
     projection: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
@@ -65,7 +78,7 @@ class Neighbours(NamedTuple):
     sharpness: int = 8
 
     def place(self, terms: np.ndarray) -> np.ndarray:
-        return unit_rows(terms @ self.projection)
+        return unit_rows(weighted(terms, self.rarity) @ self.projection)
 
     def score(self, terms: np.ndarray) -> np.ndarray:
         """Share of label 1 among the nearest labelled vectors, by similarity.
@@ -85,20 +98,30 @@ def unit_rows(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
-def fit_neighbours(terms: np.ndarray, labels: np.ndarray, dimensions: int = 16) -> Neighbours:
-    """Latent space and vectors of labelled rows, from the terms' Gram matrix."""
-    terms = unit_rows(terms)
-    _, axes = np.linalg.eigh(terms.T @ terms)
-    projection = np.ascontiguousarray(axes[:, -dimensions:], dtype=np.float32)
-    return Neighbours(projection, unit_rows(terms @ projection), labels.astype(np.float32))
+def main_axes(rows: np.ndarray, dimensions: int, rounds: int = 4) -> np.ndarray:
+    """The first right singular vectors, by power iteration on a random start that is always the same."""
+    start = np.random.default_rng(3).standard_normal((rows.shape[1], dimensions + 16), dtype=np.float32)
+    for _ in range(rounds):
+        start, _ = np.linalg.qr(rows.T @ (rows @ start))
+    _, _, turn = np.linalg.svd(rows @ start, full_matrices=False)
+    return np.ascontiguousarray((start @ turn.T)[:, :dimensions])
+
+
+def fit_neighbours(terms: np.ndarray, labels: np.ndarray, dimensions: int = 32) -> Neighbours:
+    """Latent space and vectors of labelled rows."""
+    held = np.count_nonzero(terms[:, _STYLE:], axis=0)
+    rarity = np.log((1 + len(terms)) / (1 + held)).astype(np.float32)
+    rows = weighted(terms, rarity)
+    projection = main_axes(rows, dimensions)
+    return Neighbours(rarity, projection, unit_rows(rows @ projection), labels.astype(np.float32))
 
 
 @F.arrow_udf(T.BinaryType())
 def term_column(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Column of :func:`text_terms` as float32 bytes."""
+    """Column of :func:`text_terms` as float16 bytes."""
     words = WordHasher()
     for batch in texts:
-        yield pa.array((text_terms(raw, words).tobytes() for raw in text_buffers(batch)), pa.binary())
+        yield pa.array((text_terms(raw, words).astype(np.float16).tobytes() for raw in text_buffers(batch)), pa.binary())
 
 
 def score_column(model: Neighbours, text: str = "text"):
@@ -126,8 +149,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = 2000)
     sample = balanced_sample(documents.select("doc_id", "text"), labels, "quality", per_class)
     rows = sample.select("doc_id", "_label", term_column("text").alias("terms")).toArrow().sort_by("doc_id")
     if not len(rows):
-        return Neighbours(*(np.ones(s, dtype=np.float32) for s in ((_HASHED + 2, 1), (1, 1), (1,))))
-    terms = np.array([np.frombuffer(t.as_py(), dtype=np.float32) for t in rows["terms"]])
+        return Neighbours(*(np.ones(s, dtype=np.float32) for s in (_HASHED, (_TERMS, 1), (1, 1), 1)))
+    terms = np.array([np.frombuffer(t.as_py(), dtype=np.float16) for t in rows["terms"]], dtype=np.float32)
     return fit_neighbours(terms, rows["_label"].to_numpy())
 
 

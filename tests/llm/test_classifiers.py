@@ -1,5 +1,7 @@
 """Held-out accuracy of both classifiers on made-up documents."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +32,16 @@ def test_quality(labelled):
     assert len(rows) == 60 and sum((r.score >= 0.7) == bool(r.quality) for r in rows) >= 58
 
 
+def test_quality_by_vocabulary_alone(spark, table):
+    """Made-up texts of equal form whose words alone tell good from bad."""
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 8))) for _ in range(400)]
+    texts = [" ".join(rng.choices(words[i % 2 :: 2], k=60)) for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    rows = quality_scores(table(texts), labels.where(~fifth("doc_id")), 200).where(fifth("doc_id")).collect()
+    assert sum((r.score >= 0.5) == r.doc_id % 2 for r in rows) >= 0.95 * len(rows)
+
+
 def test_toxicity_and_its_sentences(labelled):
     documents, labels = labelled
     scored = toxicity_scores(documents, labels.where(~fifth("doc_id")), 100).join(labels, "doc_id").where(fifth("doc_id"))
