@@ -154,14 +154,12 @@ def daily_area_counts(incidents: DataFrame, fill_days: bool = True) -> DataFrame
     )
     if not fill_days:
         return daily
-    spine = (
-        daily.groupBy("area")
-        .agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
-        .select("area", F.explode(F.sequence("_first", "_last")).alias("day"))
-    )
-    return spine.join(daily, ["area", "day"], "left").withColumn(
-        "day_count", F.coalesce(F.col("day_count"), F.lit(0)).cast("bigint")
-    )
+    # Every row brings along the days without incidents up to the next row.
+    following = F.date_sub(F.lead("day").over(Window.partitionBy("area").orderBy("day")), 1)
+    spread = daily.withColumn("_until", F.coalesce(following, "day"))
+    days = spread.select("area", F.col("day").alias("_own"), F.explode(F.sequence("day", "_until")).alias("day"), "day_count")
+    count = F.when(F.col("day") == F.col("_own"), F.col("day_count")).otherwise(0).cast("bigint")
+    return days.select("area", "day", count.alias("day_count"))
 
 
 def rolling_day_counts(incidents: DataFrame, days: int = 28) -> DataFrame:

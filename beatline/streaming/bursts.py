@@ -1,151 +1,60 @@
-"""Bursts at one coordinate, kept by a stateful streaming job.
+"""Bursts at one coordinate, kept current while incidents stream in.
 
-State per coordinate is its list of bursts as intervals ``(start, end, count)``
-in seconds: maximal runs of events whose consecutive gaps are at most
-``gap_seconds``. Arriving events, in any order and however late, are merged
-into those intervals: sorted together, a new run starts wherever a start lies
-more than the gap after every earlier end. State therefore grows with the
-number of bursts at a place, not with its rows.
-
-Each micro-batch emits the full interval list of every coordinate it touched;
-the batch writer appends them to a change log partitioned by batch id
-(replays overwrite their own partition). The current bursts are, per
-coordinate, the intervals of its latest batch.
+Every micro-batch is reduced to the moments that it adds: a place, a minute and how
+many incidents happened there and then. It writes them to a folder of its own, so a
+batch that is replayed after a failure replaces itself, and storage grows with the
+moments and not with the number of batches. Bursts are runs of moments, so an incident that
+arrives late joins, or connects, the bursts it belongs to, however old they are.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from beatline.functions import hhmm_minutes, is_located, parse_report_date
+from beatline.operators.bursts import bursts
+from beatline.plans.places import timed_events
+from beatline.sources.tables import clean_incidents
+from beatline.sources.writers import read_or_empty
 
-# The state update runs in Python workers. Ship this module's functions by
-# value, so workers need not have the package installed or on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_STATE = T.StructType(
-    [
-        T.StructField("starts", T.ArrayType(T.LongType())),
-        T.StructField("ends", T.ArrayType(T.LongType())),
-        T.StructField("counts", T.ArrayType(T.LongType())),
-    ]
-)
-_OUT = T.StructType(
+_MOMENTS = T.StructType(
     [
         T.StructField("lat", T.DoubleType()),
         T.StructField("lon", T.DoubleType()),
-        T.StructField("start_sec", T.LongType()),
-        T.StructField("end_sec", T.LongType()),
-        T.StructField("incident_count", T.LongType()),
+        T.StructField("_sec", T.LongType()),
+        T.StructField("_ts", T.TimestampNTZType()),
+        T.StructField("n", T.LongType()),
     ]
 )
 
 
-def merge_intervals(starts, ends, counts, gap: int):
-    """Merge intervals (and single events as zero-length intervals) whose gap
-    is at most ``gap``; returns arrays of starts, ends and summed counts."""
-    s, e, c = np.asarray(starts, np.int64), np.asarray(ends, np.int64), np.asarray(counts, np.int64)
-    if len(s) == 0:
-        return s, e, c
-    order = np.lexsort((e, s))
-    s, e, c = s[order], e[order], c[order]
-    reach = np.maximum.accumulate(e)
-    new = np.ones(len(s), dtype=bool)
-    new[1:] = s[1:] - reach[:-1] > gap
-    first = np.flatnonzero(new)
-    return s[first], np.maximum.reduceat(e, first), np.add.reduceat(c, first)
-
-
-def _updater(gap: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            old_s, old_e, old_c = state.get
-            s, e, c = (np.asarray(v, np.int64) for v in (old_s, old_e, old_c))
-        else:
-            s = e = c = np.empty(0, np.int64)
-        # Fold the key's rows in chunk by chunk: memory holds the bursts and one
-        # chunk, however many rows one busy place receives in a micro-batch.
-        for chunk in batches:
-            uniq, n = np.unique(chunk["_sec"].to_numpy(np.int64), return_counts=True)
-            s, e, c = merge_intervals(
-                np.concatenate([s, uniq]), np.concatenate([e, uniq]), np.concatenate([c, n.astype(np.int64)]), gap
-            )
-        state.update((s.tolist(), e.tolist(), c.tolist()))
-        yield pd.DataFrame(
-            {"lat": key[0], "lon": key[1], "start_sec": s, "end_sec": e, "incident_count": c}
-        )
+def store_moments(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Write the moments of one micro-batch of raw incident rows."""
+    moments = timed_events(clean_incidents(batch)).groupBy("lat", "lon", "_sec", "_ts").agg(F.count(F.lit(1)).alias("n"))
+    moments.write.mode("overwrite").parquet(f"{root}/moments/batch_id={batch_id}")
 
-    return update
 
-
-def event_seconds(rows: DataFrame) -> DataFrame:
-    """Located rows with a valid date and HHMM time as seconds since the epoch."""
-    occ = parse_report_date("date_occ")
-    minutes = hhmm_minutes("time_occ")
-    usable = rows.where(is_located() & occ.isNotNull() & minutes.isNotNull())
-    return usable.select("lat", "lon", (F.unix_date(occ).cast("long") * 86400 + minutes.cast("long") * 60).alias("_sec"))
-
-
-def ntz_from_seconds(c: F.Column) -> F.Column:
-    """A timestamp without time zone from seconds since 1970-01-01 00:00."""
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(c / 86400).cast("int"))
-    secs = c % 86400
-    return F.make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day),
-        F.floor(secs / 3600).cast("int"), F.floor(secs % 3600 / 60).cast("int"), F.lit(0),
-    )
+def current_bursts(spark: SparkSession, root: str, gap_minutes: int = 60, min_events: int = 3) -> DataFrame:
+    """Bursts among all moments stored so far."""
+    moments = read_or_empty(spark, f"{root}/moments", _MOMENTS)
+    found = bursts(moments, ["lat", "lon"], "_sec", "_ts", gap_minutes * 60, min_events, count_col="n")
+    return found.select("lat", "lon", "burst_start", "burst_end", "incident_count")
 
 
 def run_burst_stream(
     spark: SparkSession, stream: DataFrame, root: str, checkpoint: str, gap_minutes: int = 60, min_events: int = 3
 ) -> DataFrame:
-    events = event_seconds(stream)
-    updates = events.groupBy("lat", "lon").applyInPandasWithState(
-        _updater(gap_minutes * 60), _OUT, _STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    log = f"{root}/changes"
+    """Store the moments of all available input and return the bursts."""
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(log)
-        )
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_moments(batch, batch_id, root)
 
     query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(append)
+        stream.writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return current_bursts(spark, log, min_events)
-
-
-def current_bursts(spark: SparkSession, log: str, min_events: int = 3) -> DataFrame:
-    schema = T.StructType(_OUT.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        changes = spark.read.schema(schema).parquet(log)
-    except AnalysisException:
-        changes = spark.createDataFrame([], schema)
-    latest = F.max("batch_id").over(Window.partitionBy("lat", "lon"))
-    current = changes.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest"))
-    return current.where(F.col("incident_count") >= min_events).select(
-        "lat", "lon",
-        ntz_from_seconds(F.col("start_sec")).alias("burst_start"),
-        ntz_from_seconds(F.col("end_sec")).alias("burst_end"),
-        "incident_count",
-    )
+    return current_bursts(spark, root, gap_minutes, min_events)

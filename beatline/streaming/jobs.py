@@ -25,7 +25,7 @@ from beatline.streaming.running import run_snapshot_query
 # Part of every stream's table and checkpoint location. Raise it when a query's
 # state layout changes, so a new version starts fresh state instead of failing
 # to restore the old one.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def _place(spark: SparkSession, base: str, name: str) -> tuple[str, str]:

@@ -3,7 +3,7 @@ shuffle, and filters and column choices reach the Parquet scans."""
 
 import pytest
 
-from beatline.plans import calendar, curation, day_parts, income, places, profiles, sql_forms, stations
+from beatline.plans import calendar, curation, day_parts, income, models, places, profiles, sql_forms, stations
 from sql_compare import table_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -49,10 +49,11 @@ def test_top_months_reads_only_the_date(spark, capsys):
     assert scans and all(line.strip() == "ReadSchema: struct<date_occ:string>" for line in scans)
 
 
-# How often each analysis reads the newer extract.
+# How often the plan of each analysis reads the newer extract; 0 if its input is written once before.
 READS = [
     (stations.nearest_station_per_incident, 1), (stations.approx_distance_quantiles_by_division, 1),
     (stations.nearest_vs_assigned_station, 1), (stations.distance_formula_comparison, 2),
+    (calendar.rolling_28_day_counts_by_area, 1), (models.monthly_count_forecast, 0), (models.kmeans_hotspot_clusters, 0),
     (sql_forms.nearest_distance_by_year_sql, 1), (sql_forms.nearest_distance_by_division_sql, 1),
 ]
 

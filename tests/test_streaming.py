@@ -112,11 +112,43 @@ def test_burst_stream_merges_late_events_across_batches(spark):
     assert_same_rows(final, places.LOCATION_BURSTS_SQL, src)
 
 
-def test_merge_intervals_bridges_and_keeps_gaps():
-    from beatline.streaming.bursts import merge_intervals
-
-    s, e, c = merge_intervals([0, 7200, 3600, 20000, 20000], [0, 7200, 3600, 20000, 20000], [1, 1, 1, 1, 2], 3600)
-    assert list(s) == [0, 20000] and list(e) == [7200, 20000] and list(c) == [3, 3]
+def _incidents(spark, rows):
+    """Raw incident rows from (area, date, time, number), made up for the test."""
+    from beatline.schemas import RAW_INCIDENT_SCHEMA
+
+    table = spark.createDataFrame(rows, "area int, d string, time_occ string, n int")
+    mine = table.selectExpr(
+        "area", "date_format(to_date(d), 'MM/dd/yyyy') || ' 12:00:00 AM' AS date_occ", "time_occ", "34.0D AS lat",
+        "-118.0D AS lon", "explode(array_repeat(1, n)) AS one",
+    ).drop("one")
+    return spark.createDataFrame([], RAW_INCIDENT_SCHEMA).unionByName(mine, allowMissingColumns=True)
+
+
+def test_late_event_connects_two_bursts_and_a_replay_changes_nothing(spark):
+    from beatline.streaming.bursts import current_bursts, store_moments
+
+    root = os.path.join(tempfile.mkdtemp(prefix="bursts-"), "t")
+    day = "2021-03-01"
+    store_moments(_incidents(spark, [(1, day, "1000", 2), (1, day, "1030", 1), (1, day, "1200", 3)]), 0, root)
+    assert sorted(r.incident_count for r in current_bursts(spark, root).collect()) == [3, 3]
+    for _ in range(2):
+        store_moments(_incidents(spark, [(1, day, "1115", 1), (1, day, "1601", 2)]), 1, root)
+        found = current_bursts(spark, root).collect()
+        assert [(str(r.burst_start), str(r.burst_end), r.incident_count) for r in found] == [(f"{day} 10:00:00", f"{day} 12:00:00", 7)]
+
+
+def test_late_rows_revise_alerts(spark):
+    """Five incidents a day, then 12 on one day; late rows raise the days before it, and another day."""
+    folder = tempfile.mkdtemp(prefix="alerts-")
+    days = [f"2021-01-{d:02}" for d in range(1, 32)] + [f"2021-02-{d:02}" for d in range(1, 10)]
+    rows = [(1, d, "1200", 5) for d in days] + [(1, "2021-02-10", "1200", 12), (2, "2021-02-10", "1200", 50)]
+    _incidents(spark, rows).write.parquet(f"{folder}/incidents_2010s.parquet")
+    first = jobs.area_alert_stream(spark, folder).collect()
+    assert [(r.area, str(r.day), r.day_count, r.trailing_mean) for r in first] == [(1, "2021-02-10", 12, 5.0)]
+    late = [(1, "2021-01-20", "1200", 40), (1, "2021-02-09", "1200", 20)]
+    _incidents(spark, late).write.parquet(f"{folder}/incidents_2020s.parquet")
+    second = jobs.area_alert_stream(spark, folder).collect()
+    assert [(str(r.day), r.day_count) for r in second] == [("2021-02-09", 25)]
 
 
 def test_extracts_stored_as_folders_are_read(spark):
