@@ -48,15 +48,17 @@ def interleave(rows: DataFrame, n_shards: int, key: str = "doc_id", source: str
 
     Shard sizes differ by at most one row. Rows without a source form a source
     of their own; rows that repeat a key are ordered by ``slot`` arbitrarily but
-    each gets its own. ``ranges`` sets how finely ranking is split over tasks.
+    each gets its own. ``ranges`` sets how finely ranking is split over tasks. Other
+    columns are kept whatever their names; existing ``shard`` and ``slot`` are replaced.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    own = [c for c in rows.columns if c not in ("shard", "slot")]
-    mixed = F.xxhash64(F.lit(seed), F.col(key))
-    shuffled = rows.select(*own, mixed.alias("_mixed")).withColumn(
+    own = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")])
+    keys = [F.col(f"`{c}`").alias(name) for c, name in ((key, "_key"), (source, "_source"))]
+    mixed = F.xxhash64(F.lit(seed), F.col(f"`{key}`"))
+    shuffled = rows.select(own.alias("_row"), *keys, mixed.alias("_mixed")).withColumn(
         "_range", F.floor(F.pmod(F.shiftright("_mixed", 16), F.lit(_HASHES)) * ranges / _HASHES).cast("int")
     )
-    by_source = _ranked(shuffled, [source], "_range", ["_mixed", key], "_rank")
+    by_source = _ranked(shuffled, ["_source"], "_range", ["_mixed", "_key"], "_rank")
     fraction = (F.col("_rank") + F.lit(0.5)) / F.col("_rank_of")
     spread = (
         by_source.withColumn("_fraction", fraction)
@@ -65,11 +67,11 @@ def interleave(rows: DataFrame, n_shards: int, key: str = "doc_id", source: str
         .drop("_rank", "_rank_of")
         .checkpoint(eager=True)
     )
-    placed = _ranked(spread, ["_all"], "_range", ["_fraction", "_mixed", key], "_place")
+    placed = _ranked(spread, ["_all"], "_range", ["_fraction", "_mixed", "_key"], "_place")
     shard = F.floor(F.col("_place") * n_shards / F.col("_place_of")).cast("int")
     first = F.ceil(F.col("shard") * F.col("_place_of") / n_shards)
     return placed.withColumn("shard", shard).withColumn("slot", (F.col("_place") - first).cast("long")).select(
-        *own, "shard", "slot"
+        "_row.*", "shard", "slot"
     )
 
 

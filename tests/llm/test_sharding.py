@@ -28,3 +28,11 @@ def test_fewer_rows_than_shards_and_none(spark):
     rows = spark.range(3).select(F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("source"))
     assert sorted(r.slot for r in interleave(rows, 40, ranges=4).collect()) == [0, 0, 0]
     assert interleave(rows.limit(0), 40, ranges=4).count() == 0
+
+
+def test_any_other_column_names(table):
+    names = ["_mixed", "_range", "_all", "_fraction", "_row", "_key", "_source", "_rows", "shard"]
+    docs = table(["a", "b", "c", "d"]).selectExpr("*", *[f"doc_id + {i} AS {n}" for i, n in enumerate(names)])
+    rows = interleave(docs, 2).collect()
+    assert sorted(r.shard for r in rows) == [0, 0, 1, 1]
+    assert all(r[n] == r.doc_id + i for r in rows for i, n in enumerate(names[:-1]))
