@@ -12,14 +12,17 @@ Two strategies give the same rows:
   is below a proven lower bound for every site outside that square, or once
   the square covers every site. The cell size doubles each round, so dense
   areas resolve on fine cells and sparse ones on coarse cells; each round's
-  leftover points are checkpointed to keep lineage short.
+  leftover points are checkpointed to keep lineage short. Points that lie far from
+  all sites after ``ROUNDS`` rounds descend from the coarsest cells to the finest,
+  keeping only cells that may hold their nearest site, so that they never meet all
+  sites of a region.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.functions.geo import EARTH_RADIUS_KM, haversine_km, haversine_sql
@@ -31,6 +34,9 @@ from beatline.session import ensure_checkpoint_dir
 # broadcast; larger site tables take the grid search.
 DEFAULT_MAX_BROADCAST_SITES = 128
 
+# Rounds of doubling cells before the remaining points search from the top.
+ROUNDS = 4
+
 
 def nearest_sites(
     points: DataFrame,
@@ -154,6 +160,11 @@ def _nearest_grid(points, sites, point_lat, point_lon, site_lat, site_lon, site_
     g = float(cell_deg)
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
     while not pending.isEmpty():
+        if len(resolved_parts) == ROUNDS:
+            reach = max(lat_max - lat_min, lon_max - lon_min)
+            far = _nearest_from_above(pending, sites, site_lat, site_lon, site_cols, distance_col, float(cell_deg), reach)
+            resolved_parts.append(far.checkpoint(eager=True))
+            break
         keyed_sites = sites.withColumns({"_ky": F.floor(F.col(site_lat) / g), "_kx": F.floor(F.col(site_lon) / g)})
         cells = pending.withColumns({"_cy": F.floor(F.col("_plat") / g), "_cx": F.floor(F.col("_plon") / g)})
         around = cells.withColumn("_dy", F.explode(offsets)).withColumn("_dx", F.explode(offsets)).withColumns(
@@ -195,6 +206,38 @@ def _nearest_grid(points, sites, point_lat, point_lon, site_lat, site_lon, site_
     return joined.select(*points.columns, *site_cols, distance_col)
 
 
+def _nearest_from_above(pending, sites, site_lat, site_lon, site_cols, distance_col, g, reach):
+    """Nearest sites of points far from all of them, by descending a pyramid of cells.
+
+    Every occupied cell has one of its sites as representative. A cell may hold a
+    point's nearest site only if its representative is no further away than the
+    closest one and the cell's diameter. At most nine cells are at the top, and every cell
+    has four below it.
+    """
+    cell = [F.floor(F.col(c) / g).alias(name) for c, name in ((site_lat, "_y"), (site_lon, "_x"))]
+    one = F.min(F.struct(F.col(site_lat).alias("lat"), F.col(site_lon).alias("lon"))).alias("_site")
+    finest = sites.groupBy(*cell).agg(one).checkpoint(eager=True)
+    by_point = Window.partitionBy("_plat", "_plon")
+    top = max(0, math.ceil(math.log2(max(reach, g) / g / 2)))
+    kept = None
+    for level in range(top, -1, -1):
+        up = [F.shiftright(c, level).alias(c) for c in ("_y", "_x")]
+        cells = finest.groupBy(*up).agg(F.min("_site").alias("_site"))
+        if kept is None:
+            met = pending.crossJoin(F.broadcast(cells))
+        else:
+            above = [F.shiftright(c, 1).alias(f"{c}up") for c in ("_y", "_x")]
+            met = kept.withColumnsRenamed({"_y": "_yup", "_x": "_xup"}).join(cells.select("*", *above), ["_yup", "_xup"])
+        half_diagonal = min(1.0, math.radians(g * 2**level) / math.sqrt(2))
+        diameter = 2 * EARTH_RADIUS_KM * math.asin(half_diagonal)
+        far = met.withColumn("_d", haversine_km("_plat", "_plon", "_site.lat", "_site.lon"))
+        close = far.withColumn("_min", F.min("_d").over(by_point)).where(F.col("_d") <= F.col("_min") + diameter + 1e-6)
+        kept = close.select("_plat", "_plon", "_y", "_x")
+    found = kept.join(sites.select("*", *cell), ["_y", "_x"]).withColumn("_d", haversine_km("_plat", "_plon", site_lat, site_lon))
+    best = found.withColumn("_min", F.min("_d").over(by_point)).where(F.col("_d") == F.col("_min"))
+    return best.select("_plat", "_plon", *site_cols, F.col("_d").alias(distance_col))
+
+
 def _lon_cell_width(band_col: Column, band_deg: float, radius_km: float) -> Column:
     """Longitude width (degrees) of the cells of a latitude band.
 

@@ -177,8 +177,13 @@ def nearest_firearm_pairs(incidents: DataFrame, stations: DataFrame, weapon: str
 def nearest_distance(
     incidents: DataFrame, stations: DataFrame, by: str = "year", weapon: str = "1", method: str = "haversine", **search
 ) -> DataFrame:
-    kept = nearest_firearm_pairs(incidents, stations, weapon, **search)
-    out = _summarise(kept.withColumn("distance_km", _distance_to_station(method)), by, weight="_n")
+    if method == "haversine":
+        rows = firearm_rows(incidents, weapon).select("dr_no", F.year("date_occ").alias("year"), "lat", "lon")
+        kept = nearest_per_record(rows, stations, ["year"], **search)
+    else:
+        pairs = nearest_firearm_pairs(incidents, stations, weapon, **search)
+        kept = pairs.withColumn("distance_km", _distance_to_station(method))
+    out = _summarise(kept, by, weight="_n")
     if by == "year":
         return sort_small_result(out, "year")
     return sort_small_result(out, F.col("incident_count").desc(), "division")

@@ -150,3 +150,24 @@ def test_places_without_any_located_station(spark):
     rows = stations.nearest_vs_assigned(inputs.incidents(spark, base), unlocated)
     assert rows.count() == stations.nearest_vs_assigned_station(spark, base).count()
     assert rows.where("nearest_distance_km is not null or assigned_distance_km is not null or nearest_is_assigned").isEmpty()
+
+
+def test_outlying_points_do_not_meet_all_sites(spark):
+    """Made-up sites in two dense towns, and points on other continents; ties and both sides of the date line."""
+    import random
+
+    from beatline.functions import haversine_km
+    from beatline.operators import nearest
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rng = random.Random(5)
+    sites = [(i, y + rng.uniform(-0.3, 0.3), x + rng.uniform(-0.3, 0.3)) for i in range(400) for y, x in [((34.0, -118.0), (-17.0, 179.6))[i % 2]]]
+    sites += [(1000 + i, y, x) for i, y, x in sites[:20]]
+    points = [(j, rng.uniform(-89, 89), rng.uniform(-180, 180)) for j in range(120)]
+    p = spark.createDataFrame(points, "pid int, lat double, lon double")
+    s = spark.createDataFrame(sites, "sid int, site_lat double, site_lon double")
+    found = {(r.pid, r.sid) for r in nearest.nearest_sites(p, s, max_broadcast_sites=0).collect()}
+    pairs = p.crossJoin(s).withColumn("d", haversine_km("lat", "lon", "site_lat", "site_lon"))
+    best = pairs.withColumn("m", F.min("d").over(Window.partitionBy("pid"))).where("d = m")
+    assert found == {(r.pid, r.sid) for r in best.collect()}
