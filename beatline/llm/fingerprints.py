@@ -61,6 +61,7 @@ class PrefixHashes:
     """The prefix array of one text; the hash of any span takes constant time."""
 
     def __init__(self, points: np.ndarray) -> None:
+        self.points = points
         self.sums = np.zeros(len(points) + 1, dtype=np.uint64)
         for at in range(0, len(points), _BLOCK):
             part = self.sums[at + 1 : at + 1 + _BLOCK]
@@ -83,7 +84,11 @@ class PrefixHashes:
 
 
 def common_extension(a: PrefixHashes, a_start: int, b: PrefixHashes, b_start: int) -> int:
-    """How many code points agree from two positions, by binary search."""
+    """How many code points agree from two positions, by binary search.
+
+    Different spans can share a hash, so the stretch found is compared once; a
+    difference in it, rare as it is, ends the extension.
+    """
     low, high = 0, min(len(a) - a_start, len(b) - b_start)
     while low < high:
         middle = (low + high + 1) // 2
@@ -91,7 +96,8 @@ def common_extension(a: PrefixHashes, a_start: int, b: PrefixHashes, b_start: in
             low = middle
         else:
             high = middle - 1
-    return low
+    differs = a.points[a_start : a_start + low] != b.points[b_start : b_start + low]
+    return int(differs.argmax()) if differs.any() else low
 
 
 def _smallest(hashes: np.ndarray) -> np.ndarray:

@@ -42,3 +42,9 @@ def test_likeness_estimates_shared_part(prose):
 def test_column(table):
     rows = table([None, "", "short", "short", "Short"]).select(text_fingerprint("text").alias("f")).collect()
     assert rows[0] == rows[1] and rows[2] == rows[3] != rows[4]
+
+
+def test_extensions_are_exact_even_if_hashes_agree(monkeypatch):
+    monkeypatch.setattr(PrefixHashes, "span", lambda self, start, end: 0)  # every two spans look equal
+    a, b = (PrefixHashes(code_points(t)) for t in ("xabcdefg", "abcdeFg"))
+    assert common_extension(a, 1, b, 0) == 5 and common_extension(a, 2, b, 1) == 4 and common_extension(a, 0, b, 0) == 0
