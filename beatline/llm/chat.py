@@ -13,19 +13,21 @@ so no text can fake a marker, and reading back is exact.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import AddedToken, Tokenizer
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 LEARNED_ROLE = "assistant"
@@ -45,7 +47,7 @@ def unescape(text: str) -> str:
 
 class Formatted(NamedTuple):
     text: str
-    token_ids: list[int]
+    token_ids: np.ndarray
     token_starts: np.ndarray
     token_ends: np.ndarray
     loss: np.ndarray
@@ -73,19 +75,59 @@ def tokens_in(spans: list[tuple[int, int]], starts: np.ndarray, ends: np.ndarray
     return np.cumsum(edges[:-1]) > 0
 
 
+# Where the vocabulary's texts are split before bytes are joined to tokens.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A run of white space that the pattern keeps in one part, too long for its look-ahead.
+_LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])([^\S\x1c-\x1f]{100000,})(?![\S\x1c-\x1f])")
+
+
+class ChatTokenizer:
+    """Byte-level BPE over a file of ranks, with the markers as special tokens.
+
+    Their ids leave one free after the ranks, the usual place of an end-of-text token.
+    """
+
+    def __init__(self, ranks: str) -> None:
+        pairs = (line.split() for line in ranks.splitlines() if line)
+        tokens = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        first = max(tokens.values()) + 2
+        markers = {marker: first + i for i, marker in enumerate((TURN, TEXT, END))}
+        self._texts = tiktoken.Encoding("chat", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens=markers)
+        self._blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=tokens, special_tokens={})
+        self._sizes = np.zeros(first + len(markers), dtype=np.int64)
+        for token, i in [*tokens.items(), *((m.encode(), i) for m, i in markers.items())]:
+            self._sizes[i] = len(token)
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self._texts.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            parts = _LONG_BLANK.split(text)
+            if len(parts) == 1:
+                raise
+        coders = cycle((self._texts, self._blanks))
+        return np.concatenate([c.encode_to_numpy(part, allowed_special="all") for c, part in zip(coders, parts)])
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids with the start and end of the characters that each token has a part of."""
+        ids, raw = self.ids(text), np.frombuffer(text.encode(), dtype=np.uint8)
+        ends = np.cumsum(self._sizes[ids])
+        starts = ends - self._sizes[ids]
+        if len(raw) > len(text):
+            character = np.cumsum(raw & 0xC0 != 0x80) - 1
+            starts, ends = character[starts], character[ends - 1] + 1
+        return ids, starts, ends
+
+
 @lru_cache(maxsize=2)
-def chat_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.add_special_tokens([AddedToken(m, normalized=False, special=True) for m in (TURN, TEXT, END)])
-    return tokenizer
+def chat_tokenizer(ranks: str) -> ChatTokenizer:
+    return ChatTokenizer(ranks)
 
 
-def format_turns(turns: list[tuple[str | None, str | None]], tokenizer: Tokenizer) -> Formatted:
+def format_turns(turns: list[tuple[str | None, str | None]], tokenizer: ChatTokenizer) -> Formatted:
     text, spans = render(turns)
-    encoded = tokenizer.encode(text, add_special_tokens=False)
-    offsets = np.array(encoded.offsets, dtype=np.int64).reshape(-1, 2)
-    starts, ends = offsets[:, 0], offsets[:, 1]
-    return Formatted(text, encoded.ids, starts, ends, tokens_in(spans, starts, ends))
+    ids, starts, ends = tokenizer.encode(text)
+    return Formatted(text, ids, starts, ends, tokens_in(spans, starts, ends))
 
 
 def read_turns(text: str) -> list[tuple[str, str]]:
@@ -110,28 +152,33 @@ FORMATTED_TYPE = (
 )
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """A tokenizer definition; by default ``byte_bpe_50k.json`` in TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+def read_ranks(path: str | None = None) -> str:
+    """A vocabulary as ranked tokens; by default ``byte_bpe_50k.tiktoken`` in TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as f:
         return f.read()
 
 
-def format_conversations(conversations: DataFrame, definition: str | None = None) -> DataFrame:
+def list_column(rows: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
+    values = np.concatenate([np.empty(0, dtype=kind.to_pandas_dtype()), *rows])
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)], dtype=np.int32), pa.array(values, kind))
+
+
+def format_conversations(conversations: DataFrame, ranks: str | None = None) -> DataFrame:
     """One row per ``conv_id``: ``formatted``, a struct of the rendered text, its
     token ids, their character offsets and the loss mask.
 
     Turns are ordered by ``turn``, then role and text; a null turn comes first.
     A null role or text is rendered as empty. Other columns are ignored.
     """
-    definition = definition or read_tokenizer()
+    ranks = ranks or read_ranks()
 
     @F.arrow_udf(FORMATTED_TYPE)
     def formatted(roles: pa.Array, texts: pa.Array) -> pa.Array:
-        tokenizer = chat_tokenizer(definition)
+        tokenizer = chat_tokenizer(ranks)
         rows = [format_turns(list(zip(r.as_py(), t.as_py())), tokenizer) for r, t in zip(roles, texts)]
         columns = [pa.array([r.text for r in rows], pa.string())]
-        columns += [pa.array([r[i] for r in rows], pa.list_(pa.int32())) for i in (1, 2, 3)]
-        columns.append(pa.array([r.loss for r in rows], pa.list_(pa.bool_())))
+        columns += [list_column([r[i] for r in rows], pa.int32()) for i in (1, 2, 3)]
+        columns.append(list_column([r.loss for r in rows], pa.bool_()))
         return pa.StructArray.from_arrays(columns, ["text", "token_ids", "token_starts", "token_ends", "loss"])
 
     turns = F.array_sort(F.collect_list(F.struct("turn", "role", "text")))
@@ -171,7 +218,7 @@ def read_back(formatted: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct(fields))
 
 
-def conversation_digests(conversations: DataFrame, definition: str | None = None) -> DataFrame:
+def conversation_digests(conversations: DataFrame, ranks: str | None = None) -> DataFrame:
     """Format every conversation and digest its turns and its learned text."""
-    done = format_conversations(conversations, definition)
+    done = format_conversations(conversations, ranks)
     return done.select("conv_id", read_back("formatted").alias("_d")).select("conv_id", "_d.*")
