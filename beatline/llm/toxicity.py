@@ -20,10 +20,13 @@ from pyspark.sql import types as T
 
 from beatline.llm.labelled import balanced_sample, crc_fold
 from beatline.llm.shingles import WordHasher, text_buffers
+from beatline.session import ensure_checkpoint_dir
 from beatline.sources.tables import read_table
 
 TOXIC_FROM = 0.5
 _BINS = 1 << 20
+# Words of fewer toxic documents tell nothing.
+_LEAST_TOXIC = 3
 _BIAS = -4.0
 
 _BETWEEN_WORDS = np.ones(256, dtype=bool)
@@ -49,42 +52,29 @@ def _sentence_scores(evidence: np.ndarray) -> np.ndarray:
     return np.where(evidence > 0, 1 / (1 + np.exp(-(evidence + _BIAS))), 0.0)
 
 
-def fit_weights(documents: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, telling: int = 4000,
-                steps: int = 150, penalty: float = 1e-4) -> np.ndarray:
-    """Weights of word bins from (bins, sentences) of documents and their labels.
+def telling_bins(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int, most: int) -> np.ndarray:
+    """The ``most`` bins that toxic documents favour most, from the documents of each kind that hold a bin."""
+    favour = np.log((toxic + 1) / (n_toxic + 2)) - np.log((clean + 1) / (n_clean + 2))
+    favour[toxic < _LEAST_TOXIC] = 0
+    chosen = np.argsort(-favour * np.sqrt(toxic))[:most]
+    return chosen[favour[chosen] > 0]
 
-    Only the ``telling`` bins that toxic documents favour most are fitted; the
-    rest weigh nothing.
-    """
-    weights = np.zeros(_BINS, dtype=np.float32)
-    n_toxic, n_clean = int(toxic.sum()), int((1 - toxic).sum())
-    if not n_toxic:
-        return weights
-    counts = np.zeros((2, _BINS))
-    for (bins, _), y in zip(documents, toxic):
-        counts[int(y)][np.unique(bins)] += 1
-    favour = np.log((counts[1] + 1) / (n_toxic + 2)) - np.log((counts[0] + 1) / (n_clean + 2))
-    favour[counts[1] < 3] = 0
-    chosen = np.argsort(-favour * np.sqrt(counts[1]))[:telling]
-    chosen = chosen[favour[chosen] > 0]
-    column = np.full(_BINS, -1)
-    column[chosen] = np.arange(len(chosen))
 
+def fit_weights(documents: list[np.ndarray], toxic: np.ndarray, words: int, steps: int = 150, penalty: float = 1e-4) -> np.ndarray:
+    """Weights of ``words`` words from the (sentence, word) columns of documents, and their labels."""
     parts, sentence_document, at = [], [], 0
-    for i, (bins, sentences) in enumerate(documents):
-        used = column[bins] >= 0
-        pairs = np.unique(np.stack([sentences[used], column[bins[used]]]), axis=1)
+    for i, pairs in enumerate(documents):
         if pairs.shape[1]:
             own, numbered = np.unique(pairs[0], return_inverse=True)
             parts.append(np.stack([numbered + at, pairs[1]]))
             sentence_document += [i] * len(own)
             at += len(own)
     if not parts:
-        return weights
+        return np.zeros(words)
     sentence, word = np.concatenate(parts, axis=1)
     document = np.array(sentence_document)
 
-    w = np.full(len(chosen), 0.1)
+    w = np.full(words, 0.1)
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
         evidence = np.bincount(sentence, w[word], minlength=at)
@@ -96,8 +86,7 @@ def fit_weights(documents: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarra
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         w -= 0.2 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     w[np.abs(w) < 0.5] = 0
-    weights[chosen] = w
-    return weights
+    return w
 
 
 TOXICITY_TYPE = (
@@ -154,27 +143,55 @@ def toxicity_column(weights: np.ndarray, text: str = "text"):
     return score(text)
 
 
-_WORDS_TYPE = T.StructType().add("bins", T.BinaryType()).add("sentences", T.BinaryType())
-
-
-@F.arrow_udf(_WORDS_TYPE)
-def words_column(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def held_bins(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Column of a text's distinct word bins."""
     words = word_hasher()
     for batch in texts:
-        found = [sentence_words(raw, words) for raw in text_buffers(batch)]
-        columns = [pa.array([f[i].astype(np.int32).tobytes() for f in found], pa.binary()) for i in (0, 1)]
-        yield pa.StructArray.from_arrays(columns, ["bins", "sentences"])
-
-
-def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 2000) -> np.ndarray:
-    """Word weights from at most ``per_class`` toxic and as many clean documents."""
-    sample = balanced_sample(documents.select("doc_id", "text"), labels, "toxic", per_class)
-    rows = sample.select("doc_id", "_label", words_column("text").alias("w")).select("doc_id", "_label", "w.*")
-    rows = rows.toArrow().sort_by("doc_id")
-    bags = [
-        tuple(np.frombuffer(x.as_py(), dtype=np.int32) for x in pair) for pair in zip(rows["bins"], rows["sentences"])
-    ]
-    return fit_weights(bags, rows["_label"].to_numpy())
+        yield pa.array([np.unique(sentence_words(raw, words)[0]) for raw in text_buffers(batch)], pa.list_(pa.int32()))
+
+
+def words_column(chosen: np.ndarray, text: str = "text"):
+    """Column of a text's distinct (sentence, place in ``chosen``) pairs: all sentences, then all places."""
+    shared = SparkSession.active().sparkContext.broadcast(chosen)
+
+    @F.arrow_udf(T.BinaryType())
+    def pairs(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words, place = word_hasher(), np.full(_BINS, -1, dtype=np.int32)
+        place[shared.value] = np.arange(len(shared.value))
+        for batch in texts:
+            found = []
+            for raw in text_buffers(batch):
+                bins, sentences = sentence_words(raw, words)
+                used = place[bins] >= 0
+                pairs = np.stack([sentences[used], place[bins[used]]]).astype(np.int32)
+                found.append(np.unique(pairs, axis=1).tobytes())
+            yield pa.array(found, pa.binary())
+
+    return pairs(text)
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 2000, telling: int = 4000) -> np.ndarray:
+    """Weights of all word bins, from at most ``per_class`` toxic and as many clean documents.
+
+    Only the ``telling`` bins that toxic documents favour most are fitted; the rest
+    weigh nothing. Bins are counted in Spark, and only places of telling words
+    leave it, so long texts among the samples take little memory.
+    """
+    ensure_checkpoint_dir(documents.sparkSession)
+    weights = np.zeros(_BINS, dtype=np.float32)
+    sample = balanced_sample(documents.select("doc_id", "text"), labels, "toxic", per_class).checkpoint()
+    n, n_toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("_label"), F.lit(0))).first()
+    held = sample.select("_label", F.explode(held_bins("text")).alias("bin")).groupBy("bin")
+    counted = held.agg(F.sum("_label").alias("toxic"), F.count(F.lit(1)).alias("n")).where(F.col("toxic") >= _LEAST_TOXIC).toArrow()
+    holding = np.zeros((2, _BINS))
+    holding[:, counted["bin"].to_numpy()] = counted["toxic"].to_numpy(), counted["n"].to_numpy()
+    chosen = telling_bins(holding[0], holding[1] - holding[0], n_toxic, n - n_toxic, telling)
+    if len(chosen):
+        rows = sample.select("doc_id", "_label", words_column(chosen).alias("words")).toArrow().sort_by("doc_id")
+        pairs = [np.frombuffer(w.as_py(), dtype=np.int32).reshape(2, -1) for w in rows["words"]]
+        weights[chosen] = fit_weights(pairs, rows["_label"].to_numpy(), len(chosen))
+    return weights
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, per_class: int = 2000) -> DataFrame:
