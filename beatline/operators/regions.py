@@ -82,13 +82,8 @@ def grid_regions(cells: DataFrame, y: str = "cell_lat", x: str = "cell_lon") ->
     edges = around.join(keyed.select(F.col("_id").alias("dst")), "dst")
     comps = connected_components(keyed.select(F.col("_id").alias("id")), edges)
     ry, rx = unpack_cell(F.col("component"))
-    sized = comps.withColumn("region_cells", F.count(F.lit(1)).over(_by_component())).select(
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("region_cells"))
+    sized = comps.join(sizes, "component").select(
         F.col("id").alias("_id"), ry.alias("region_lat"), rx.alias("region_lon"), "region_cells"
     )
     return keyed.join(sized, "_id").drop("_id")
-
-
-def _by_component():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("component")

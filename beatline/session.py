@@ -8,14 +8,17 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for job output and lineage cuts.
 
-    Order: the session setting ``spark.checkpoint.dir``, the SparkContext's
-    checkpoint folder, then the SQL warehouse folder. All three name storage
-    that every executor sees when the cluster is configured properly.
+    That is the session setting ``spark.checkpoint.dir``, or else the SparkContext's
+    checkpoint folder. A session on one machine may set neither and then uses
+    the SQL warehouse folder; on a cluster that could be a folder of one machine
+    only, so a ValueError asks for the setting.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
