@@ -78,18 +78,21 @@ def near_repeats(incidents: DataFrame, within_km: float = 0.2, within_days: int
         .agg(F.count(F.lit(1)).alias("n"))
         .checkpoint()
     )
-    cells = [F.floor(x / side).alias(name) for name, x in zip("xyz", axes_km())]
-    later = events.select("*", *cells, F.floor(F.col("day") / period).alias("t"))
+    # One hash stands for crime, cell and period; the join checks what it stands for.
+    meeting = F.xxhash64("crm_cd", "x", "y", "z", "t").alias("meeting")
+    cells = {name: F.floor(x / side) for name, x in zip("xyz", axes_km())}
+    later = events.withColumns(cells | {"t": F.floor(F.col("day") / period)}).select(*events.columns, meeting)
 
-    earlier = events.drop("n")
+    earlier = events
     reach = within_km * 1.001
     for name, x in zip("xyz", axes_km()):
         earlier = earlier.withColumn(name, F.explode(F.sequence(F.floor((x - reach) / side), F.floor((x + reach) / side))))
     periods = F.sequence(F.floor((F.col("day") + 1) / period), F.floor((F.col("day") + within_days) / period))
-    earlier = earlier.withColumn("t", F.explode(periods))
+    earlier = earlier.withColumn("t", F.explode(periods)).select("crm_cd", "lat", "lon", "day", meeting)
 
-    a, b = later.alias("a"), earlier.alias("b")
-    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("crm_cd", "x", "y", "z", "t")]
+    # Each event is offered several times, which size estimates don't see: never broadcast that side.
+    a, b = later.alias("a"), earlier.hint("merge").alias("b")
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("meeting", "crm_cd")]
     close = haversine_km("a.lat", "a.lon", "b.lat", "b.lon") <= within_km
     recent = (F.col("a.day") - F.col("b.day")).between(1, within_days)
     repeats = a.join(b, [*same, recent, close], "left_semi")

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from beatline.functions import parse_report_date
 from beatline.plans import leads
@@ -42,6 +43,14 @@ def test_near_repeats_count_each_row_once(spark):
     assert got == [(1, 6, 2, 2 / 6), (2, 2, 0, 0.0), (3, 2, 1, 0.5)]
 
 
+def test_near_repeats_never_broadcast_offered_events(spark, capsys):
+    """Offered events outnumber the rows they come from, so even few rows must meet by a sorted join."""
+    df = spark.createDataFrame([(1, 34.0, -118.0)], "crm_cd int, lat double, lon double")
+    leads.near_repeats(df.withColumn("date_occ", F.current_date())).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_similar_methods_need_three_codes_and_half_of_all(spark):
     """Made-up records: b is like a; c shares too few codes; d comes too late."""
     rows = [
