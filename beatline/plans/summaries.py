@@ -23,27 +23,30 @@ from beatline.sources.tables import INCIDENT_EXTRACTS, clean_incidents, read_inc
 _REGISTERS = 14
 
 
-def merge_summaries(summaries: DataFrame, *keys) -> DataFrame:
-    """One summary for each value of ``keys``."""
-    return summaries.groupBy(*keys).agg(
-        F.sum("n").alias("n"),
-        F.hll_union_agg("places").alias("places"),
-        F.flatten(F.collect_list("ages")).alias("ages"),
+def with_ages(whole: DataFrame, by_age: DataFrame, *keys: str) -> DataFrame:
+    """Summaries from their (n, places) and from one row per age, both by ``keys``."""
+    ages = by_age.select(*keys, F.struct("age", "n").alias("a"))
+    return whole.unionByName(ages, allowMissingColumns=True).groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.first("places", ignorenulls=True).alias("places"), F.collect_list("a").alias("ages")
     )
 
 
-def day_summaries(incidents: DataFrame) -> DataFrame:
-    """(area, day, n, places, ages) of incidents with a readable occurrence date.
+def merge_summaries(summaries: DataFrame, *keys: str) -> DataFrame:
+    """One summary for each value of ``keys``, its list of ages as long as they differ."""
+    whole = summaries.groupBy(*keys).agg(F.sum("n").alias("n"), F.hll_union_agg("places").alias("places"))
+    ages = summaries.select(*keys, F.explode("ages").alias("a")).groupBy(*keys, "a.age").agg(F.sum("a.n").alias("n"))
+    return with_ages(whole, ages, *keys)
 
-    Rows are first reduced to one per age, so a day's list is as long as its ages differ.
-    """
-    place = F.when(is_located(), F.xxhash64("lat", "lon"))
-    by_age = incidents.where("date_occ IS NOT NULL").groupBy("area", F.col("date_occ").alias("day"), "vict_age").agg(
-        F.count(F.lit(1)).alias("n"), F.hll_sketch_agg(place, _REGISTERS).alias("places")
+
+def day_summaries(incidents: DataFrame) -> DataFrame:
+    """(area, day, n, places, ages) of incidents with a readable occurrence date."""
+    rows = incidents.where("date_occ IS NOT NULL").select(
+        "area", F.col("date_occ").alias("day"), F.col("vict_age").alias("age"),
+        F.when(is_located(), F.xxhash64("lat", "lon")).alias("place"),
     )
-    known = F.when(F.col("vict_age") > 0, F.array(F.struct(F.col("vict_age").alias("age"), "n")))
-    none = F.array().cast("array<struct<age:int,n:bigint>>")
-    return merge_summaries(by_age.withColumn("ages", F.coalesce(known, none)), "area", "day")
+    number = F.count(F.lit(1)).alias("n")
+    whole = rows.groupBy("area", "day").agg(number, F.hll_sketch_agg("place", _REGISTERS).alias("places"))
+    return with_ages(whole, rows.where("age > 0").groupBy("area", "day", "age").agg(number), "area", "day")
 
 
 def store_batch(incidents: DataFrame, path: str, batch: str) -> None:
@@ -54,12 +57,15 @@ def store_batch(incidents: DataFrame, path: str, batch: str) -> None:
 def age_at(share: float) -> F.Column:
     """The smallest age that at least ``share`` of a summary's victims of known age don't exceed."""
     total = F.aggregate("ages", F.lit(0).cast("long"), lambda n, a: n + a["n"])
-    rank = F.ceil(F.lit(share) * total)
-    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(None).cast("int").alias("age"))
+    # The rank travels with the fold, as an expression inside its step would be computed for every age.
+    start = F.struct(
+        F.lit(0).cast("long").alias("n"), F.lit(None).cast("int").alias("age"), F.ceil(F.lit(share) * total).alias("rank")
+    )
 
     def step(seen, a):
         n = seen["n"] + a["n"]
-        return F.struct(n.alias("n"), F.coalesce(seen["age"], F.when(n >= rank, a["age"])).alias("age"))
+        age = F.coalesce(seen["age"], F.when(n >= seen["rank"], a["age"]))
+        return F.struct(n.alias("n"), age.alias("age"), seen["rank"].alias("rank"))
 
     return F.aggregate(F.array_sort("ages"), start, step)["age"].cast("double")
 

@@ -33,3 +33,15 @@ def test_batches_add_up_and_replace_themselves(spark):
     assert found == {r.area: r["count"] for r in rows.where("date_occ IS NOT NULL").groupBy("area").count().collect()}
     one_day = summaries.summary_between(stored, first, first).collect()
     assert sum(r.incident_count for r in one_day) == rows.where(rows.date_occ == first).count()
+
+
+def test_ages_of_merged_days_stay_few(spark):
+    """Made-up victims of three ages over 60 days: a longer period lists each age once, whatever its length."""
+    rows = spark.range(600).selectExpr(
+        "int(id % 2) AS area", "date_add(date'2020-01-01', int(id / 10)) AS date_occ", "int(20 + id % 3) AS vict_age",
+        "34.0 AS lat", "-118.0 AS lon",
+    )
+    merged = summaries.merge_summaries(summaries.day_summaries(rows), "area").collect()
+    assert {r.area: (r.n, sorted(map(tuple, r.ages))) for r in merged} == {
+        area: (300, [(20, 100), (21, 100), (22, 100)]) for area in (0, 1)
+    }
