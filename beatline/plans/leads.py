@@ -2,8 +2,8 @@
 
 Pairs are only looked for where they can exist. Incidents close in space and time
 meet in joins on grid cells and periods; incidents of a similar method meet on
-their rarest method codes. Distances, dates and similarities are then checked
-exactly inside the join.
+their rarest pairs of method codes. Distances, dates and similarities are then
+checked exactly inside the join.
 """
 
 from __future__ import annotations
@@ -131,9 +131,9 @@ def similar_methods(
     """Pairs of records of one crime code, close in time, with similar method codes.
 
     Similarity is shared codes over all codes of the pair. With codes sorted from
-    rare to common, two similar records share one of their first few: that many
-    that fewer than the needed codes follow. Records meet on those only, and a pair
-    counts where its first shared code is.
+    rare to common, the first two that similar records share are among the first few
+    of both: that many that fewer than the needed codes follow. Records meet on two
+    such codes, and a pair counts where its first shared ones are.
     """
     ensure_checkpoint_dir(records.sparkSession)
     codes = records.where("date_occ IS NOT NULL AND crm_cd IS NOT NULL").select(
@@ -142,29 +142,40 @@ def similar_methods(
     codes = codes.where(F.size("codes") >= least_shared).checkpoint()
     each = codes.select("dr_no", "crm_cd", "day", F.explode("codes").alias("code"))
     frequency = each.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
-    ranked = F.array_sort(F.collect_list(F.struct("n", "code")))["code"].alias("codes")
-    ordered = each.join(frequency, "code").groupBy("dr_no", "crm_cd", "day").agg(ranked).checkpoint()
+    # Numbers that grow along the sorted codes stand for them.
+    numbers = frequency.orderBy("n", "code").select("code", F.monotonically_increasing_id().alias("number")).checkpoint()
+    ranked = F.array_sort(F.collect_list("number")).alias("codes")
+    ordered = each.join(numbers, "code").groupBy("dr_no", "crm_cd", "day").agg(ranked).checkpoint()
+    width = min(2, least_shared)
     needed = F.greatest(F.lit(least_shared), F.ceil(F.size("codes") * least_similarity)).cast("int")
-    first = F.slice("codes", 1, F.size("codes") - needed + 1)
-    keyed = ordered.withColumn("first", first).withColumn("code", F.explode("first"))
+    ordered = ordered.withColumn("first", F.slice("codes", 1, F.size("codes") - needed + width))
+    keyed = ordered.select("*", F.posexplode("first").alias("at", "x"))
+    if width == 2:
+        keyed = keyed.withColumn("y", F.explode(F.slice("first", F.col("at") + 2, F.size("first"))))
+    key = ["x", "y"][:width]
+    keyed = keyed.select("dr_no", "crm_cd", "day", "codes", F.array(*key).alias("key"))
 
     period = 2 * within_days
     reach = F.sequence(F.floor(F.col("day") / period), F.floor((F.col("day") + within_days) / period))
-    a = keyed.withColumn("t", F.explode(reach)).alias("a")
-    b = keyed.withColumn("t", F.floor(F.col("day") / period)).alias("b")
-    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("crm_cd", "code", "t")]
+    # One hash stands for crime, codes and period; the join checks what it stands for.
+    meeting = F.xxhash64("crm_cd", "key", "t").alias("meeting")
+    a = keyed.withColumn("t", F.explode(reach)).select("dr_no", "crm_cd", "day", "codes", "key", meeting).alias("a")
+    b = keyed.withColumn("t", F.floor(F.col("day") / period)).select("dr_no", "crm_cd", "day", "codes", meeting)
+    b = b.hint("merge").alias("b")
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("meeting", "crm_cd")]
     gap = F.col("b.day") - F.col("a.day")
     once = (gap > 0) | ((gap == 0) & (F.col("a.dr_no") < F.col("b.dr_no")))
-    met_first = F.array_intersect("a.first", "b.first")[0] == F.col("a.code")
-    shared = F.size(F.array_intersect("a.codes", "b.codes"))
-    pairs = a.join(b, [*same, gap.between(0, within_days), once, met_first]).select(
+    both = F.array_intersect("a.codes", "b.codes")
+    shared = F.size(both)
+    met_first = F.slice(both, 1, width) == F.col("a.key")
+    pairs = a.join(b, [*same, gap.between(0, within_days), once, shared >= least_shared, met_first]).select(
         F.least("a.dr_no", "b.dr_no").alias("dr_no_a"),
         F.greatest("a.dr_no", "b.dr_no").alias("dr_no_b"),
         "a.crm_cd",
         shared.alias("shared_codes"),
         (shared / (F.size("a.codes") + F.size("b.codes") - shared)).alias("similarity"),
     )
-    return pairs.where((F.col("shared_codes") >= least_shared) & (F.col("similarity") >= least_similarity))
+    return pairs.where(F.col("similarity") >= least_similarity)
 
 
 def linked_incidents_by_method(spark: SparkSession, base: str) -> DataFrame:

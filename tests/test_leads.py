@@ -1,3 +1,6 @@
+import itertools
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +63,17 @@ def test_similar_methods_need_three_codes_and_half_of_all(spark):
     df = spark.createDataFrame(rows, "dr_no string, crm_cd int, date_occ string, mocodes string")
     found = leads.similar_methods(df.withColumn("date_occ", df.date_occ.cast("date"))).collect()
     assert [tuple(r) for r in found] == [("a", "b", 1, 3, 0.6)]
+
+
+def test_similar_methods_same_as_all_pairs(spark):
+    """Made-up records of few codes, so that many pairs share some; every way to set the least number."""
+    rng = random.Random(3)
+    rows = [(f"r{i:03}", rng.sample("abcdefghij", rng.randint(1, 8)), rng.randrange(90)) for i in range(150)]
+    df = spark.createDataFrame([(r, 1, d, " ".join(c)) for r, c, d in rows], "dr_no string, crm_cd int, d int, mocodes string")
+    df = df.selectExpr("*", "date_add(date'2020-01-01', d) AS date_occ")
+    for least in (1, 2, 3, 4):
+        found = sorted((r.dr_no_a, r.dr_no_b) for r in leads.similar_methods(df, least_shared=least).collect())
+        assert found == [
+            (a, b) for (a, x, d), (b, y, e) in itertools.combinations(rows, 2)
+            if abs(d - e) <= 30 and len({*x} & {*y}) >= max(least, len({*x} | {*y}) / 2)
+        ]
