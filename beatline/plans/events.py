@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -110,21 +111,28 @@ def common_code_sets(records: DataFrame, least_records: int = 10, least_share: f
 
     A set counts if at least ``least_records`` records and ``least_share`` of all
     records hold it. ``lift`` says how much more often that is than if its codes
-    occurred independently. Sets are mined by parallel FP-growth; records without
-    codes count towards the shares.
+    occurred independently. Records without codes count towards the shares.
+
+    Sets grow by one code at a time, and only those that count grow on, as no larger
+    set is more frequent than the sets within it. Records that hold the same codes, or
+    the same codes after a set, are counted as one row from then on.
     """
     ensure_checkpoint_dir(records.sparkSession)
-    codes = records.select(distinct_tokens("mocodes").alias("codes")).checkpoint()
-    total = codes.count()
+    kept = records.select(F.array_sort(distinct_tokens("mocodes")).alias("rest")).groupBy("rest")
+    rows = kept.agg(F.count(F.lit(1)).alias("n")).select(F.array().cast("array<string>").alias("items"), "rest", "n").checkpoint()
+    total = rows.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     least = max(least_records, total * least_share)
-    if total < least:
-        return records.sparkSession.createDataFrame([], "mocodes string, n_codes int, incident_count long, lift double")
-    # Half a record less than needed, so that rounding can't raise the bar.
-    growth = FPGrowth(itemsCol="codes", minSupport=max(0.0, (least - 0.5) / total))
-    found = growth.fit(codes).freqItemsets.where(F.col("freq") >= least).checkpoint()
-    sets = found.where(F.size("items") > 1).select(F.array_sort("items").alias("items"), "freq")
-    # Every code here is in at least one record of 2000, which bounds their number.
-    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("code"), (F.col("freq") / total).alias("share"))
+    levels = []
+    while not levels or not levels[-1].isEmpty():
+        grown = rows.select("items", "rest", "n", F.posexplode("rest").alias("at", "code")).select(
+            F.concat("items", F.array("code")).alias("items"), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "n"
+        )
+        levels.append(grown.groupBy("items").agg(F.sum("n").alias("freq")).where(F.col("freq") >= least).checkpoint())
+        # One record of 2000 holds each of these sets, which bounds their number.
+        going_on = grown.where(F.size("rest") > 0).join(F.broadcast(levels[-1]), "items", "left_semi")
+        rows = going_on.groupBy("items", "rest").agg(F.sum("n").alias("n")).checkpoint()
+    sets = reduce(DataFrame.unionAll, levels[1:], levels[0].limit(0))
+    single = levels[0].select(F.col("items")[0].alias("code"), (F.col("freq") / total).alias("share"))
     shares = sets.select("items", "freq", F.explode("items").alias("code")).join(F.broadcast(single), "code")
     return shares.groupBy("items", "freq").agg(F.product("share").alias("chance")).select(
         F.array_join("items", " ").alias("mocodes"), F.size("items").alias("n_codes"),

@@ -1,5 +1,7 @@
 """Events recorded several times, and codes that go together."""
 
+import itertools
+
 import pytest
 
 from beatline.plans import events
@@ -37,3 +39,11 @@ def test_sets_within_sets(spark):
     found = {r.mocodes: (r.n_codes, r.incident_count) for r in events.common_code_sets(table).collect()}
     assert found == {"1 2": (2, 15), "1 3": (2, 12), "2 3": (2, 12), "1 2 3": (3, 12)}
     assert events.common_code_sets(table.limit(3)).count() == 0
+
+
+def test_sets_of_every_size_in_records_of_many_codes(spark):
+    """Made-up records: one long list that twelve records share, in two orders, and rare codes around it."""
+    codes = [f"{i:02}" for i in range(9)]
+    rows = [(" ".join(codes if i % 2 else codes[::-1]) + f" x{i}",) for i in range(12)] + [(f"y{i} 00",) for i in range(8)]
+    found = {r.mocodes: r.incident_count for r in events.common_code_sets(spark.createDataFrame(rows, "mocodes string")).collect()}
+    assert found == {" ".join(c): 12 for n in range(2, 10) for c in itertools.combinations(codes, n)}
