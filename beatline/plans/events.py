@@ -72,7 +72,11 @@ def repeated_events(records: DataFrame, within: int = 15, edits: int = 2) -> Dat
     seen = ["crm_cd", "rpt_dist_no", "minute", "lat", "lon", "address"]
     told = F.sha2(F.to_json(F.struct(*seen)), 256)
     usable = "minute IS NOT NULL AND crm_cd IS NOT NULL AND rpt_dist_no IS NOT NULL AND (lat IS NOT NULL OR address IS NOT NULL)"
-    rows = rows.where(usable).withColumn("told", told).checkpoint()
+    # Most records have no other of their kind close in time, which one sorted pass tells.
+    order = Window.partitionBy("crm_cd", "rpt_dist_no").orderBy("minute")
+    since, until = F.col("minute") - F.lag("minute").over(order), F.lead("minute").over(order) - F.col("minute")
+    rows = rows.where(usable).withColumn("gap", F.least(since, until)).where(F.col("gap") <= within).drop("gap")
+    rows = rows.withColumn("told", told).checkpoint()
     sightings = rows.groupBy("told", *seen).agg(F.min("dr_no").alias("id"), F.count(F.lit(1)).alias("n")).checkpoint()
     links = linked_sightings(sightings, within, edits).distinct().checkpoint()
     ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
