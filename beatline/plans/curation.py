@@ -186,16 +186,34 @@ def versioned(rows: DataFrame, keep: list[str] = INCIDENT_NAMES) -> DataFrame:
     )
 
 
+def frequent_records(rows: DataFrame, share: float = 0.001, least: int = 10_000) -> list[str]:
+    """The few record numbers that hold over ``share`` of all rows, and at least ``least`` of them."""
+    candidates = rows.stat.freqItems(["dr_no"], share).first()[0]
+    counts = rows.where(F.col("dr_no").isin(candidates)).groupBy("dr_no").agg(F.count(F.lit(1)).alias("n"))
+    return [r.dr_no for r in counts.where(F.col("n") >= least).collect()]
+
+
 def newest_versions(rows: DataFrame) -> DataFrame:
     """One row per record from the newest source that holds it, in one shuffle.
 
     ``state`` is 0 if that source holds one version of the record, however often,
     and else the source's ``_age``: the versions conflict.
+
+    Most records have one row, so sorting rows to combine them before the shuffle
+    would only write them to disk once more. That is left to records with very many.
     """
     last = F.max(F.struct("_age", "_version", "_row")).alias("_last")
     first = F.min(F.struct((-F.col("_age")).alias("_age"), "_version")).alias("_first")
     state = F.when(F.col("_last._version") == F.col("_first._version"), 0).otherwise(F.col("_last._age"))
-    return rows.groupBy("dr_no").agg(last, first).select("_last._row.*", state.alias("state"))
+
+    def newest(some: DataFrame) -> DataFrame:
+        return some.groupBy("dr_no").agg(last, first).select("_last._row.*", state.alias("state"))
+
+    frequent = frequent_records(rows)
+    if not frequent:
+        return newest(rows.repartition("dr_no"))
+    often = F.coalesce(F.col("dr_no").isin(frequent), F.lit(False))
+    return newest(rows.where(~often).repartition("dr_no")).unionAll(newest(rows.where(often)))
 
 
 def merged_records(spark: SparkSession, base: str, columns: list[str] = INCIDENT_NAMES) -> DataFrame:
@@ -241,7 +259,7 @@ def merge_incident_extracts(
     rows = extract_rows(spark, base)
     new = 0 if version is None else version + 1
     merged = newest_versions(versioned(rows).unionByName(curated))
-    merged.write.mode("overwrite").partitionBy("state").parquet(_snapshot(path, new))
+    write_table(merged, _snapshot(path, new))
     mixed = read_written(spark, _snapshot(path, new), _SNAPSHOT_SCHEMA).where("state > 0")
     conflicts = rows.join(mixed.select("dr_no", F.col("state").alias("_age")), ["dr_no", "_age"], "left_semi")
     write_table(

@@ -115,3 +115,15 @@ def test_merge_upserts_into_the_curated_table(spark):
     for _ in range(2):
         assert merged(second) == [("gone", "IC", day), ("kept", "JA", day), ("made", "IC", day)]
         assert sorted(r.status for r in spark.read.parquet(conflicts).collect()) == ["AA", "IC"]
+
+
+def test_frequent_records_merge_like_others(spark, monkeypatch):
+    """Made-up rows: one record number on most of them, in one version or in two."""
+    rows = spark.range(300).selectExpr(
+        "if(id < 200, 'often', if(id < 299, 'r' || id, null)) AS dr_no", "int(1 + id % 2) AS _age",
+        "named_struct('a', id % 4, 'b', 0L) AS _version", "named_struct('n', id % 4) AS _row",
+    )
+    assert curation.frequent_records(rows, least=150) == ["often"]
+    usual = sorted(map(tuple, curation.newest_versions(rows).collect()))
+    monkeypatch.setattr(curation, "frequent_records", lambda rows: ["often"])
+    assert sorted(map(tuple, curation.newest_versions(rows).collect())) == usual and len(usual) == 101
