@@ -3,12 +3,15 @@
 A document is the set of its distinct five-word shingles. Documents with equal
 sets collapse to one representative. Several independent trees then branch the
 representatives by minwise tokens: documents stay together in a branch when the
-same token is their minimum under the branch's hash. Nodes that stay large
-branch again, by further tokens, or, if all alike, connect through documents that
-represent them, and only the rest meets everything; small nodes are compared exhaustively on
-sketches, and what looks alike is compared again on the full shingle sets of
-the whole texts. Only those exact comparisons make links. Connected documents
-form a class, named by its smallest id.
+same token is their minimum under the branch's hash. Small nodes are compared
+exhaustively on sketches, and what looks alike is compared again on the full
+shingle sets of the whole texts. Only those exact comparisons make links.
+Connected documents form a class, named by its smallest id.
+
+Larger nodes are compared in two steps. They first branch again, by further
+tokens, or, if all alike, connect through documents that represent them. That
+finds most links, not all of them. Then every document outside the node's largest
+class meets all others of the node that are still in another class than itself.
 
 No step writes all pairs of a group: nodes give memberships, and confirmed
 groups give one row per document.
@@ -33,6 +36,8 @@ from beatline.sources.tables import read_table
 COORDINATES = 128
 # Documents that all blocks of a node of nearly equal ones share.
 ANCHORS = 64
+# Up to so many ids are broadcast, so that only their texts are shuffled.
+FEW = 1_000_000
 
 
 class Join(NamedTuple):
@@ -122,21 +127,33 @@ def classes(linked: np.ndarray) -> np.ndarray:
         label = new
 
 
-def alike(sketches: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Which pairs may reach the similarity, four standard errors given."""
+def alike(
+    sketches: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray, percent: int
+) -> np.ndarray:
+    """Which pairs of a row and another may reach the similarity, four standard errors given."""
     share = percent / 100
-    slack = 4 * np.sqrt(share * (1 - share) * (1 / COORDINATES + 1 / np.maximum(sizes, 8) / 4))
-    same = np.empty((len(sizes), len(sizes)), dtype=np.float32)
+    smaller, larger = np.minimum(sizes[:, None], other_sizes), np.maximum(sizes[:, None], other_sizes)
+    slack = 4 * np.sqrt(share * (1 - share) * (1 / COORDINATES + 1 / np.maximum(smaller, 8) / 4))
+    same = np.empty(smaller.shape, dtype=np.uint8)
+    by_coordinate = np.ascontiguousarray(others.T)
+    equal = np.empty(by_coordinate.shape, dtype=bool)
     for i, row in enumerate(sketches):
-        same[i] = np.count_nonzero(sketches == row, axis=1)
-    enough = same / COORDINATES >= share - np.maximum(slack[:, None], slack)
-    small, large = np.minimum(sizes[:, None], sizes), np.maximum(sizes[:, None], sizes)
-    return enough & (100 * small >= percent * large)
+        np.equal(by_coordinate, row[:, None], out=equal)
+        np.add.reduce(equal.view(np.uint8), axis=0, dtype=np.uint8, out=same[i])
+    return (same / COORDINATES >= share - slack) & (100 * smaller >= percent * larger)
+
+
+def group_rows(groups: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each member of each group; groups of the same sorted ids have the same name."""
+    names = [mix(ids.astype(np.uint64) + np.arange(1, len(ids) + 1, dtype=np.uint64)).sum().view(np.int64) for ids in groups]
+    columns = [np.repeat(names, [len(ids) for ids in groups]), np.concatenate(groups)]
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["group", "doc_id"])
 
 
 def small_nodes(sketches: np.ndarray, limit: int, seed: int) -> Iterator[np.ndarray]:
     """Row numbers of nodes of at most ``limit`` rows, branched by chosen tokens.
 
+    Above the limit not all pairs meet here; :func:`groups_between_classes` finds the rest.
     A node branches by one token coordinate, sometimes by two, so that similar
     rows keep meeting at any depth. Rows that sixteen tokens can't part are
     nearly equal: they are cut into runs that share their first few rows.
@@ -166,20 +183,51 @@ def candidate_groups(settings: Join) -> Callable[[Iterator[pa.RecordBatch]], Ite
         for table, starts in whole_groups(batches, "path"):
             ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
             sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
-            found_groups, found_ids = [], []
+            found = []
             ends = np.append(starts[1:], len(ids))
             for start, end in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
                 for rows in small_nodes(sketches[start:end], settings.small, int(start)):
                     rows = np.sort(rows + start)
-                    label = classes(alike(sketches[rows], sizes[rows], settings.percent))
-                    for first in np.flatnonzero(np.bincount(label) > 1):
-                        members = np.sort(ids[rows[label == first]])
-                        name = mix(members.astype(np.uint64) + np.arange(1, len(members) + 1, dtype=np.uint64)).sum()
-                        found_groups.append(np.full(len(members), name.view(np.int64)))
-                        found_ids.append(members)
-            if found_ids:
-                columns = [pa.array(np.concatenate(x), pa.int64()) for x in (found_groups, found_ids)]
-                yield pa.RecordBatch.from_arrays(columns, ["group", "doc_id"])
+                    node = sketches[rows], sizes[rows]
+                    label = classes(alike(*node, *node, settings.percent))
+                    found += [np.sort(ids[rows[label == first]]) for first in np.flatnonzero(np.bincount(label) > 1)]
+            if found:
+                yield group_rows(found)
+
+    return groups
+
+
+def groups_between_classes(settings: Join) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """From nodes of :func:`rest_with_all` to groups in which documents of different classes meet if they look alike.
+
+    No such pair is left out, however large the node; a group has at most ``small`` documents.
+    """
+    half = max(1, settings.small // 2)
+
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_groups(batches, "path"):
+            for start, end in zip(starts, np.append(starts[1:], len(table))):
+                node = table.slice(start, end - start).sort_by([("n_shingles", "ascending"), ("doc_id", "ascending")])
+                ids, sizes, component = (node[c].to_numpy() for c in ("doc_id", "n_shingles", "component"))
+                apart, in_part, in_block = (node[c].to_numpy() for c in ("apart", "in_part", "in_block"))
+                sketches = np.frombuffer(b"".join(node["sketch"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+                rest = np.flatnonzero(in_part)
+                for at in range(0, len(rest), half):
+                    rows = rest[at : at + half]
+                    # Two documents that are both apart meet once: the later one is the other.
+                    near = np.flatnonzero(
+                        in_block
+                        & (100 * sizes >= settings.percent * sizes[rows[0]])
+                        & (settings.percent * sizes <= 100 * sizes[rows[-1]])
+                        & (~apart | (np.arange(len(ids)) > rows[0]))
+                    )
+                    for near in np.split(near, range(4096, len(near), 4096)):
+                        meet = alike(sketches[rows], sizes[rows], sketches[near], sizes[near], settings.percent)
+                        meet &= (component[rows, None] != component[near]) & (~apart[near] | (rows[:, None] < near))
+                        columns = np.flatnonzero(meet.any(axis=0))
+                        for first in range(0, len(columns), half):
+                            some = columns[first : first + half]
+                            yield group_rows([np.union1d(ids[rows[meet[:, some].any(axis=1)]], ids[near[some]])])
 
     return groups
 
@@ -228,9 +276,12 @@ def confirmed_links(settings: Join) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
 
 def mark_large(nodes: DataFrame, limit: int) -> DataFrame:
-    """``nodes`` with ``rows``, the size of their node where it exceeds ``limit``, else null."""
+    """``nodes`` with ``rows``, the size of their node where it exceeds ``limit``, else null.
+
+    The sizes are broadcast: there is at most one for every ``limit`` rows.
+    """
     sizes = nodes.groupBy("path").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > limit)
-    return nodes.join(sizes, "path", "left")
+    return nodes.join(F.broadcast(sizes), "path", "left")
 
 
 def branch_large(nodes: DataFrame, limit: int, levels: int = 12, branches: int = 4) -> DataFrame:
@@ -274,21 +325,48 @@ def rest_with_all(undivided: DataFrame, components: DataFrame, limit: int) -> Da
     """Nodes in which documents outside an undivided node's largest class meet all of its documents.
 
     Inside the class everything is connected already, so no link between classes is
-    left out, while work grows with the number of documents that stay apart.
+    left out, while work grows with the number of documents that stay apart. Such a
+    document is ``apart``; those marked ``in_part`` are to meet those marked ``in_block``.
     """
     known = components.withColumnRenamed("id", "doc_id")
     labelled = undivided.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
     sizes = labelled.groupBy("path", "component").agg(F.count(F.lit(1)).alias("n"))
     apart = F.sum("n") - F.max("n")
-    largest = sizes.groupBy("path").agg(F.max(F.struct("n", "component")).alias("largest"), apart.alias("apart")).where("apart > 0")
-    blocks, parts = (F.ceil(F.col(c) / limit) for c in ("rows", "apart"))
+    largest = sizes.groupBy("path").agg(F.max(F.struct("n", "component")).alias("largest"), apart.alias("n_apart")).where("n_apart > 0")
+    blocks, parts = (F.ceil(F.col(c) / limit) for c in ("rows", "n_apart"))
     every = [F.sequence(F.lit(0).cast("long"), n - 1) for n in (blocks, parts)]
     block, part = (F.pmod(F.xxhash64("doc_id", F.lit(i)), n) for i, n in enumerate((blocks, parts)))
     as_any = F.transform(every[1], lambda p: F.xxhash64("path", F.lit("rest"), block, p))
     as_rest = F.transform(every[0], lambda b: F.xxhash64("path", F.lit("rest"), b, part))
     stays_apart = F.col("component") != F.col("largest.component")
-    places = F.when(stays_apart, F.array_union(as_any, as_rest)).otherwise(as_any)
-    return labelled.join(largest, "path").select(F.explode(places).alias("path"), "doc_id", "n_shingles", "sketch")
+    kept = ("doc_id", "n_shingles", "sketch", "component", "apart")
+    places = F.when(F.col("apart"), F.array_union("_any", "_rest")).otherwise(F.col("_any"))
+    placed = (
+        labelled.join(largest, "path")
+        .withColumn("apart", stays_apart)
+        .select(*kept, as_any.alias("_any"), as_rest.alias("_rest"))
+        .select(*kept, "_any", "_rest", F.explode(places).alias("path"))
+    )
+    in_block, in_part = (F.array_contains(c, F.col("path")) for c in ("_any", "_rest"))
+    return placed.select("path", *kept, in_block.alias("in_block"), (F.col("apart") & in_part).alias("in_part"))
+
+
+def connected(links: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of every document with a link."""
+    return connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links)
+
+
+def joined_by(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` after more links; only classes that these connect are labelled anew."""
+    for end in ("src", "dst"):
+        known = components.select(F.col("id").alias(end), F.col("component").alias("_class"))
+        links = links.join(known, end, "left").withColumn(end, F.coalesce("_class", end)).drop("_class")
+    between = links.where("src != dst").distinct().checkpoint()
+    if between.isEmpty():
+        return components
+    anew = connected(between).select(F.col("id").alias("component"), F.col("component").alias("_new"))
+    every = components.unionByName(anew.select(F.col("component").alias("id"), "component")).distinct()
+    return every.join(anew, "component", "left").select("id", F.coalesce("_new", "component").alias("component"))
 
 
 def near_duplicates(documents: DataFrame, settings: Join = Join()) -> DataFrame:
@@ -309,17 +387,16 @@ def near_duplicates(documents: DataFrame, settings: Join = Join()) -> DataFrame:
     nodes = distinct.select("doc_id", "n_shingles", "sketch", token).select(
         F.xxhash64("_tree", "_token").alias("path"), "doc_id", "n_shingles", "sketch"
     )
+    crowded = mark_large(nodes, settings.small).where("rows IS NOT NULL").checkpoint()
     nodes = branch_large(nodes, settings.large).checkpoint()
     undivided = nodes.where("rows IS NOT NULL")
-    nodes = nodes.where("rows IS NULL").drop("rows")
-
-    def confirmed(nodes: DataFrame) -> DataFrame:
-        groups = (
-            nodes.repartition("path")
-            .sortWithinPartitions("path")
-            .mapInArrow(candidate_groups(settings), "group bigint, doc_id bigint")
-            .distinct()
-        )
+    nodes = nodes.where("rows IS NULL").drop("rows").unionByName(blocks_with_anchors(undivided, settings.large))
+
+    def groups_of(nodes: DataFrame, compare: Callable) -> DataFrame:
+        by_path = nodes.repartition("path").sortWithinPartitions("path")
+        return by_path.mapInArrow(compare(settings), "group bigint, doc_id bigint").distinct()
+
+    def confirmed(texts: DataFrame, groups: DataFrame) -> DataFrame:
         return (
             texts.join(groups.hint("shuffle_hash"), "doc_id")
             .repartition("group")
@@ -328,15 +405,14 @@ def near_duplicates(documents: DataFrame, settings: Join = Join()) -> DataFrame:
             .checkpoint()
         )
 
-    def connected(links: DataFrame) -> DataFrame:
-        return connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links)
-
-    if undivided.isEmpty():
-        components = connected(confirmed(nodes))
-    else:
-        links = confirmed(nodes.unionByName(blocks_with_anchors(undivided, settings.large)))
-        more = confirmed(rest_with_all(undivided, connected(links), settings.large))
-        components = connected(links.unionAll(more))
+    components = connected(confirmed(texts, groups_of(nodes, candidate_groups)))
+    if not crowded.isEmpty():
+        rest = groups_of(rest_with_all(crowded, components, settings.large), groups_between_classes).checkpoint()
+        members = rest.select("doc_id").distinct().checkpoint()
+        found = members.count()
+        if found:
+            wanted = texts.join(F.broadcast(members), "doc_id", "left_semi") if found <= FEW else texts
+            components = joined_by(components, confirmed(wanted, rest))
     joined = components.select(F.col("id").alias("_first"), "component")
     named = distinct.select("set_key", F.col("doc_id").alias("_first")).join(joined, "_first", "left").select(
         "set_key", F.coalesce("component", "_first").alias("_component")

@@ -5,7 +5,14 @@ import random
 
 from pyspark.sql import functions as F
 
-from beatline.llm.near_duplicates import Join, blocks_with_anchors, branch_large, near_duplicates, rest_with_all
+from beatline.llm.near_duplicates import (
+    Join,
+    blocks_with_anchors,
+    branch_large,
+    groups_between_classes,
+    near_duplicates,
+    rest_with_all,
+)
 
 
 def shingles(text):
@@ -106,6 +113,39 @@ def test_large_group_of_near_copies(table, prose):
     assert all(components[i] == i for i, c in enumerate(expected) if expected.count(c) == 1)
 
 
+def pairs_on_one_template(prose, n):
+    """Made-up texts: ``n`` different edits of one text, then a near copy of each."""
+    first, second = [], []
+    for i in range(n):
+        words, places = prose(0, 600).split(), random.Random(i).sample(range(0, 600, 6), 16)
+        for at in places[:7]:
+            words[at] = f"new{i}x{at}"
+        first.append(" ".join(words))
+        for at in places[7:]:
+            words[at] = f"copy{i}x{at}"
+        second.append(" ".join(words))
+    return first + second
+
+
+def test_no_link_is_lost_in_a_crowded_node(table, prose):
+    texts = pairs_on_one_template(prose, 150)
+    expected = by_all_pairs(texts)
+    for settings in (Join(small=12), Join(small=12, large=75)):
+        assert found(table(texts), settings)[0] == expected
+
+
+def test_documents_of_different_classes_meet_in_small_groups(spark):
+    joined = spark.createDataFrame([(i, 0) for i in range(60)], "id long, component long")
+    for large in (1000, 35):
+        rest = rest_with_all(equal_sketches(spark, 90), joined, large)
+        compare = groups_between_classes(Join(small=20))
+        groups = rest.repartition("path").sortWithinPartitions("path").mapInArrow(compare, "path long, doc_id long")
+        groups = nodes_of(groups)
+        met = {pair for ids in groups for pair in itertools.combinations(sorted(ids), 2)}
+        assert met >= {(i, j) for i, j in itertools.combinations(range(90), 2) if j >= 60}
+        assert max(map(len, groups)) <= 20
+
+
 def test_trees_branch_by_different_tokens(spark):
     for at in (0, 2, 4):
         other = b"a" * at + b"bb" + b"a" * (126 - at)
