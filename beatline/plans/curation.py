merge_incident_extracts: conflicting versions come from the merge itself

Symptom: the merge shuffled every row of both extracts twice, with all 28 columns.
Evidence: over 2.2 million incidents (0.07 GB), 475 MB were shuffled to merge rows by record number and 410 MB more to find the rows of the few conflicting records.
Fix: the pass that picks the newest version of a record also keeps the versions that conflict, marked by their state. The conflict table is read from that snapshot instead of joining the extracts with it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 978 -> 818 s, shuffle 8.98 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.73 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 4198 -> 3496 s, shuffle 53.85 -> 27.03 GB, spill 0.00 -> 0.00 GB, read 16.81 -> 16.25 GB, longest task 74 -> 37 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 909 -> 783 s, shuffle 8.97 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.71 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -193,27 +193,37 @@ def frequent_records(rows: DataFrame, share: float = 0.001, least: int = 10_000)
     return [r.dr_no for r in counts.where(F.col("n") >= least).collect()]
 
 
-def newest_versions(rows: DataFrame) -> DataFrame:
+def newest_versions(rows: DataFrame, every: bool = False) -> DataFrame:
     """One row per record from the newest source that holds it, in one shuffle.
 
     ``state`` is 0 if that source holds one version of the record, however often,
-    and else the source's ``_age``: the versions conflict.
+    and else the source's ``_age``: the versions conflict. With ``every``, each of
+    the conflicting versions has a row.
 
     Most records have one row, so sorting rows to combine them before the shuffle
     would only write them to disk once more. That is left to records with very many.
     """
-    last = F.max(F.struct("_age", "_version", "_row")).alias("_last")
-    first = F.min(F.struct((-F.col("_age")).alias("_age"), "_version")).alias("_first")
+    last = F.max(F.struct("_age", "_version", *([] if every else ["_row"])))
+    first = F.min(F.struct((-F.col("_age")).alias("_age"), "_version"))
     state = F.when(F.col("_last._version") == F.col("_first._version"), 0).otherwise(F.col("_last._age"))
 
-    def newest(some: DataFrame) -> DataFrame:
-        return some.groupBy("dr_no").agg(last, first).select("_last._row.*", state.alias("state"))
+    def newest(some: DataFrame, few_records: bool = False) -> DataFrame:
+        ends = some.groupBy("dr_no").agg(last.alias("_last"), first.alias("_first"))
+        if not every:
+            return ends.select("_last._row.*", state.alias("state"))
+        versions = some.groupBy("dr_no", "_age", "_version").agg(F.first("_row").alias("_row"))
+        if few_records:  # of many versions each, which stay spread over all tasks
+            versions = versions.join(F.broadcast(ends), "dr_no")
+        else:
+            record = Window.partitionBy("dr_no")
+            versions = versions.select("*", last.over(record).alias("_last"), first.over(record).alias("_first"))
+        return versions.where("_age = _last._age").select("_row.*", state.alias("state"))
 
     frequent = frequent_records(rows)
     if not frequent:
         return newest(rows.repartition("dr_no"))
     often = F.coalesce(F.col("dr_no").isin(frequent), F.lit(False))
-    return newest(rows.where(~often).repartition("dr_no")).unionAll(newest(rows.where(often)))
+    return newest(rows.where(~often).repartition("dr_no")).unionAll(newest(rows.where(often), few_records=True))
 
 
 def merged_records(spark: SparkSession, base: str, columns: list[str] = INCIDENT_NAMES) -> DataFrame:
@@ -248,6 +258,8 @@ def merge_incident_extracts(
 
     The new snapshot is written beside the one it is made from, and counts from
     the moment its version number is added: a run that breaks off changes nothing.
+    It also holds the conflicting versions, marked by their state, so that the
+    conflict table needs no second look at the extracts.
     """
     path = table_path(spark, output, "incidents_curated", base)
     version = read_or_empty(spark, f"{path}/versions", _VERSIONS_SCHEMA).agg(F.max("version")).first()[0]
@@ -256,16 +268,11 @@ def merge_incident_extracts(
         F.struct(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b")).alias("_version"),
         F.struct(*INCIDENT_NAMES).alias("_row"),
     )
-    rows = extract_rows(spark, base)
     new = 0 if version is None else version + 1
-    merged = newest_versions(versioned(rows).unionByName(curated))
+    merged = newest_versions(versioned(extract_rows(spark, base)).unionByName(curated), every=True)
     write_table(merged, _snapshot(path, new))
-    mixed = read_written(spark, _snapshot(path, new), _SNAPSHOT_SCHEMA).where("state > 0")
-    conflicts = rows.join(mixed.select("dr_no", F.col("state").alias("_age")), ["dr_no", "_age"], "left_semi")
-    write_table(
-        clean_incidents(conflicts.select(*INCIDENT_NAMES).distinct()),
-        table_path(spark, conflicts_output, "incident_conflicts", base),
-    )
+    conflicts = read_written(spark, _snapshot(path, new), _SNAPSHOT_SCHEMA).where("state > 0 AND dr_no IS NOT NULL")
+    write_table(conflicts.drop("state"), table_path(spark, conflicts_output, "incident_conflicts", base))
     spark.range(new, new + 1).toDF("version").coalesce(1).write.mode("append").parquet(f"{path}/versions")
     return read_curated(spark, path)
 

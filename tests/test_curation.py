@@ -127,3 +127,26 @@ def test_frequent_records_merge_like_others(spark, monkeypatch):
     usual = sorted(map(tuple, curation.newest_versions(rows).collect()))
     monkeypatch.setattr(curation, "frequent_records", lambda rows: ["often"])
     assert sorted(map(tuple, curation.newest_versions(rows).collect())) == usual and len(usual) == 101
+
+
+def test_every_conflicting_version_has_a_row(spark, monkeypatch):
+    """Made-up rows: versions of the newest source only, repeats once, however many rows the record has."""
+    rows = spark.createDataFrame(
+        [("a", 1, 5), ("a", 1, 5), ("b", 1, 9), ("b", 2, 6), ("b", 2, 7), ("b", 2, 7), ("c", 1, 8), ("c", 2, 8), (None, 1, 1), (None, 1, 2)],
+        "dr_no string, _age int, n long",
+    ).selectExpr("dr_no", "_age", "named_struct('a', n, 'b', 0L) AS _version", "named_struct('n', n) AS _row")
+    for frequent in ([], ["b"], ["a", "b", "c"]):
+        monkeypatch.setattr(curation, "frequent_records", lambda rows: frequent)
+        assert sorted(map(tuple, curation.newest_versions(rows, every=True).collect())) == [(1, 1), (2, 1), (5, 0), (6, 2), (7, 2), (8, 0)]
+
+
+def test_merge_snapshot_holds_the_conflicting_versions(spark):
+    """The conflict table is read from the snapshot; rows without a record number are in neither table."""
+    old, new = "incidents_2010s", "incidents_2020s"
+    folder = _extracts(spark, [(old, "a", "IC"), (new, "b", "IC"), (new, "b", "AA"), (new, "b", "AA"), (old, None, "IC"), (old, None, "AO")])
+    out = tempfile.mkdtemp(prefix="merge-")
+    table, conflicts = os.path.join(out, "t"), os.path.join(out, "c")
+    assert [r.dr_no for r in curation.merge_incident_extracts(spark, folder, table, conflicts).collect()] == ["a"]
+    assert sorted((r.dr_no, r.status) for r in spark.read.parquet(conflicts).collect()) == [("b", "AA"), ("b", "IC")]
+    snapshot = spark.read.parquet(os.path.join(table, "snapshot-0"))
+    assert sorted(r.status for r in snapshot.where("dr_no = 'b'").collect()) == ["AA", "IC"]
