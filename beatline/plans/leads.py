linked_incidents_by_method: rows that look for partners carry each code once

Symptom: the join that finds similar records shuffled far more than the job reads.
Evidence: over 2.2 million incidents (0.07 GB), 499 of 758 MB shuffled were records sent once for each pair of method codes, with all codes, the pair again and a hash. Another 78 MB only joined each code with its number.
Fix: records meet on the columns of the pair and carry the other codes only; the hash that speeds up sorting is computed on both sides of the shuffle. Numbers of codes are broadcast if there are at most 50,000, which is checked first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1268 -> 1100 s, shuffle 9.08 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.91 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 201 -> 235 MB; at 6 GB of input CPU 12958 -> 10118 s, shuffle 55.17 -> 40.26 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 5.53 GB, longest task 85 -> 55 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 1260 -> 1059 s, shuffle 9.07 -> 6.63 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.98 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 201 -> 235 MB.

@@ -124,6 +124,9 @@ SELECT crm_cd, CAST(sum(n) AS BIGINT) AS incident_count,
 
 # --- similar methods --------------------------------------------------------------------
 
+# Up to so many different method codes are sent to every task (a few MB); more are joined by a shuffle.
+FEW_CODES = 50_000
+
 
 def similar_methods(
     records: DataFrame, within_days: int = 30, least_shared: int = 3, least_similarity: float = 0.5
@@ -133,7 +136,8 @@ def similar_methods(
     Similarity is shared codes over all codes of the pair. With codes sorted from
     rare to common, the first two that similar records share are among the first few
     of both: that many that fewer than the needed codes follow. Records meet on two
-    such codes, and a pair counts where its first shared ones are.
+    such codes, and a pair counts where its first shared ones are: where no other
+    shared code comes before the second of them.
     """
     ensure_checkpoint_dir(records.sparkSession)
     codes = records.where("date_occ IS NOT NULL AND crm_cd IS NOT NULL").select(
@@ -144,36 +148,37 @@ def similar_methods(
     frequency = each.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
     # Numbers that grow along the sorted codes stand for them.
     numbers = frequency.orderBy("n", "code").select("code", F.monotonically_increasing_id().alias("number")).checkpoint()
+    if numbers.count() <= FEW_CODES:
+        numbers = F.broadcast(numbers)
     ranked = F.array_sort(F.collect_list("number")).alias("codes")
     ordered = each.join(numbers, "code").groupBy("dr_no", "crm_cd", "day").agg(ranked).checkpoint()
     width = min(2, least_shared)
+    key = ["x", "y"][:width]
     needed = F.greatest(F.lit(least_shared), F.ceil(F.size("codes") * least_similarity)).cast("int")
     ordered = ordered.withColumn("first", F.slice("codes", 1, F.size("codes") - needed + width))
     keyed = ordered.select("*", F.posexplode("first").alias("at", "x"))
     if width == 2:
         keyed = keyed.withColumn("y", F.explode(F.slice("first", F.col("at") + 2, F.size("first"))))
-    key = ["x", "y"][:width]
-    keyed = keyed.select("dr_no", "crm_cd", "day", "codes", F.array(*key).alias("key"))
+    keyed = keyed.select("dr_no", "crm_cd", "day", *key, F.array_except("codes", F.array(*key)).alias("others"))
 
     period = 2 * within_days
     reach = F.sequence(F.floor(F.col("day") / period), F.floor((F.col("day") + within_days) / period))
-    # One hash stands for crime, codes and period; the join checks what it stands for.
-    meeting = F.xxhash64("crm_cd", "key", "t").alias("meeting")
-    a = keyed.withColumn("t", F.explode(reach)).select("dr_no", "crm_cd", "day", "codes", "key", meeting).alias("a")
-    b = keyed.withColumn("t", F.floor(F.col("day") / period)).select("dr_no", "crm_cd", "day", "codes", meeting)
-    b = b.hint("merge").alias("b")
-    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("meeting", "crm_cd")]
+    a, b = keyed.withColumn("t", F.explode(reach)).alias("a"), keyed.hint("merge").alias("b")
+    of_a = [F.col(f"a.{c}") for c in (*key, "crm_cd", "t")]
+    of_b = [*(F.col(f"b.{c}") for c in (*key, "crm_cd")), F.floor(F.col("b.day") / period)]
+    # Rows sort faster by one hash than by all columns. It is computed on both sides of the shuffle, not sent.
+    same = [F.xxhash64(*of_a) == F.xxhash64(*of_b), *(x == y for x, y in zip(of_a, of_b))]
     gap = F.col("b.day") - F.col("a.day")
     once = (gap > 0) | ((gap == 0) & (F.col("a.dr_no") < F.col("b.dr_no")))
-    both = F.array_intersect("a.codes", "b.codes")
-    shared = F.size(both)
-    met_first = F.slice(both, 1, width) == F.col("a.key")
+    both = F.array_intersect("a.others", "b.others")
+    shared = F.size(both) + width
+    met_first = F.coalesce(F.get(both, F.lit(0)) > F.col(f"a.{key[-1]}"), F.lit(True))
     pairs = a.join(b, [*same, gap.between(0, within_days), once, shared >= least_shared, met_first]).select(
         F.least("a.dr_no", "b.dr_no").alias("dr_no_a"),
         F.greatest("a.dr_no", "b.dr_no").alias("dr_no_b"),
         "a.crm_cd",
         shared.alias("shared_codes"),
-        (shared / (F.size("a.codes") + F.size("b.codes") - shared)).alias("similarity"),
+        (shared / (F.size("a.others") + F.size("b.others") + 2 * width - shared)).alias("similarity"),
     )
     return pairs.where(F.col("similarity") >= least_similarity)
 

@@ -77,3 +77,24 @@ def test_similar_methods_same_as_all_pairs(spark):
             (a, b) for (a, x, d), (b, y, e) in itertools.combinations(rows, 2)
             if abs(d - e) <= 30 and len({*x} & {*y}) >= max(least, len({*x} | {*y}) / 2)
         ]
+
+
+@pytest.mark.parametrize("few_codes", [0, 100])
+def test_similar_methods_join_on_codes(spark, monkeypatch, capsys, few_codes):
+    """Made-up records, some without codes, crime or date: same pairs whether codes are few or many.
+
+    Rows must meet by a sorted join on the codes themselves; their hash is not a column that is shuffled.
+    """
+    monkeypatch.setattr(leads, "FEW_CODES", few_codes)
+    rows = [
+        ("a", 1, 1, "7 8 9"), ("b", 1, 1, " 9  8 7 7 "), ("c", 1, 31, "7 8 9 5"), ("d", 1, 60, "5 7 8 9"), ("e", 1, 1, None),
+        ("f", 1, 1, " "), ("g", None, 1, "7 8 9"), ("h", 1, None, "7 8 9"), ("i", 2, 1, "7 8 9"),
+    ]
+    df = spark.createDataFrame(rows, "dr_no string, crm_cd int, d int, mocodes string")
+    found = leads.similar_methods(df.selectExpr("*", "date_add(date'2020-01-01', d) AS date_occ"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", "b", 1, 3, 1.0), ("a", "c", 1, 3, 0.75), ("b", "c", 1, 3, 0.75), ("c", "d", 1, 4, 1.0)
+    ]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [xxhash64(x" in plan and "Broadcast" not in plan
