@@ -193,6 +193,14 @@ def frequent_records(rows: DataFrame, share: float = 0.001, least: int = 10_000)
     return [r.dr_no for r in counts.where(F.col("n") >= least).collect()]
 
 
+def _by_record(rows: DataFrame) -> DataFrame:
+    """Versioned rows, dealt by record number. They are shuffled as plain columns, which take less room than structs."""
+    kept = rows.schema["_row"].dataType.names
+    plain = rows.select("dr_no", "_age", "_version.*", *(f"_row.{c}" for c in kept if c != "dr_no"))
+    version, row = F.struct("a", "b").alias("_version"), F.struct(*kept).alias("_row")
+    return plain.repartition("dr_no").select("dr_no", "_age", version, row)
+
+
 def newest_versions(rows: DataFrame, every: bool = False) -> DataFrame:
     """One row per record from the newest source that holds it, in one shuffle.
 
@@ -221,9 +229,9 @@ def newest_versions(rows: DataFrame, every: bool = False) -> DataFrame:
 
     frequent = frequent_records(rows)
     if not frequent:
-        return newest(rows.repartition("dr_no"))
+        return newest(_by_record(rows))
     often = F.coalesce(F.col("dr_no").isin(frequent), F.lit(False))
-    return newest(rows.where(~often).repartition("dr_no")).unionAll(newest(rows.where(often), few_records=True))
+    return newest(_by_record(rows.where(~often))).unionAll(newest(rows.where(often), few_records=True))
 
 
 def merged_records(spark: SparkSession, base: str, columns: list[str] = INCIDENT_NAMES) -> DataFrame:

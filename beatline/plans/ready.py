@@ -37,14 +37,15 @@ def place_table(records: DataFrame, stations: DataFrame, geocodes: DataFrame, in
 
     sites = station_sites(stations)
     located = places.where(is_located())
-    km = haversine_km("lat", "lon", "site_lat", "site_lon")
-    own = located.join(sites, located["area"] == sites["precinct"]).groupBy("area", "lat", "lon").agg(
-        F.min(km).alias("assigned_distance_km")
+    # A place's nearest stations meet those of its area right there, so that one shuffle brings all distances together.
+    near = nearest_sites(located, sites, site_cols=["station_id"])
+    own = sites.select("precinct", "site_lat", "site_lon")
+    distances = near.join(own, near["area"] == own["precinct"], "left").groupBy("area", "lat", "lon").agg(
+        F.min(haversine_km("lat", "lon", "site_lat", "site_lon")).alias("assigned_distance_km"),
+        F.min("station_id").alias("nearest_station_id"),
+        F.min("distance_km").alias("nearest_distance_km"),
     )
-    near = nearest_sites(located, sites, site_cols=["station_id"]).groupBy("area", "lat", "lon").agg(
-        F.min("station_id").alias("nearest_station_id"), F.min("distance_km").alias("nearest_distance_km")
-    )
-    return zips.join(own, ["area", "lat", "lon"], "left").join(near, ["area", "lat", "lon"], "left")
+    return zips.join(distances, ["area", "lat", "lon"], "left")
 
 
 def with_lookups(records: DataFrame, stations: DataFrame, geocodes: DataFrame, income: DataFrame) -> DataFrame:
